@@ -20,18 +20,18 @@ def parse_strict_date(col: Column | str) -> Column:
     """
     s = _c(col)
     ok = s.rlike(_SLASH) | s.rlike(_DASH)
-    return F.when(ok, F.try_to_date(F.translate(s, "-", "/"), F.lit("yyyy/M/d")))
+    return F.when(ok, F.try_to_date(F.translate(s, "-", "/"), "yyyy/M/d"))
 
 
 def parse_lenient_date(col: Column | str) -> Column:
     """Like :func:`parse_strict_date`, but a trailing time part is allowed and ignored."""
-    s = F.regexp_replace(_c(col), r"^(\S+)[ T].*$", "$1")
+    s = F.regexp_replace(_c(col), r"^([0-9]{4}[-/][0-9]{1,2}[-/][0-9]{1,2})[ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?$", "$1")
     return parse_strict_date(s)
 
 
 def parse_slash_date(col: Column | str) -> Column:
     """Parse year/month/day text such as ``2017/5/1`` or ``2017/05/01``."""
-    return F.try_to_date(_c(col), F.lit("yyyy/M/d"))
+    return F.try_to_date(_c(col), "yyyy/M/d")
 
 
 def format_slash_date(col: Column | str) -> Column:
@@ -41,4 +41,4 @@ def format_slash_date(col: Column | str) -> Column:
 
 def parse_day_text(col: Column | str) -> Column:
     """A day column name such as ``v2020_05_01`` to its DATE."""
-    return F.try_to_date(_c(col), F.lit("'v'yyyy_MM_dd"))
+    return F.try_to_date(_c(col), "'v'yyyy_MM_dd")
