@@ -13,6 +13,7 @@ from gridlens.operators import customers as ops
 from gridlens.schema import USER_DAILY, USER_DAILY_RAW, USER_DATA
 from gridlens.session import materialize, run_folder, source_tag
 from gridlens.sources.tables import add_missing_columns, has_rows, read_table, write_table
+from gridlens.streaming.daily_totals import run_daily_totals, table_glob
 
 
 def _read(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -203,3 +204,18 @@ def user_upsert_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.upsert_report(_users(spark, source_dir),
                              ops.normalize_upload(_read(spark, source_dir, "user_import")))
 
+
+
+# ---------------------------------------------------------------- streaming totals
+
+
+def user_daily_stream_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running per-customer totals over the daily export read as a file stream.
+
+    The stream's checkpoint and outputs live in the shared work folder, keyed by the
+    source, so running it again in the same application resumes where it stopped and
+    reads nothing twice.  Rejected rows are kept beside the totals.
+    """
+    base = run_folder(spark, "streams", f"user_daily_totals/{source_tag(source_dir)}")
+    return run_daily_totals(spark, table_glob(f"{source_dir}/user_daily.parquet"), f"{base}/out",
+                            f"{base}/checkpoint")

@@ -32,6 +32,20 @@ LSTM_BATCH = 16
 MODEL_NAMES = {"rf": "随机森林", "lstm": "LSTM"}
 
 
+def by_series(df: DataFrame) -> DataFrame:
+    """Hash-partition rows by series into a fixed number of partitions.
+
+    Model fitting and recursive forecasts are CPU-bound per series while their input is
+    small in bytes, so adaptive execution would coalesce it into very few tasks and fit
+    the series one after another.  A repartition with an explicit count is never
+    coalesced, and it already satisfies the per-series grouping that follows, so it
+    adds no second exchange.  Both sides of a cogroup use the same count.
+    """
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, *KEY)
+
+
 def read_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(INDUSTRY_SERIES).parquet(f"{source_dir}/industry_series.parquet")
 
@@ -141,7 +155,7 @@ def train_forests(series: DataFrame, out: str) -> None:
     feats = split_features(series)
     scaler = S.train_scaler(feats)
     std = S.standardize(feats, scaler)
-    models = std.groupBy(*KEY).applyInPandas(_train_forest, FOREST_MODEL_SCHEMA)
+    models = by_series(std).groupBy(*KEY).applyInPandas(_train_forest, FOREST_MODEL_SCHEMA)
     write_table(models.join(scaler, KEY), out)
 
 
@@ -186,7 +200,7 @@ def forest_one_step(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-day-ahead forest predictions for each test day from actual past values."""
     test = standardized(read_series(spark, source_dir)).filter(F.col("split") == "test")
     models = forest_models(spark, source_dir)
-    return (test.groupBy(*KEY).cogroup(models.groupBy(*KEY))
+    return (by_series(test).groupBy(*KEY).cogroup(by_series(models).groupBy(*KEY))
             .applyInPandas(_forest_one_step,
                            "area_code string, level1 string, data_date date, actual double, predicted double"))
 
@@ -255,7 +269,8 @@ def _serve(spark: SparkSession, source_dir: str, kind: str, horizon: int = S.HOR
             fn = _serve_lstm(horizon)
         known = hist.join(models.select(*KEY), KEY, "left_semi")
         write_table(hist.join(models.select(*KEY), KEY, "left_anti").select(*KEY).distinct(), path + "_refused")
-        out = known.groupBy(*KEY).cogroup(models.groupBy(*KEY)).applyInPandas(fn, SERVICE_SCHEMA)
+        out = (by_series(known).groupBy(*KEY).cogroup(by_series(models).groupBy(*KEY))
+               .applyInPandas(fn, SERVICE_SCHEMA))
         write_table(out, path)
     return read_table(spark, materialize(spark, f"{kind}_service/{source_tag(source_dir)}", build))
 
@@ -310,7 +325,7 @@ def train_lstms(series: DataFrame, out: str, units: int = LSTM_UNITS, epochs: in
     bounds = scaled.groupBy(*KEY).agg(F.first("min_value").alias("min_value"),
                                       F.first("max_value").alias("max_value"))
     rows = seqs.join(bounds, KEY)
-    models = rows.groupBy(*KEY).applyInPandas(_train_lstm(units, epochs, batch), LSTM_MODEL_SCHEMA)
+    models = by_series(rows).groupBy(*KEY).applyInPandas(_train_lstm(units, epochs, batch), LSTM_MODEL_SCHEMA)
     write_table(models, out)
 
 
@@ -345,7 +360,7 @@ def lstm_one_step(spark: SparkSession, source_dir: str) -> DataFrame:
     seqs = S.sliding_sequences(scaled_split(read_series(spark, source_dir))).filter(F.col("split") == "test")
     models = lstm_models(spark, source_dir)
     known = seqs.join(models.select(*KEY), KEY, "left_semi")
-    return (known.groupBy(*KEY).cogroup(models.groupBy(*KEY))
+    return (by_series(known).groupBy(*KEY).cogroup(by_series(models).groupBy(*KEY))
             .applyInPandas(_lstm_one_step,
                            "area_code string, level1 string, data_date date, actual double, predicted double"))
 
