@@ -133,6 +133,15 @@ def explode_usage(arrays: DataFrame, day_cols: list[str], carry: list[str]) -> D
     )
 
 
+def wide_usage(arrays: DataFrame, day_cols: list[str], carry: list[str]) -> DataFrame:
+    """Back to wide: the ``carry`` columns and one daily usage column per day column.
+
+    Each meter's usage array already sits in its row, so this is a projection with no
+    shuffle.  The day columns keep their export names and order.
+    """
+    return arrays.select(*carry, *[F.col("usage")[i].alias(c) for i, c in enumerate(day_cols)])
+
+
 def usage_totals(arrays: DataFrame, day_cols: list[str], group: list[str]) -> DataFrame:
     """Sum of daily usage per ``group`` and day.  Groups keep their stored text; NULL is a group.
 

@@ -22,14 +22,18 @@ from gridlens.ml import lstm
 from gridlens.ml.forest import fit_forest, forest_from_row
 from gridlens.operators import series as S
 from gridlens.schema import INDUSTRY_SERIES, SERIES_KEY, TREND_DOWN, TREND_UP
-from gridlens.session import materialize, run_folder, source_tag
+from gridlens.session import materialize, run_folder, ship_package, source_tag
 from gridlens.sources.tables import read_table, write_table
 
 KEY = SERIES_KEY
 LSTM_UNITS = 50
 LSTM_EPOCHS = 50
 LSTM_BATCH = 16
+# Display names of the two forecasting models: random forest, LSTM.
 MODEL_NAMES = {"rf": "随机森林", "lstm": "LSTM"}
+# Per-series partitions per core: several small tasks per core even out series that
+# hash to the same partition.
+SERIES_TASKS_PER_CORE = 4
 
 
 def by_series(df: DataFrame) -> DataFrame:
@@ -38,11 +42,15 @@ def by_series(df: DataFrame) -> DataFrame:
     Model fitting and recursive forecasts are CPU-bound per series while their input is
     small in bytes, so adaptive execution would coalesce it into very few tasks and fit
     the series one after another.  A repartition with an explicit count is never
-    coalesced, and it already satisfies the per-series grouping that follows, so it
-    adds no second exchange.  Both sides of a cogroup use the same count.
+    coalesced.  Applied once where a pipeline starts, it satisfies every later window
+    and per-series grouping, so those add no exchange of their own; applied again on
+    data already so partitioned, Spark drops it.  Both sides of a cogroup use the same
+    count.
     """
     spark = df.sparkSession
-    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ship_package(spark)
+    n = max(SERIES_TASKS_PER_CORE * spark.sparkContext.defaultParallelism,
+            int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(n, *KEY)
 
 
@@ -54,7 +62,8 @@ def read_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cleaned(series: DataFrame) -> DataFrame:
-    return S.gap_fill(S.distinct_series(series))
+    """Distinct rows, partitioned by series once for every later window and model step."""
+    return S.gap_fill(by_series(S.distinct_series(series)))
 
 
 def split_features(series: DataFrame) -> DataFrame:
@@ -128,7 +137,7 @@ FOREST_MODEL_SCHEMA = (
     "node_right array<int>, node_value array<double>, tree_roots array<int>, importances array<double>")
 
 
-def _train_forest(key, pdf: pd.DataFrame) -> pd.DataFrame:
+def _train_forest(key, pdf):
     pdf = pdf.sort_values("data_date")
     train, test = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "test"]
     if train.empty or test.empty:
@@ -184,7 +193,7 @@ def _missing_model(key) -> RuntimeError:
     return RuntimeError(f"no saved model for series {tuple(key)}")
 
 
-def _forest_one_step(key, rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+def _forest_one_step(key, rows, model):
     if rows.empty:
         return pd.DataFrame(columns=["area_code", "level1", "data_date", "actual", "predicted"])
     if model.empty:
@@ -218,7 +227,7 @@ SERVICE_SCHEMA = "area_code string, level1 string, data_date date, kind string,
 
 
 def _serve_forest(horizon: int):
-    def run(key, hist: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+    def run(key, hist, model):
         if hist.empty:
             return pd.DataFrame(columns=SERVICE_SCHEMA_COLUMNS)
         if model.empty:
@@ -252,7 +261,7 @@ SERVICE_SCHEMA_COLUMNS = [c.split()[0] for c in SERVICE_SCHEMA.split(", ")]
 
 
 def _eligible_history(series: DataFrame) -> DataFrame:
-    served = S.served_history(series)
+    served = by_series(S.served_history(series))
     n = F.count(F.lit(1)).over(Window.partitionBy(*KEY))
     return served.withColumn("_n", n).filter(F.col("_n") >= S.MIN_POINTS).drop("_n")
 
@@ -299,7 +308,7 @@ def _seed_of(key) -> int:
 
 
 def _train_lstm(units: int, epochs: int, batch: int):
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key, pdf):
         pdf = pdf.sort_values("data_date")
         train, test = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "test"]
         if train.empty or test.empty:
@@ -341,7 +350,7 @@ def lstm_training(spark: SparkSession, source_dir: str) -> DataFrame:
     return lstm_models(spark, source_dir).select(*KEY, "n_train_seq", "n_test_seq", "mse", "mae")
 
 
-def _lstm_one_step(key, rows: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+def _lstm_one_step(key, rows, model):
     if rows.empty:
         return pd.DataFrame(columns=["area_code", "level1", "data_date", "actual", "predicted"])
     if model.empty:
@@ -370,7 +379,7 @@ def _scale(values: np.ndarray, lo: float, hi: float) -> np.ndarray:
 
 
 def _serve_lstm(horizon: int, steps: int = S.SEQUENCE_STEPS):
-    def run(key, hist: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+    def run(key, hist, model):
         if hist.empty:
             return pd.DataFrame(columns=SERVICE_SCHEMA_COLUMNS)
         if model.empty:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators.readings import (explode_usage, meter_key_conflicts as _conflicts,
                                          repair_outage_days, split_conflicting_meters,
-                                         usage_arrays, usage_totals)
-from gridlens.schema import METER_KEY
+                                         usage_arrays, usage_totals, wide_usage)
+from gridlens.schema import METER_KEY, WIDE_DIMENSIONS
 from gridlens.session import run_folder, source_tag
 from gridlens.sources.tables import read_table, write_table
 from gridlens.sources.wide import read_wide, require_day_columns
@@ -40,6 +40,13 @@ def write_meter_usage(spark: SparkSession, readings_path: str, out_path: str,
     write_table(explode_usage(arrays, days, carry), out_path, sort_by=["level1", "data_date"])
 
 
+def write_wide_usage(spark: SparkSession, readings_path: str, out_path: str,
+                     quarantine_path: str | None = None) -> None:
+    """Write the wide daily usage table: the export's layout with usage in place of readings."""
+    arrays, days = _clean_usage(spark, readings_path, list(WIDE_DIMENSIONS), quarantine_path)
+    write_table(wide_usage(arrays, days, list(WIDE_DIMENSIONS)), out_path)
+
+
 def write_industry_totals(spark: SparkSession, readings_path: str, out_path: str,
                           group: list[str], repair: bool,
                           quarantine_path: str | None = None) -> None:
@@ -62,6 +69,13 @@ def meter_daily_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, out)
 
 
+def wide_meter_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Wide daily usage per included meter: every dimension kept, one usage column per day."""
+    out = _out(spark, source_dir, "wide_meter_usage")
+    write_wide_usage(spark, f"{source_dir}/{READINGS}", out, out + "_quarantine")
+    return read_table(spark, out)
+
+
 def meter_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Meters whose key has several distinct rows, with distinct and total row counts."""
     return _conflicts(read_wide(spark, f"{source_dir}/{READINGS}"), METER_KEY)

@@ -13,13 +13,17 @@ import hashlib
 import os
 import tempfile
 import threading
+import zipfile
 from collections.abc import Callable
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 
 _lock = threading.Lock()
 _built: dict[tuple[str, str], str] = {}
+_local_workspaces: dict[str, str] = {}
+_shipped: set[str] = set()
 
 
 def build_session(app_name: str = "gridlens", master: str | None = None,
@@ -44,24 +48,50 @@ def build_session(app_name: str = "gridlens", master: str | None = None,
 def workspace(spark: SparkSession) -> str:
     """The shared folder jobs write into, taken from ``spark.checkpoint.dir``.
 
-    If the setting is missing and the master is local, a new temporary folder is
-    created and registered as the checkpoint folder.  On a cluster a missing setting
-    is an error, because a machine-local folder would not be seen by executors.
+    If the setting is missing, a checkpoint folder set on the SparkContext is used.
+    Failing both, in local mode a new temporary folder is created once per
+    application and registered as the checkpoint folder.  On a cluster a missing
+    setting is an error, because a machine-local folder would not be seen by executors.
     """
+    sc = spark.sparkContext
     with _lock:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+        folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder:
-            if spark.sparkContext.getCheckpointDir() is None:
-                spark.sparkContext.setCheckpointDir(folder)
+            if sc.getCheckpointDir() is None:
+                sc.setCheckpointDir(folder)
             return folder.rstrip("/")
-        if not spark.sparkContext.master.startswith("local"):
+        folder = _local_workspaces.get(sc.applicationId) or sc.getCheckpointDir()
+        if folder:
+            return folder.rstrip("/")
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         folder = tempfile.mkdtemp(prefix="gridlens-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
+        sc.setCheckpointDir(folder)
+        _local_workspaces[sc.applicationId] = folder
         return folder
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Functions run by ``applyInPandas`` are looked up by module on the workers, so the
+    package must be on their path.  Where it is not installed on the executors, a zip
+    of it is added with ``addPyFile``, which Spark copies to every executor.
+    """
+    sc = spark.sparkContext
+    with _lock:
+        if sc.applicationId in _shipped:
+            return
+        root = Path(__file__).resolve().parent
+        archive = os.path.join(tempfile.mkdtemp(prefix="gridlens-pyfiles-"), "gridlens.zip")
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+            for f in sorted(root.rglob("*")):
+                if f.suffix in (".py", ".sql"):
+                    z.write(f, f.relative_to(root.parent).as_posix())
+        sc.addPyFile(archive)
+        _shipped.add(sc.applicationId)
+
+
 def run_folder(spark: SparkSession, *parts: str) -> str:
     """A folder for this application's outputs, below the workspace."""
     app = spark.sparkContext.applicationId

@@ -80,9 +80,23 @@ def test_totals_cover_every_day_per_group(spark):
 @pytest.mark.parametrize("name, key", [
     ("industry_daily_repaired", None), ("industry_daily_totals", None),
     ("trade_daily_repaired", None), ("meter_key_conflicts", None), ("meter_daily_usage", None),
+    ("wide_meter_usage", None),
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_meter_jobs_match_reference_sql(spark, data_root, name, key, folder):
     src = os.path.join(data_root, folder)
     df = getattr(meter_etl, name)(spark, src)
     compare_with_sql(df, src, reference_sql(name))
+
+
+def test_wide_usage_round_trips_to_long_usage(spark, data_root):
+    src = os.path.join(data_root, "odd")
+    wide = meter_etl.wide_meter_usage(spark, src)
+    days = [c for c in wide.columns if c.startswith("v20")]
+    assert len(days) == 365 and days == sorted(days)
+    long = wide.unpivot(["yc_id", "cons_id", "mp_id"], days, "day", "daily_usage")
+    back = {(r.yc_id, r.cons_id, r.mp_id, r.day): r.daily_usage for r in long.collect()}
+    facts = meter_etl.meter_daily_usage(spark, src).collect()
+    assert len(back) == len(facts)
+    for r in facts:
+        assert back[(r.yc_id, r.cons_id, r.mp_id, r.data_date.strftime("v%Y_%m_%d"))] == r.daily_usage
