@@ -50,6 +50,12 @@ def validate_daily(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return facts, rejects
 
 
+def export_daily(df: DataFrame) -> DataFrame:
+    """The daily fact columns a customer daily export carries, those of them ``df`` has."""
+    wanted = ["yc_id", "data_date", "pap_r", "pap_r1", "pap_r2"]
+    return df.select(*[c for c in wanted if c in df.columns])
+
+
 def daily_load_report(raw: DataFrame) -> DataFrame:
     """Rows read, accepted and rejected by the daily load, in one pass."""
     reason = _daily_reason(raw)
@@ -132,7 +138,7 @@ def label_segments(users: DataFrame) -> DataFrame:
 def segment_stats(users: DataFrame) -> DataFrame:
     """Customers and their share per stored segment id; NULL is its own row."""
     counts = users.groupBy("cluster_type").agg(F.count(F.lit(1)).alias("count"))
-    total = F.sum("count").over(Window.partitionBy())
+    total = counts.select(F.sum("count")).scalar()
     return counts.select("cluster_type", segment_label("cluster_type").alias("type"), "count",
                          (F.col("count") * 100.0 / total).alias("percent"))
 

@@ -150,6 +150,14 @@ def split_summary(split: DataFrame, key: list[str] = SERIES_KEY) -> DataFrame:
         F.max(F.when(test, F.col("data_date"))).alias("last_test_date"))
 
 
+def regression_metrics(scored: DataFrame, key: list[str] = SERIES_KEY, actual: str = "actual",
+                       predicted: str = "predicted") -> DataFrame:
+    """Per series: rows scored, mean squared and mean absolute error of the predictions."""
+    e = F.col(predicted) - F.col(actual)
+    return scored.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.avg(e * e).alias("mse"),
+                                    F.avg(F.abs(e)).alias("mae"))
+
+
 def forecastable(series: DataFrame, min_points: int = MIN_POINTS, key: list[str] = SERIES_KEY) -> DataFrame:
     """Per series: distinct dates and whether there are enough to forecast."""
     return (series.groupBy(*key).agg(F.count_distinct("data_date").alias("n_points"))

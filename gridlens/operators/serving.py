@@ -48,10 +48,10 @@ def approx_accounts_per_industry(facts: DataFrame, rsd: float = 0.01) -> DataFra
 def with_share(counts: DataFrame, value: str = "count") -> DataFrame:
     """Add ``percent`` = 100 * value / sum of all values.
 
-    ``counts`` is one row per category (a few dozen), so the total is taken over a
-    single window partition.
+    The total is an uncorrelated scalar subquery: one partial sum per task and one
+    value broadcast back, instead of moving every row into a single window partition.
     """
-    total = F.sum(value).over(Window.partitionBy())
+    total = counts.select(F.sum(value)).scalar()
     return counts.withColumn("percent", F.try_divide(F.col(value) * 100.0, total))
 
 

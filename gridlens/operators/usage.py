@@ -28,6 +28,20 @@ def stack_days(wide: DataFrame, day_cols: list[str], keep: list[Column | str],
     return wide.select(*keep, gen)
 
 
+def pivot_days(long: DataFrame, ids: list[str], day_cols: list[str], value: str,
+               date_col: str = "data_date") -> DataFrame:
+    """Long to wide: one row per ``ids`` group, one column per day named ``vYYYY_MM_DD``.
+
+    The day columns are passed in, in their output order, so Spark needs no job to find
+    the pivot values; a cell takes the first value of its group and day, NULL if none.
+    Grouping aggregates partially before the shuffle.
+    """
+    name = F.date_format(F.col(date_col), "'v'yyyy_MM_dd")
+    wide = (long.select(*ids, name.alias("_day"), F.col(value).alias("_v"))
+            .groupBy(*ids).pivot("_day", day_cols).agg(F.first("_v")))
+    return wide.select(*ids, *day_cols)
+
+
 def usage_facts(wide: DataFrame, day_cols: list[str]) -> DataFrame:
     """The ``industry_daily`` fact rows of a wide usage upload.
 

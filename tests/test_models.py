@@ -6,6 +6,7 @@ import pytest
 
 from gridlens.ml import lstm
 from gridlens.ml.forest import fit_forest
+from gridlens.operators import series as S
 from gridlens.plans import forecasting
 
 
@@ -88,6 +89,10 @@ def test_forest_jobs_laws(spark, data_root, folder):
         err = np.array([s.predicted - s.actual for s in steps if (s.area_code, s.level1) == key])
         assert len(err) == r.n_test
         assert np.mean(err ** 2) == pytest.approx(r.mse) and np.mean(np.abs(err)) == pytest.approx(r.mae)
+    metrics = {(r.area_code, r.level1): r for r in S.regression_metrics(forecasting.forest_one_step(spark, src)).collect()}
+    for key, r in training.items():
+        assert metrics[key].n == r.n_test
+        assert metrics[key].mse == pytest.approx(r.mse) and metrics[key].mae == pytest.approx(r.mae)
     imp = forecasting.forest_feature_importance(spark, src).collect()
     for key in training:
         rows = sorted((r for r in imp if (r.area_code, r.level1) == key), key=lambda r: r.rank)
