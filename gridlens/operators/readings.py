@@ -55,15 +55,17 @@ def meter_key_conflicts(wide: DataFrame, key: list[str] = METER_KEY) -> DataFram
             .filter(F.col("distinct_rows") >= 2))
 
 
-def split_conflicting_meters(wide: DataFrame, key: list[str] = METER_KEY) -> tuple[DataFrame, DataFrame]:
+def split_conflicting_meters(wide: DataFrame, key: list[str] = METER_KEY,
+                             deduplicated: bool = False) -> tuple[DataFrame, DataFrame]:
     """Drop rows repeated in every column, then split off meters with conflicting rows.
 
     Returns ``(clean, quarantined)``: ``clean`` has exactly one row per meter;
     ``quarantined`` holds the distinct rows of meters whose key has several.  The set
     of conflicting keys is small in practice; adaptive execution broadcasts it when
-    its measured size allows and otherwise joins by key with skew splitting.
+    its measured size allows and otherwise joins by key with skew splitting.  Pass
+    ``deduplicated`` when ``wide`` already holds distinct rows.
     """
-    distinct = wide.dropDuplicates()
+    distinct = wide if deduplicated else wide.dropDuplicates()
     conflicting = (distinct.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
                    .filter(F.col("_rows") > 1).select(*key))
     match = _null_safe_match(distinct, conflicting, key)

@@ -9,6 +9,10 @@ return the written table.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators.readings import (explode_usage, meter_key_conflicts as _conflicts,
@@ -22,40 +26,55 @@ from gridlens.sources.wide import read_wide, require_day_columns
 READINGS = "meter_readings_wide.parquet"
 
 
+@contextmanager
 def _clean_usage(spark: SparkSession, readings_path: str, carry: list[str],
-                 quarantine_path: str | None) -> tuple[DataFrame, list[str]]:
+                 quarantine_path: str | None) -> Iterator[tuple[DataFrame, list[str]]]:
+    """Usage arrays of the meters kept, while the quarantine is written beside them.
+
+    Rows are deduplicated once.  When a quarantine is written, the distinct rows are
+    persisted for the two writes that read them (the quarantine and the caller's
+    output), so the source is scanned and shuffled once, not twice; they are released
+    when the caller's block ends.
+    """
     wide = read_wide(spark, readings_path)
     days = require_day_columns(wide)
-    clean, quarantined = split_conflicting_meters(wide, METER_KEY)
+    distinct = wide.dropDuplicates()
     if quarantine_path:
-        write_table(quarantined, quarantine_path)
-    return usage_arrays(clean, days, carry), days
+        distinct = distinct.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean, quarantined = split_conflicting_meters(distinct, METER_KEY, deduplicated=True)
+        if quarantine_path:
+            write_table(quarantined, quarantine_path)
+        yield usage_arrays(clean, days, carry), days
+    finally:
+        if quarantine_path:
+            distinct.unpersist()
 
 
 def write_meter_usage(spark: SparkSession, readings_path: str, out_path: str,
                       quarantine_path: str | None = None) -> None:
     """Write the long daily usage table: one row per included meter and day."""
     carry = METER_KEY + ["level1", "trade_code"]
-    arrays, days = _clean_usage(spark, readings_path, carry, quarantine_path)
-    write_table(explode_usage(arrays, days, carry), out_path, sort_by=["level1", "data_date"])
+    with _clean_usage(spark, readings_path, carry, quarantine_path) as (arrays, days):
+        write_table(explode_usage(arrays, days, carry), out_path, sort_by=["level1", "data_date"])
 
 
 def write_wide_usage(spark: SparkSession, readings_path: str, out_path: str,
                      quarantine_path: str | None = None) -> None:
     """Write the wide daily usage table: the export's layout with usage in place of readings."""
-    arrays, days = _clean_usage(spark, readings_path, list(WIDE_DIMENSIONS), quarantine_path)
-    write_table(wide_usage(arrays, days, list(WIDE_DIMENSIONS)), out_path)
+    with _clean_usage(spark, readings_path, list(WIDE_DIMENSIONS), quarantine_path) as (arrays, days):
+        write_table(wide_usage(arrays, days, list(WIDE_DIMENSIONS)), out_path)
 
 
 def write_industry_totals(spark: SparkSession, readings_path: str, out_path: str,
                           group: list[str], repair: bool,
                           quarantine_path: str | None = None) -> None:
     """Write daily usage totals per ``group`` and day, optionally outage-repaired."""
-    arrays, days = _clean_usage(spark, readings_path, list(group), quarantine_path)
-    totals = usage_totals(arrays, days, list(group))
-    if repair:
-        totals = repair_outage_days(totals, list(group))
-    write_table(totals, out_path)
+    with _clean_usage(spark, readings_path, list(group), quarantine_path) as (arrays, days):
+        totals = usage_totals(arrays, days, list(group))
+        if repair:
+            totals = repair_outage_days(totals, list(group))
+        write_table(totals, out_path)
 
 
 def _out(spark: SparkSession, source_dir: str, name: str) -> str:
