@@ -28,7 +28,11 @@ _shipped: set[str] = set()
 
 def build_session(app_name: str = "gridlens", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: AQE on, UTC, Arrow, no UI."""
+    """A session with the settings the jobs assume: AQE on, UTC, Arrow, no UI.
+
+    Streaming state is kept in RocksDB, on local disk with checkpointed changes, so the
+    running per-customer totals do not have to fit in executor memory.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -39,6 +43,8 @@ def build_session(app_name: str = "gridlens", master: str | None = None,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
