@@ -128,14 +128,15 @@ def minmax_scale(cleaned: DataFrame, value: str = "value", key: list[str] = SERI
 
 
 def sliding_sequences(scaled_split: DataFrame, steps: int = SEQUENCE_STEPS,
-                      key: list[str] = SERIES_KEY) -> DataFrame:
+                      key: list[str] = SERIES_KEY, carry: tuple[str, ...] = ()) -> DataFrame:
     """Within each split, every row with ``steps`` earlier rows gives ``x`` (the previous
-    ``steps`` scaled values, oldest first) and ``y`` (this row's scaled value)."""
+    ``steps`` scaled values, oldest first) and ``y`` (this row's scaled value).
+    ``carry`` columns are passed through."""
     w = Window.partitionBy(*key, "split").orderBy("data_date")
     x = F.collect_list("scaled").over(w.rowsBetween(-steps, -1))
     rn = F.row_number().over(w)
     staged = scaled_split.select(*key, "split", "data_date", x.alias("x"), F.col("scaled").alias("y"),
-                                 rn.alias("_rn"))
+                                 *carry, rn.alias("_rn"))
     return staged.filter((F.col("_rn") > steps) & (F.size("x") == steps) & F.col("y").isNotNull()).drop("_rn")
 
 

@@ -29,6 +29,8 @@ KEY = SERIES_KEY
 LSTM_UNITS = 50
 LSTM_EPOCHS = 50
 LSTM_BATCH = 16
+# Series whose LSTMs one task trains side by side.
+LSTM_SERIES_PER_CALL = 16
 # Display names of the two forecasting models: random forest, LSTM.
 MODEL_NAMES = {"rf": "随机森林", "lstm": "LSTM"}
 # Per-series partitions per core: several small tasks per core even out series that
@@ -307,34 +309,73 @@ def _seed_of(key) -> int:
     return int.from_bytes(("|".join(map(str, key))).encode("utf-8")[:8].ljust(8, b"\0"), "little") % (2 ** 31)
 
 
-def _train_lstm(units: int, epochs: int, batch: int):
-    def run(key, pdf):
+def _fit_lstm_chunk(chunk: list, units: int, epochs: int, batch: int) -> pd.DataFrame:
+    """Train the models of a few series side by side; one output row per trained series."""
+    jobs = []
+    for key, pdf in chunk:
         pdf = pdf.sort_values("data_date")
         train, test = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "test"]
-        if train.empty or test.empty:
-            return pd.DataFrame(columns=LSTM_MODEL_COLUMNS)
+        if not train.empty and not test.empty:
+            jobs.append((key, pdf, train, test))
+    if not jobs:
+        return pd.DataFrame(columns=LSTM_MODEL_COLUMNS)
+    fitted = lstm.fit_many([np.stack(j[2]["x"].to_numpy()) for j in jobs],
+                           [j[2]["y"].to_numpy() for j in jobs], [_seed_of(j[0]) for j in jobs],
+                           units=units, epochs=epochs, batch=batch)
+    rows = []
+    for (key, pdf, train, test), params in zip(jobs, fitted):
         lo, hi = float(pdf["min_value"].iloc[0]), float(pdf["max_value"].iloc[0])
-        params = lstm.fit(np.stack(train["x"].to_numpy()), train["y"].to_numpy(), units=units,
-                          epochs=epochs, batch=batch, seed=_seed_of(key))
         pred = lstm.predict(params, np.stack(test["x"].to_numpy())) * (hi - lo) + lo
-        actual = test["y"].to_numpy() * (hi - lo) + lo
-        err = pred - actual
-        return pd.DataFrame([{
-            "area_code": key[0], "level1": key[1], "n_train_seq": len(train), "n_test_seq": len(test),
-            "mse": float(np.mean(err * err)), "mae": float(np.mean(np.abs(err))),
-            "min_value": lo, "max_value": hi, "weights": lstm.flatten(params)}])
+        err = pred - (test["y"].to_numpy() * (hi - lo) + lo)
+        rows.append({"area_code": key[0], "level1": key[1], "n_train_seq": len(train),
+                     "n_test_seq": len(test), "mse": float(np.mean(err * err)),
+                     "mae": float(np.mean(np.abs(err))), "min_value": lo, "max_value": hi,
+                     "weights": lstm.flatten(params)})
+    return pd.DataFrame(rows, columns=LSTM_MODEL_COLUMNS)
+
+
+def _train_lstm_partition(units: int, epochs: int, batch: int, per_call: int):
+    """Walk a partition sorted by series and train its series ``per_call`` at a time.
+
+    Rows arrive in Arrow batches that may cut a series in two, so the rows of the
+    series being read are held until its key changes.  At most ``per_call`` complete
+    series plus one batch are held at once, whatever the partition's size.
+    """
+    def run(batches):
+        chunk, key, pieces = [], None, []
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            a, b = pdf["area_code"].to_numpy(), pdf["level1"].to_numpy()
+            cuts = np.flatnonzero((a[1:] != a[:-1]) | (b[1:] != b[:-1])) + 1
+            for lo, hi in zip([0, *cuts], [*cuts, len(pdf)]):
+                k = (a[lo], b[lo])
+                if k != key and pieces:
+                    chunk.append((key, pd.concat(pieces, ignore_index=True)))
+                    pieces = []
+                    if len(chunk) == per_call:
+                        yield _fit_lstm_chunk(chunk, units, epochs, batch)
+                        chunk = []
+                key = k
+                pieces.append(pdf.iloc[lo:hi])
+        if pieces:
+            chunk.append((key, pd.concat(pieces, ignore_index=True)))
+        if chunk:
+            yield _fit_lstm_chunk(chunk, units, epochs, batch)
     return run
 
 
 def train_lstms(series: DataFrame, out: str, units: int = LSTM_UNITS, epochs: int = LSTM_EPOCHS,
-                batch: int = LSTM_BATCH) -> None:
-    """Fit one LSTM per series on its training windows; save weights and min-max scaler."""
-    scaled = scaled_split(series)
-    seqs = S.sliding_sequences(scaled)
-    bounds = scaled.groupBy(*KEY).agg(F.first("min_value").alias("min_value"),
-                                      F.first("max_value").alias("max_value"))
-    rows = seqs.join(bounds, KEY)
-    models = by_series(rows).groupBy(*KEY).applyInPandas(_train_lstm(units, epochs, batch), LSTM_MODEL_SCHEMA)
+                batch: int = LSTM_BATCH, per_call: int = LSTM_SERIES_PER_CALL) -> None:
+    """Fit one LSTM per series on its training windows; save weights and min-max scaler.
+
+    Rows are partitioned by series and sorted by series and date within partitions;
+    each task then trains its series a few at a time (see :func:`lstm.fit_many`), which
+    gives every series the same model as training it alone, at a fraction of the cost.
+    """
+    seqs = S.sliding_sequences(scaled_split(series), carry=("min_value", "max_value"))
+    rows = by_series(seqs).sortWithinPartitions(*KEY, "data_date")
+    models = rows.mapInPandas(_train_lstm_partition(units, epochs, batch, per_call), LSTM_MODEL_SCHEMA)
     write_table(models, out)
 
 

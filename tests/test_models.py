@@ -116,3 +116,35 @@ def test_forest_jobs_laws(spark, data_root, folder):
         assert (t.trend == "上升") == (t.growth_rate > 0)
     avf = forecasting.actual_vs_forecast(spark, src).collect()
     assert all(r.actual is not None or r.predicted is not None for r in avf)
+
+
+def test_training_series_side_by_side_equals_training_each_alone():
+    rng = np.random.RandomState(3)
+    xs = [rng.uniform(size=(n, 6)) for n in (40, 23, 9)]
+    ys = [rng.uniform(size=len(x)) for x in xs]
+    together = lstm.fit_many(xs, ys, [11, 12, 13], units=4, epochs=3, batch=4)
+    for x, y, seed, params in zip(xs, ys, [11, 12, 13], together):
+        alone = lstm.fit(x, y, units=4, epochs=3, batch=4, seed=seed)
+        assert all(np.allclose(alone[k], params[k], rtol=1e-6, atol=1e-7) for k in alone)
+
+
+def test_partition_walk_keeps_each_series_whole_across_batches():
+    import pandas as pd
+
+    rng = np.random.RandomState(4)
+
+    def rows(area, n_train, n_test):
+        out = []
+        for i in range(n_train + n_test):
+            out.append({"area_code": area, "level1": "L", "split": "train" if i < n_train else "test",
+                        "data_date": dt.date(2020, 5, 1) + dt.timedelta(days=i), "x": list(rng.uniform(size=3)),
+                        "y": float(rng.uniform()), "min_value": 0.0, "max_value": 2.0})
+        return out
+
+    # Series A spans the first two batches; series C has no test rows and is skipped.
+    every = rows("A", 6, 2) + rows("B", 5, 3) + rows("C", 4, 0) + rows("D", 3, 1)
+    frame = pd.DataFrame(every)
+    batches = [frame.iloc[:5], frame.iloc[5:11], frame.iloc[11:]]
+    out = pd.concat(list(forecasting._train_lstm_partition(units=2, epochs=1, batch=4, per_call=2)(iter(batches))))
+    got = {r.area_code: (r.n_train_seq, r.n_test_seq) for r in out.itertuples()}
+    assert got == {"A": (6, 2), "B": (5, 3), "D": (3, 1)}
