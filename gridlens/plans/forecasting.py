@@ -496,6 +496,22 @@ def actual_vs_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
         F.max(F.when(F.col("kind") != "actual", F.col("value"))).alias("predicted"))
 
 
+def forecast_model_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hold-out errors of both forecasters per series side by side, and the better one.
+
+    A series trained by only one model still appears, with NULL errors for the other;
+    ``better_model`` is the one with the lower mean squared error (the forest on a tie),
+    NULL when a series has only one model.
+    """
+    rf = forest_models(spark, source_dir).select(*KEY, F.col("mse").alias("rf_mse"), F.col("mae").alias("rf_mae"))
+    nn = lstm_models(spark, source_dir).select(*KEY, F.col("mse").alias("lstm_mse"),
+                                               F.col("mae").alias("lstm_mae"))
+    both = rf.join(nn, KEY, "full")
+    better = (F.when(F.col("rf_mse").isNull() | F.col("lstm_mse").isNull(), F.lit(None).cast("string"))
+              .when(F.col("lstm_mse") < F.col("rf_mse"), F.lit("lstm")).otherwise(F.lit("rf")))
+    return both.select(*KEY, "rf_mse", "rf_mae", "lstm_mse", "lstm_mae", better.alias("better_model"))
+
+
 def refused_series(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
     """Eligible series the service refused because no model was saved for them."""
     _serve(spark, source_dir, kind)

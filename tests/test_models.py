@@ -148,3 +148,19 @@ def test_partition_walk_keeps_each_series_whole_across_batches():
     out = pd.concat(list(forecasting._train_lstm_partition(units=2, epochs=1, batch=4, per_call=2)(iter(batches))))
     got = {r.area_code: (r.n_train_seq, r.n_test_seq) for r in out.itertuples()}
     assert got == {"A": (6, 2), "B": (5, 3), "D": (3, 1)}
+
+
+def test_model_comparison_agrees_with_each_training_report(spark, data_root):
+    src = os.path.join(data_root, "sf0.001")
+    rf = {(r.area_code, r.level1): r for r in forecasting.forest_training(spark, src).collect()}
+    nn = {(r.area_code, r.level1): r for r in forecasting.lstm_training(spark, src).collect()}
+    rows = forecasting.forecast_model_comparison(spark, src).collect()
+    assert {(r.area_code, r.level1) for r in rows} == set(rf) | set(nn)
+    for r in rows:
+        key = (r.area_code, r.level1)
+        assert r.rf_mse == (rf[key].mse if key in rf else None)
+        assert r.lstm_mae == (nn[key].mae if key in nn else None)
+        if key in rf and key in nn:
+            assert r.better_model == ("lstm" if nn[key].mse < rf[key].mse else "rf")
+        else:
+            assert r.better_model is None
