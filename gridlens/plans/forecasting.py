@@ -33,27 +33,46 @@ LSTM_BATCH = 16
 LSTM_SERIES_PER_CALL = 16
 # Display names of the two forecasting models: random forest, LSTM.
 MODEL_NAMES = {"rf": "随机森林", "lstm": "LSTM"}
-# Per-series partitions per core: several small tasks per core even out series that
-# hash to the same partition.
+# Most per-series partitions per core.
 SERIES_TASKS_PER_CORE = 4
 
 
-def by_series(df: DataFrame) -> DataFrame:
-    """Hash-partition rows by series into a fixed number of partitions.
+_series_counts: dict[tuple[str, int], int] = {}
+
+
+def series_partitions(series: DataFrame) -> int:
+    """How many partitions per-series work over ``series`` should use.
+
+    One per series, up to ``SERIES_TASKS_PER_CORE`` per core (or the shuffle partition
+    count if larger): several small tasks per core even out series that hash to the
+    same partition, and no task is scheduled without a series to work on.  Counting the
+    series is one small aggregation over the key columns, done once per input and
+    application.
+    """
+    spark = series.sparkSession
+    memo = (spark.sparkContext.applicationId, series.semanticHash())
+    count = _series_counts.get(memo)
+    if count is None:
+        count = series.select(*KEY).distinct().count()
+        _series_counts[memo] = count
+    cap = max(SERIES_TASKS_PER_CORE * spark.sparkContext.defaultParallelism,
+              int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(1, min(count, cap))
+
+
+def by_series(df: DataFrame, partitions: int) -> DataFrame:
+    """Hash-partition rows by series into ``partitions`` partitions.
 
     Model fitting and recursive forecasts are CPU-bound per series while their input is
     small in bytes, so adaptive execution would coalesce it into very few tasks and fit
     the series one after another.  A repartition with an explicit count is never
     coalesced.  Applied once where a pipeline starts, it satisfies every later window
     and per-series grouping, so those add no exchange of their own; applied again on
-    data already so partitioned, Spark drops it.  Both sides of a cogroup use the same
-    count.
+    data already so partitioned, Spark drops it.  Both sides of a cogroup must use the
+    same count, taken from :func:`series_partitions` of the pipeline's input.
     """
-    spark = df.sparkSession
-    ship_package(spark)
-    n = max(SERIES_TASKS_PER_CORE * spark.sparkContext.defaultParallelism,
-            int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(n, *KEY)
+    ship_package(df.sparkSession)
+    return df.repartition(partitions, *KEY)
 
 
 def read_series(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -65,7 +84,7 @@ def read_series(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cleaned(series: DataFrame) -> DataFrame:
     """Distinct rows, partitioned by series once for every later window and model step."""
-    return S.gap_fill(by_series(S.distinct_series(series)))
+    return S.gap_fill(by_series(S.distinct_series(series), series_partitions(series)))
 
 
 def split_features(series: DataFrame) -> DataFrame:
@@ -166,7 +185,8 @@ def train_forests(series: DataFrame, out: str) -> None:
     feats = split_features(series)
     scaler = S.train_scaler(feats)
     std = S.standardize(feats, scaler)
-    models = by_series(std).groupBy(*KEY).applyInPandas(_train_forest, FOREST_MODEL_SCHEMA)
+    models = by_series(std, series_partitions(series)).groupBy(*KEY).applyInPandas(
+        _train_forest, FOREST_MODEL_SCHEMA)
     write_table(models.join(scaler, KEY), out)
 
 
@@ -209,9 +229,11 @@ def _forest_one_step(key, rows, model):
 
 def forest_one_step(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-day-ahead forest predictions for each test day from actual past values."""
-    test = standardized(read_series(spark, source_dir)).filter(F.col("split") == "test")
+    series = read_series(spark, source_dir)
+    n = series_partitions(series)
+    test = standardized(series).filter(F.col("split") == "test")
     models = forest_models(spark, source_dir)
-    return (by_series(test).groupBy(*KEY).cogroup(by_series(models).groupBy(*KEY))
+    return (by_series(test, n).groupBy(*KEY).cogroup(by_series(models, n).groupBy(*KEY))
             .applyInPandas(_forest_one_step,
                            "area_code string, level1 string, data_date date, actual double, predicted double"))
 
@@ -262,8 +284,8 @@ def _serve_forest(horizon: int):
 SERVICE_SCHEMA_COLUMNS = [c.split()[0] for c in SERVICE_SCHEMA.split(", ")]
 
 
-def _eligible_history(series: DataFrame) -> DataFrame:
-    served = by_series(S.served_history(series))
+def _eligible_history(series: DataFrame, partitions: int) -> DataFrame:
+    served = by_series(S.served_history(series), partitions)
     n = F.count(F.lit(1)).over(Window.partitionBy(*KEY))
     return served.withColumn("_n", n).filter(F.col("_n") >= S.MIN_POINTS).drop("_n")
 
@@ -271,7 +293,9 @@ def _eligible_history(series: DataFrame) -> DataFrame:
 def _serve(spark: SparkSession, source_dir: str, kind: str, horizon: int = S.HORIZON) -> DataFrame:
     """Run the forecast service of one model kind over every eligible series (built once)."""
     def build(path: str) -> None:
-        hist = _eligible_history(read_series(spark, source_dir))
+        series = read_series(spark, source_dir)
+        n = series_partitions(series)
+        hist = _eligible_history(series, n)
         if kind == "rf":
             models = forest_models(spark, source_dir)
             fn = _serve_forest(horizon)
@@ -280,7 +304,7 @@ def _serve(spark: SparkSession, source_dir: str, kind: str, horizon: int = S.HOR
             fn = _serve_lstm(horizon)
         known = hist.join(models.select(*KEY), KEY, "left_semi")
         write_table(hist.join(models.select(*KEY), KEY, "left_anti").select(*KEY).distinct(), path + "_refused")
-        out = (by_series(known).groupBy(*KEY).cogroup(by_series(models).groupBy(*KEY))
+        out = (by_series(known, n).groupBy(*KEY).cogroup(by_series(models, n).groupBy(*KEY))
                .applyInPandas(fn, SERVICE_SCHEMA))
         write_table(out, path)
     return read_table(spark, materialize(spark, f"{kind}_service/{source_tag(source_dir)}", build))
@@ -374,7 +398,7 @@ def train_lstms(series: DataFrame, out: str, units: int = LSTM_UNITS, epochs: in
     gives every series the same model as training it alone, at a fraction of the cost.
     """
     seqs = S.sliding_sequences(scaled_split(series), carry=("min_value", "max_value"))
-    rows = by_series(seqs).sortWithinPartitions(*KEY, "data_date")
+    rows = by_series(seqs, series_partitions(series)).sortWithinPartitions(*KEY, "data_date")
     models = rows.mapInPandas(_train_lstm_partition(units, epochs, batch, per_call), LSTM_MODEL_SCHEMA)
     write_table(models, out)
 
@@ -407,10 +431,12 @@ def _lstm_one_step(key, rows, model):
 
 def lstm_one_step(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-day-ahead LSTM predictions for each test window."""
-    seqs = S.sliding_sequences(scaled_split(read_series(spark, source_dir))).filter(F.col("split") == "test")
+    series = read_series(spark, source_dir)
+    n = series_partitions(series)
+    seqs = S.sliding_sequences(scaled_split(series)).filter(F.col("split") == "test")
     models = lstm_models(spark, source_dir)
     known = seqs.join(models.select(*KEY), KEY, "left_semi")
-    return (by_series(known).groupBy(*KEY).cogroup(by_series(models).groupBy(*KEY))
+    return (by_series(known, n).groupBy(*KEY).cogroup(by_series(models, n).groupBy(*KEY))
             .applyInPandas(_lstm_one_step,
                            "area_code string, level1 string, data_date date, actual double, predicted double"))
 
