@@ -3,7 +3,8 @@
 One segmentation run per source and application: it loads the customer daily facts,
 builds and scales load profiles, clusters them and writes the assignments, the centre
 curves, the segment sizes, the centre document (one JSON file) and the fitted model.
-The queries below all read the same run.
+Profiles and scaled profiles are written as tables of their own, so the queries on them
+and the clustering all read the same run without recomputing the pivot.
 """
 
 from __future__ import annotations
@@ -22,17 +23,25 @@ DOCUMENT = T.StructType([
 ])
 
 
-def segment_customers(spark: SparkSession, facts: DataFrame, out: str, k: int = 3, seed: int = 1) -> None:
-    """Segment customers by their scaled load profiles and write the run to ``out``.
-
-    Writes ``axis``, ``assignments``, ``centers``, ``sizes``, ``document`` (a single
-    JSON file) and ``model`` below ``out``.
-    """
+def write_profiles(spark: SparkSession, facts: DataFrame, out: str) -> None:
+    """Write the date axis (``out/axis``) and one load curve per customer (``out/profiles``)."""
     axis = segments.date_axis(facts)
     write_table(axis, f"{out}/axis")
-    axis = read_table(spark, f"{out}/axis")
-    scaled = segments.scale_profiles(segments.load_profiles(facts, axis))
-    assignments, centers, model = segments.fit_segments(scaled, k=k, seed=seed)
+    write_table(segments.load_profiles(facts, read_table(spark, f"{out}/axis")), f"{out}/profiles")
+
+
+def write_scaled(spark: SparkSession, profiles_dir: str, out: str) -> None:
+    """Write the load curves scaled per day across customers (``out/scaled``)."""
+    write_table(segments.scale_profiles(read_table(spark, f"{profiles_dir}/profiles")), f"{out}/scaled")
+
+
+def write_segments(spark: SparkSession, profiles_dir: str, scaled_dir: str, out: str,
+                   k: int = 3, seed: int = 1) -> None:
+    """Cluster the scaled curves and write ``assignments``, ``centers``, ``sizes``,
+    ``document`` (a single JSON file) and ``model`` below ``out``."""
+    axis = read_table(spark, f"{profiles_dir}/axis")
+    assignments, centers, model = segments.fit_segments(read_table(spark, f"{scaled_dir}/scaled"),
+                                                        k=k, seed=seed)
     write_table(assignments, f"{out}/assignments")
     assignments = read_table(spark, f"{out}/assignments")
     write_table(segments.centers_long(spark, centers, axis), f"{out}/centers")
@@ -42,11 +51,34 @@ def segment_customers(spark: SparkSession, facts: DataFrame, out: str, k: int =
     model.write().overwrite().save(f"{out}/model")
 
 
+def segment_customers(spark: SparkSession, facts: DataFrame, out: str, k: int = 3, seed: int = 1) -> None:
+    """Segment customers by their scaled load profiles and write the whole run to ``out``.
+
+    Each step writes its table and the next reads it back, so the profile pivot and
+    the scaling run once, and a lost executor costs only the step it was in.
+    """
+    write_profiles(spark, facts, out)
+    write_scaled(spark, out, out)
+    write_segments(spark, out, out, out, k=k, seed=seed)
+
+
+def _profiles_dir(spark: SparkSession, source_dir: str) -> str:
+    facts = loaded_daily_facts(spark, source_dir)
+    return materialize(spark, f"load_profiles/{source_tag(source_dir)}",
+                       lambda path: write_profiles(spark, facts, path))
+
+
+def _scaled_dir(spark: SparkSession, source_dir: str) -> str:
+    profiles = _profiles_dir(spark, source_dir)
+    return materialize(spark, f"scaled_profiles/{source_tag(source_dir)}",
+                       lambda path: write_scaled(spark, profiles, path))
+
+
 def segmentation_run(spark: SparkSession, source_dir: str) -> str:
     """Folder of the segmentation run over ``source_dir``'s daily facts (built once)."""
-    facts = loaded_daily_facts(spark, source_dir)
+    profiles, scaled = _profiles_dir(spark, source_dir), _scaled_dir(spark, source_dir)
     return materialize(spark, f"segmentation/{source_tag(source_dir)}",
-                       lambda path: segment_customers(spark, facts, path))
+                       lambda path: write_segments(spark, profiles, scaled, path))
 
 
 def user_daily_date_axis(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,14 +88,12 @@ def user_daily_date_axis(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_load_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """One load curve per customer over the shared date axis."""
-    facts = loaded_daily_facts(spark, source_dir)
-    return segments.load_profiles(facts, segments.date_axis(facts))
+    return read_table(spark, f"{_profiles_dir(spark, source_dir)}/profiles")
 
 
 def scaled_load_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load curves scaled per day across customers to [0, 1]."""
-    facts = loaded_daily_facts(spark, source_dir)
-    return segments.scale_profiles(segments.load_profiles(facts, segments.date_axis(facts)))
+    return read_table(spark, f"{_scaled_dir(spark, source_dir)}/scaled")
 
 
 def user_segmentation(spark: SparkSession, source_dir: str) -> DataFrame:
