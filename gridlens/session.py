@@ -31,7 +31,9 @@ def build_session(app_name: str = "gridlens", master: str | None = None,
     """A session with the settings the jobs assume: AQE on, UTC, Arrow, no UI.
 
     Streaming state is kept in RocksDB, on local disk with checkpointed changes, so the
-    running per-customer totals do not have to fit in executor memory.
+    running per-customer totals do not have to fit in executor memory.  Python workers
+    run NumPy single-threaded: Spark already runs one task per core, and per-task BLAS
+    thread pools would only compete for the same cores.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -45,6 +47,8 @@ def build_session(app_name: str = "gridlens", master: str | None = None,
         .config("spark.ui.enabled", "false")
         .config("spark.sql.streaming.stateStore.providerClass",
                 "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.executorEnv.OMP_NUM_THREADS", "1")
+        .config("spark.executorEnv.OPENBLAS_NUM_THREADS", "1")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
