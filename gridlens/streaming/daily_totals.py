@@ -13,8 +13,9 @@ their sum and the first and last reading day.
   store (one row per customer, never per reading).
 * Each micro-batch's updated totals are written to ``<out>/updates/batch_id=N`` with
   dynamic partition overwrite, so replaying a batch after a restart rewrites the same
-  partition rather than adding rows.  The current totals are the newest row per
-  customer across batches.
+  partition rather than adding rows.  Every few batches the complete totals are written
+  to ``<out>/snapshots/upto=N``.  The current totals are the newest snapshot overlaid
+  with the newest row per customer of the batches after it.
 
 Progress (the files read per batch, the state and the committed batches) lives in the
 checkpoint folder.  A restarted run resumes from it, so no file is lost or counted
@@ -27,8 +28,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gridlens.operators.customers import validate_daily
 from gridlens.schema import USER_DAILY_RAW
+from gridlens.session import read_parquet_or_none
 
 TOTALS_COLUMNS = ["yc_id", "rows", "readings", "total", "first_date", "last_date"]
+# Micro-batches between two snapshots of the complete totals.
+SNAPSHOT_EVERY = 50
 
 
 def table_glob(path: str) -> str:
@@ -51,23 +55,57 @@ def running_totals(facts: DataFrame) -> DataFrame:
         F.max("data_date").alias("last_date"))
 
 
-def _write_updates(out: str):
+def _newest(rows: DataFrame) -> DataFrame:
+    """The row with the largest ``batch_id`` per customer."""
+    latest = rows.groupBy("yc_id").agg(
+        F.max_by(F.struct(*TOTALS_COLUMNS[1:]), F.col("batch_id")).alias("t"))
+    return latest.select("yc_id", *[F.col(f"t.{c}").alias(c) for c in TOTALS_COLUMNS[1:]])
+
+
+def _totals_upto(spark: SparkSession, out: str, upto: int | None = None) -> DataFrame:
+    """Totals after batch ``upto`` (all batches when None): the newest snapshot at or
+    before it plus the updates written since, newest row per customer."""
+    updates = spark.read.parquet(f"{out}/updates")
+    snapshots = read_parquet_or_none(spark, f"{out}/snapshots")
+    if upto is not None:
+        updates = updates.filter(F.col("batch_id") <= upto)
+    base = None
+    if snapshots is not None:
+        marks = snapshots.select("upto").distinct()
+        if upto is not None:
+            marks = marks.filter(F.col("upto") <= upto)
+        newest = marks.agg(F.max("upto")).first()[0]
+        if newest is not None:
+            base = (snapshots.filter(F.col("upto") == newest)
+                    .select("yc_id", *TOTALS_COLUMNS[1:], F.col("upto").cast("bigint").alias("batch_id")))
+            updates = updates.filter(F.col("batch_id") > newest)
+    rows = updates.select("yc_id", *TOTALS_COLUMNS[1:], F.col("batch_id").cast("bigint"))
+    return _newest(rows if base is None else base.unionByName(rows))
+
+
+def _write_updates(out: str, snapshot_every: int | None):
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(f"{out}/updates"))
+        if snapshot_every and batch_id > 0 and batch_id % snapshot_every == 0:
+            snapshot = _totals_upto(batch.sparkSession, out, batch_id)
+            snapshot.write.mode("overwrite").parquet(f"{out}/snapshots/upto={batch_id}")
     return write
 
 
 def start_daily_totals(spark: SparkSession, source: str, out: str, checkpoint: str,
-                       files_per_batch: int | None = None, available_now: bool = True):
+                       files_per_batch: int | None = None, available_now: bool = True,
+                       snapshot_every: int | None = SNAPSHOT_EVERY):
     """Start the streaming job reading daily export files under ``source``.
 
     ``out`` receives the totals updates and the rejects; ``checkpoint`` holds the
     progress of both streams and must be on storage every executor and the next run
     can reach.  ``files_per_batch`` caps the files read per micro-batch.  With
     ``available_now`` the job processes everything present and stops; otherwise it
-    keeps running.  Returns the two streaming queries (totals, rejects).
+    keeps running.  Every ``snapshot_every`` batches the complete totals are written as
+    a snapshot, so reading the current totals never has to go back further than that
+    many batches.  Returns the two streaming queries (totals, rejects).
     """
     reader = spark.readStream.schema(USER_DAILY_RAW)
     if files_per_batch:
@@ -81,7 +119,7 @@ def start_daily_totals(spark: SparkSession, source: str, out: str, checkpoint: s
     totals_q = trigger(
         running_totals(facts).writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint}/totals")
-        .foreachBatch(_write_updates(out))).start()
+        .foreachBatch(_write_updates(out, snapshot_every))).start()
     rejects_q = trigger(
         rejects.writeStream.format("parquet").outputMode("append")
         .option("checkpointLocation", f"{checkpoint}/rejects")
@@ -90,11 +128,8 @@ def start_daily_totals(spark: SparkSession, source: str, out: str, checkpoint: s
 
 
 def current_totals(spark: SparkSession, out: str) -> DataFrame:
-    """The latest totals per customer from the updates written so far."""
-    updates = spark.read.parquet(f"{out}/updates")
-    latest = updates.groupBy("yc_id").agg(
-        F.max_by(F.struct(*TOTALS_COLUMNS[1:]), F.col("batch_id")).alias("t"))
-    return latest.select("yc_id", *[F.col(f"t.{c}").alias(c) for c in TOTALS_COLUMNS[1:]])
+    """The latest totals per customer: newest snapshot plus the updates written since."""
+    return _totals_upto(spark, out)
 
 
 def rejected_rows(spark: SparkSession, out: str) -> DataFrame:
@@ -103,9 +138,11 @@ def rejected_rows(spark: SparkSession, out: str) -> DataFrame:
 
 
 def run_daily_totals(spark: SparkSession, source: str, out: str, checkpoint: str,
-                     files_per_batch: int | None = None) -> DataFrame:
+                     files_per_batch: int | None = None,
+                     snapshot_every: int | None = SNAPSHOT_EVERY) -> DataFrame:
     """Process every file present under ``source`` and return the current totals."""
-    for q in start_daily_totals(spark, source, out, checkpoint, files_per_batch):
+    for q in start_daily_totals(spark, source, out, checkpoint, files_per_batch,
+                                snapshot_every=snapshot_every):
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()

@@ -51,22 +51,28 @@ def _as_dict(df):
     return {r.yc_id: (r.rows, r.readings, r.total, r.first_date, r.last_date) for r in df.collect()}
 
 
-def test_restart_neither_loses_nor_double_counts(spark):
+@pytest.mark.parametrize("snapshot_every", [None, 1, 2])
+def test_restart_neither_loses_nor_double_counts(spark, snapshot_every):
     work = tempfile.mkdtemp(prefix="stream-test-")
     src, out, ckpt = (os.path.join(work, p) for p in ("in", "out", "ckpt"))
     os.makedirs(src)
     _write(spark, FILES[0], src, "a")
     _write(spark, FILES[1], src, "b")
-    first = _as_dict(run_daily_totals(spark, src + "/*", out, ckpt, files_per_batch=1))
+
+    def run():
+        return run_daily_totals(spark, src + "/*", out, ckpt, files_per_batch=1, snapshot_every=snapshot_every)
+
+    first = _as_dict(run())
     assert first == _brute_force(FILES[:2])
     # A second run over the same files reads nothing new.
-    again = _as_dict(run_daily_totals(spark, src + "/*", out, ckpt, files_per_batch=1))
+    again = _as_dict(run())
     assert again == first
     # A later file is added; the restarted run takes only it.
     _write(spark, FILES[2], src, "c")
-    final = _as_dict(run_daily_totals(spark, src + "/*", out, ckpt, files_per_batch=1))
+    final = _as_dict(run())
     assert final == _brute_force(FILES)
     assert final == _as_dict(current_totals(spark, out))
+    assert os.path.isdir(os.path.join(out, "snapshots")) == (snapshot_every is not None)
     reasons = sorted(r.reason for r in rejected_rows(spark, out).collect())
     assert reasons == ["bad_date", "bad_date", "missing_key", "missing_key"]
 
