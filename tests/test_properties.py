@@ -97,3 +97,67 @@ def test_merging_an_upload_twice_changes_nothing(spark, upload):
     once = merge_users(users, accepted)
     twice = merge_users(once, accepted)
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect()))
+
+
+def test_cleaning_and_features_match_pandas(spark):
+    import pandas as pd
+
+    from gridlens.operators import series as S
+
+    rng = np.random.RandomState(7)
+    start = dt.date(2020, 5, 1)
+    frames = {}
+    for name, n in [("a", 40), ("b", 25), ("c", 12)]:
+        v = rng.uniform(1, 100, n).round(2)
+        v[rng.uniform(size=n) < 0.3] = 0.0
+        if name == "b":
+            v[:3] = 0.0
+            v[-2:] = np.nan
+        if name == "c":
+            v[:] = 0.0
+        frames[name] = v
+    rows = [("x", k, start + dt.timedelta(days=i), None if np.isnan(x) else float(x))
+            for k, v in frames.items() for i, x in enumerate(v)]
+    df = spark.createDataFrame(rows, "area_code string, level1 string, data_date date, total_power double")
+    cleaned = {(r.level1, r.data_date): r.value for r in S.gap_fill(df).collect()}
+    feats = {(r.level1, r.data_date): r for r in S.forest_features(S.gap_fill(df)).collect()}
+    for k, v in frames.items():
+        dates = [start + dt.timedelta(days=i) for i in range(len(v))]
+        s = pd.Series(v).replace(0, np.nan).interpolate().bfill().ffill()
+        for d, want in zip(dates, s):
+            got = cleaned[(k, d)]
+            assert (got is None and np.isnan(want)) or math.isclose(got, want, rel_tol=1e-9)
+        f = pd.DataFrame({"v": s, "d": pd.to_datetime(dates)})
+        for lag in (1, 2, 3, 7):
+            f[f"lag_{lag}"] = f["v"].shift(lag)
+        f["mean"] = f["v"].shift(1).rolling(7).mean()
+        f["std"] = f["v"].shift(1).rolling(7).std()
+        f = f.dropna()
+        assert len(f) == sum(1 for key in feats if key[0] == k)
+        for _, r in f.iterrows():
+            got = feats[(k, r["d"].date())]
+            assert got.day_of_week == r["d"].dayofweek and got.month == r["d"].month
+            assert math.isclose(got.lag_7, r["lag_7"]) and math.isclose(got.rolling_mean_7, r["mean"])
+            assert math.isclose(got.rolling_std_7, r["std"], rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_partitioning_does_not_change_totals(spark):
+    from gridlens.operators.readings import split_conflicting_meters, usage_arrays, usage_totals
+
+    rng = np.random.RandomState(9)
+    rows = []
+    for m in range(40):
+        readings = np.cumsum(rng.uniform(0, 5, N_DAYS))
+        readings[rng.uniform(size=N_DAYS) < 0.2] = 0.0
+        rows.append((str(m % 7), str(m), "0", f"L{m % 3}", *map(float, readings)))
+        if m % 5 == 0:
+            rows.append(rows[-1])
+    schema = "yc_id string, cons_id string, mp_id string, level1 string, " + \
+        ", ".join(f"{d} double" for d in DAYS)
+    wide = spark.createDataFrame(rows, schema)
+    results = []
+    for parts in (1, 5):
+        clean, _ = split_conflicting_meters(wide.repartition(parts))
+        totals = usage_totals(usage_arrays(clean, DAYS, ["level1"]), DAYS, ["level1"])
+        results.append(sorted((r.level1, r.data_date, round(r.total_power, 9)) for r in totals.collect()))
+    assert results[0] == results[1]
