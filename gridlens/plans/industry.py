@@ -19,7 +19,7 @@ from gridlens.operators.usage import (import_report, smooth_day_pairs, usage_day
 from gridlens.schema import INDUSTRY_DAILY
 from gridlens.session import materialize, run_folder, source_tag
 from gridlens.sources.tables import read_table, truncate_table, write_table
-from gridlens.sources.wide import read_wide, require_day_columns
+from gridlens.sources.wide import read_wide, read_wide_csv, require_day_columns
 
 USAGE = "meter_usage_wide.parquet"
 
@@ -37,6 +37,15 @@ def import_wide_usage(spark: SparkSession, wide: DataFrame, table_path: str) ->
     return report
 
 
+def import_wide_csv(spark: SparkSession, csv_path: str, table_path: str) -> DataFrame:
+    """Import an uploaded wide daily-usage CSV (headered, UTF-8) into the fact table.
+
+    Day cells that do not parse as numbers are read as NULL, as an empty cell would be.
+    Returns the import report.
+    """
+    return import_wide_usage(spark, read_wide_csv(spark, csv_path), table_path)
+
+
 def clear_table(spark: SparkSession, table_path: str) -> None:
     """Delete every row of the fact table, keeping the table and its schema."""
     truncate_table(spark, table_path, INDUSTRY_DAILY)
@@ -77,7 +86,7 @@ def industry_daily_from_usage(spark: SparkSession, source_dir: str) -> DataFrame
     days = require_day_columns(wide)
     totals = usage_day_totals(smooth_day_pairs(wide), days, ["level1"])
     path = run_folder(spark, "industry_daily_from_usage", source_tag(source_dir))
-    write_table(totals.coalesce(1), path)
+    write_table(totals, path)
     return read_table(spark, path)
 
 

@@ -73,3 +73,29 @@ def test_alignment_fills_gaps_with_zero(spark):
 
 def test_split_names():
     assert serving.split_names("制造业, 教育 ,,不存在的行业") == ["制造业", "教育", "不存在的行业"]
+
+
+def test_csv_upload_imports_like_the_parquet_upload(spark, data_root, tmp_path):
+    from gridlens.sources.tables import write_csv
+    from gridlens.sources.wide import read_wide
+
+    src = os.path.join(data_root, "odd", "meter_usage_wide.parquet")
+    wide = read_wide(spark, src)
+    # The same upload as text, the way a CSV file carries it.
+    write_csv(wide.select(*[wide[c].cast("string").alias(c) for c in wide.columns]), str(tmp_path / "up"))
+    from_csv = industry.import_wide_csv(spark, str(tmp_path / "up"), str(tmp_path / "a")).collect()[0]
+    from_parquet = industry.import_wide_usage(spark, wide, str(tmp_path / "b")).collect()[0]
+    assert from_csv == from_parquet
+    a = spark.read.parquet(str(tmp_path / "a"))
+    b = spark.read.parquet(str(tmp_path / "b"))
+    assert a.schema == b.schema
+    key = ["yc_id", "cons_id", "mp_id", "data_date"]
+
+    def rows(df):
+        out = [tuple(r) for r in df.groupBy(*key).agg(F.sum("daily_usage")).collect()]
+        return sorted(out, key=lambda r: tuple("" if v is None else str(v) for v in r[:4]))
+
+    got, want = rows(a), rows(b)
+    assert len(got) == len(want)
+    for x, y in zip(got, want):
+        assert x[:4] == y[:4] and abs(x[4] - y[4]) <= 1e-9 * max(1.0, abs(y[4]))
