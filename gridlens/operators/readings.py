@@ -30,10 +30,6 @@ from gridlens.functions.numbers import nan_to_null
 from gridlens.schema import METER_KEY, day_of_column
 
 
-def _null_safe_match(left: DataFrame, right: DataFrame, key: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in key])
-
-
 def distinct_row_copies(wide: DataFrame) -> DataFrame:
     """One row per distinct row of ``wide`` with ``copies`` = how often it occurs.
 
@@ -60,17 +56,24 @@ def split_conflicting_meters(wide: DataFrame, key: list[str] = METER_KEY,
     """Drop rows repeated in every column, then split off meters with conflicting rows.
 
     Returns ``(clean, quarantined)``: ``clean`` has exactly one row per meter;
-    ``quarantined`` holds the distinct rows of meters whose key has several.  The set
-    of conflicting keys is small in practice; adaptive execution broadcasts it when
-    its measured size allows and otherwise joins by key with skew splitting.  Pass
-    ``deduplicated`` when ``wide`` already holds distinct rows.
+    ``quarantined`` holds the distinct rows of meters whose key has several.  NULL key
+    parts compare equal.  Pass ``deduplicated`` when ``wide`` already holds distinct rows.
+
+    The conflicting keys are counted from the deduplicated rows (only key columns move
+    in that shuffle) and joined back as a flag with a left join.  Both sides then start
+    from the same deduplication, which adaptive execution shuffles once and reuses; an
+    anti-join would instead be pushed below the deduplication and shuffle the full rows
+    a second time.  The key set is small in practice and is broadcast when its measured
+    size allows; otherwise the join runs by key with skew splitting.
     """
     distinct = wide if deduplicated else wide.dropDuplicates()
+    keys = [F.col(k).alias(f"_key_{k}") for k in key]
     conflicting = (distinct.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
-                   .filter(F.col("_rows") > 1).select(*key))
-    match = _null_safe_match(distinct, conflicting, key)
-    clean = distinct.join(conflicting, match, "left_anti")
-    quarantined = distinct.join(conflicting, match, "left_semi")
+                   .filter(F.col("_rows") > 1).select(*keys, F.lit(True).alias("_conflict")))
+    match = reduce(lambda a, b: a & b, [distinct[k].eqNullSafe(conflicting[f"_key_{k}"]) for k in key])
+    flagged = distinct.join(conflicting, match, "left")
+    clean = flagged.filter(F.col("_conflict").isNull()).select(*distinct.columns)
+    quarantined = flagged.filter(F.col("_conflict").isNotNull()).select(*distinct.columns)
     return clean, quarantined
 
 

@@ -49,3 +49,15 @@ def test_per_meter_usage_needs_no_shuffle_by_meter(spark, data_root):
     assert "Window" not in plan
     # Exact copies collapse in a partial aggregate before the one full-width exchange.
     assert plan.count("HashAggregate(keys=[elec_type_code") >= 2
+
+
+def test_meter_rows_are_deduplicated_by_one_shared_shuffle(spark, data_root):
+    wide = read_wide(spark, os.path.join(data_root, "sf0.01", meter_etl.READINGS))
+    days = day_columns(wide.columns)
+    clean, _ = split_conflicting_meters(wide, METER_KEY)
+    totals = usage_totals(usage_arrays(clean, days, ["level1"]), days, ["level1"])
+    totals.collect()
+    final = _plan(totals).split("== Initial Plan ==")[0]
+    # The conflict count reads the same deduplication exchange as the kept rows.
+    assert "ReusedExchange" in final
+    assert final.count("FileScan parquet") == 1
