@@ -43,12 +43,16 @@ def load_user_daily(spark: SparkSession, raw: DataFrame, target: str) -> DataFra
     return ops.daily_load_report(raw)
 
 
-def loaded_daily_facts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The customer daily fact table loaded from ``source_dir``, built once per application."""
+def daily_facts_path(spark: SparkSession, source_dir: str) -> str:
+    """Folder of the customer daily fact table loaded from ``source_dir`` (loaded once)."""
     def build(path: str) -> None:
         load_user_daily(spark, spark.read.schema(USER_DAILY_RAW).parquet(f"{source_dir}/user_daily.parquet"), path)
-    path = materialize(spark, f"user_daily_facts/{source_tag(source_dir)}", build)
-    return read_table(spark, path, USER_DAILY)
+    return materialize(spark, f"user_daily_facts/{source_tag(source_dir)}", build)
+
+
+def loaded_daily_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer daily fact table loaded from ``source_dir``, built once per application."""
+    return read_table(spark, daily_facts_path(spark, source_dir), USER_DAILY)
 
 
 def user_daily_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,9 +96,11 @@ def enriched_users(spark: SparkSession, source_dir: str) -> DataFrame:
     tag = source_tag(source_dir)
 
     def build(path: str) -> None:
+        # The fact table this application already loaded is the migration's target: its
+        # load step finds it filled and leaves it as it is.
         raw = spark.read.schema(USER_DAILY_RAW).parquet(f"{source_dir}/user_daily.parquet")
         enrich_users(spark, _users(spark, source_dir), raw, _read(spark, source_dir, "user_cluster"),
-                     run_folder(spark, "migration_facts", tag), path)
+                     daily_facts_path(spark, source_dir), path)
     return read_table(spark, materialize(spark, f"user_enriched/{tag}", build), USER_DATA)
 
 
