@@ -55,6 +55,15 @@ def with_share(counts: DataFrame, value: str = "count") -> DataFrame:
     return counts.withColumn("percent", F.try_divide(F.col(value) * 100.0, total))
 
 
+def with_share_of_parent(counts: DataFrame, value: str = "count", parent: str = "parent") -> DataFrame:
+    """Add ``percent`` = 100 * value / sum of the values with the same ``parent``.
+
+    Each parent holds a handful of sub-categories, so the window partitions stay small.
+    """
+    total = F.sum(value).over(Window.partitionBy(parent))
+    return counts.withColumn("percent", F.try_divide(F.col(value) * 100.0, total))
+
+
 def industry_timeseries(facts: DataFrame, name: str, level: int = 1,
                         start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
     """Daily usage of one industry (level 1) or sub-industry (level 2), rounded to 2 dp.

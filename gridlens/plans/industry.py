@@ -115,6 +115,12 @@ def industry_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return serving.with_share(serving.accounts_per_industry(imported_facts(spark, source_dir)))
 
 
+def trade_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each sub-industry's share of its parent industry's account counts, for the
+    drill-down pie chart."""
+    return serving.with_share_of_parent(serving.accounts_per_sub_industry(imported_facts(spark, source_dir)))
+
+
 # Request parameters of the dashboard views served by the functions below.
 TIMESERIES_INDUSTRY = "制造业"
 TIMESERIES_START = dt.date(2020, 10, 1)

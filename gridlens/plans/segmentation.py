@@ -12,9 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, types as T
 
 from gridlens.operators import center_docs, segments
+from gridlens.operators.customers import backfill_cluster_type
 from gridlens.plans.customers import loaded_daily_facts
+from gridlens.schema import USER_DATA
 from gridlens.session import materialize, source_tag
-from gridlens.sources.tables import read_table, write_single_json, write_table
+from gridlens.sources.tables import add_missing_columns, read_table, write_single_json, write_table
 
 DOCUMENT = T.StructType([
     T.StructField("dates", T.ArrayType(T.StringType())),
@@ -101,6 +103,18 @@ def user_segmentation(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, f"{segmentation_run(spark, source_dir)}/assignments")
 
 
+def user_segment_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer table with ``cluster_type`` set from this segmentation run.
+
+    Customers the run segmented take its segment id; the others keep their stored
+    value.  Written as a new version of the table, as the other backfills are.
+    """
+    users = add_missing_columns(spark.read.parquet(f"{source_dir}/user_data.parquet"), USER_DATA)
+    out = f"{segmentation_run(spark, source_dir)}/customers"
+    write_table(backfill_cluster_type(users, user_segmentation(spark, source_dir)), out)
+    return read_table(spark, out, USER_DATA)
+
+
 def segment_centers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each segment's centre curve in scaled units, day by day."""
     return read_table(spark, f"{segmentation_run(spark, source_dir)}/centers")

@@ -72,3 +72,15 @@ def test_document_sorting_moves_curves_with_dates(spark):
                                  "run_id string, dates array<string>, centers array<array<double>>, counts array<bigint>")
     row = center_docs.documents_sorted(docs).collect()[0]
     assert row.dates == ["2017/05/01", "2017/10/01"] and row.centers == [[0.1, 0.9]]
+
+
+def test_segment_backfill_takes_the_run_ids(spark, data_root):
+    src = os.path.join(data_root, "sf0.01")
+    ids = {r.yc_id: r.cluster for r in segmentation.user_segmentation(spark, src).collect()}
+    before = {r.yc_id: r for r in spark.read.parquet(os.path.join(src, "user_data.parquet")).collect()}
+    after = {r.yc_id: r for r in segmentation.user_segment_backfill(spark, src).collect()}
+    assert after.keys() == before.keys()
+    for k, r in after.items():
+        want = ids.get(k, before[k].cluster_type)
+        assert r.cluster_type == want
+        assert r.total_value == before[k].total_value and r.meter_id == before[k].meter_id
