@@ -1,12 +1,14 @@
 """Forecasting jobs for every industry load series at once.
 
-Feature preparation is plain Spark (windows per series).  Model fitting and the
-recursive forecasts run per series inside ``applyInPandas``: Spark groups each
-series' rows (at most one per day) into one task call, so thousands of series fit in
-parallel and nothing loops over series on the driver.  Trained models are saved per
-series as table rows (forest arrays or LSTM weights, plus the scaler and feature
-order) and the serving jobs load them from there; a series without a saved model is
-refused.
+Feature preparation is plain Spark (windows per series), over rows partitioned by
+series once per pipeline.  Forest fitting, one-step predictions and the recursive
+forecasts run per series inside ``applyInPandas``/``cogroup``: Spark hands each
+series' rows (at most one per day) to one function call, so thousands of series fit
+in parallel and nothing loops over series on the driver.  LSTM training walks each
+sorted partition with ``mapInPandas`` and trains a few series side by side.  Trained
+models are saved per series as table rows (forest arrays or LSTM weights, plus the
+scaler and feature order) and the serving jobs load them from there; a series without
+a saved model is refused.
 """
 
 from __future__ import annotations
