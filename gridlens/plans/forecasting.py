@@ -77,6 +77,20 @@ def by_series(df: DataFrame, partitions: int) -> DataFrame:
     return df.repartition(partitions, *KEY)
 
 
+def balanced_by_series(df: DataFrame, partitions: int) -> DataFrame:
+    """Range-partition rows by series key for a CPU-bound step with one input.
+
+    Range bounds are drawn from a sample of the rows, so each partition gets about the
+    same number of rows (and, series being about equally long, of series), where
+    hashing a few dozen keys leaves some partitions with several series and others
+    empty.  A count-fixed repartition is not coalesced, and range partitioning still
+    keeps every series in one partition.  Not for cogroups: both sides of a cogroup
+    must share one hash partitioning.
+    """
+    ship_package(df.sparkSession)
+    return df.repartitionByRange(partitions, *KEY)
+
+
 def read_series(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(INDUSTRY_SERIES).parquet(f"{source_dir}/industry_series.parquet")
 
@@ -187,7 +201,7 @@ def train_forests(series: DataFrame, out: str) -> None:
     feats = split_features(series)
     scaler = S.train_scaler(feats)
     std = S.standardize(feats, scaler)
-    models = by_series(std, series_partitions(series)).groupBy(*KEY).applyInPandas(
+    models = balanced_by_series(std, series_partitions(series)).groupBy(*KEY).applyInPandas(
         _train_forest, FOREST_MODEL_SCHEMA)
     write_table(models.join(scaler, KEY), out)
 
@@ -400,7 +414,7 @@ def train_lstms(series: DataFrame, out: str, units: int = LSTM_UNITS, epochs: in
     gives every series the same model as training it alone, at a fraction of the cost.
     """
     seqs = S.sliding_sequences(scaled_split(series), carry=("min_value", "max_value"))
-    rows = by_series(seqs, series_partitions(series)).sortWithinPartitions(*KEY, "data_date")
+    rows = balanced_by_series(seqs, series_partitions(series)).sortWithinPartitions(*KEY, "data_date")
     models = rows.mapInPandas(_train_lstm_partition(units, epochs, batch, per_call), LSTM_MODEL_SCHEMA)
     write_table(models, out)
 
