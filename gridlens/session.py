@@ -24,6 +24,7 @@ _lock = threading.Lock()
 _built: dict[tuple[str, str], str] = {}
 _local_workspaces: dict[str, str] = {}
 _shipped: set[str] = set()
+_building: dict[tuple[str, str], threading.Lock] = {}
 
 
 def build_session(app_name: str = "gridlens", master: str | None = None,
@@ -128,14 +129,19 @@ def materialize(spark: SparkSession, key: str, build: Callable[[str], None]) ->
     ``build(path)`` must write the table to ``path``.  Later calls with the same key in
     the same application reuse the written table instead of recomputing it, which is
     how several serving queries share one imported fact table or one trained model.
+    Calls from several threads at once wait for the first build rather than writing
+    the same folder side by side.
     """
     app = spark.sparkContext.applicationId
     with _lock:
-        hit = _built.get((app, key))
-    if hit:
-        return hit
-    path = run_folder(spark, "tables", key)
-    build(path)
-    with _lock:
-        _built[(app, key)] = path
-    return path
+        key_lock = _building.setdefault((app, key), threading.Lock())
+    with key_lock:
+        with _lock:
+            hit = _built.get((app, key))
+        if hit:
+            return hit
+        path = run_folder(spark, "tables", key)
+        build(path)
+        with _lock:
+            _built[(app, key)] = path
+        return path
