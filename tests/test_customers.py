@@ -28,6 +28,8 @@ def _users(spark, rows):
 
 def test_upsert_keeps_stored_fields_and_takes_latest_supplied(spark):
     users = _users(spark, [("k", "M1", None, None, None, None, None, 3.0, None, None, 1, 9.0)])
+    # A made-up upload batch: a repeated and a padded key, the text "nan" as a key,
+    # dates with a time part and numbers that do not parse.
     upload = spark.createDataFrame(
         [(1, "k", "M2", None, None, None, None, None, None, None, None),
          (2, " k ", None, None, None, None, None, None, "8", None, None),
