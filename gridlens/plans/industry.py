@@ -125,6 +125,7 @@ def trade_share(spark: SparkSession, source_dir: str) -> DataFrame:
 TIMESERIES_INDUSTRY = "制造业"
 TIMESERIES_START = dt.date(2020, 10, 1)
 TIMESERIES_END = dt.date(2021, 3, 31)
+TIMESERIES_SUB_INDUSTRY = "C1113"
 COMPARED_INDUSTRIES = "制造业, 教育 ,,不存在的行业"
 DRILLDOWN_PARENT = "制造业"
 
@@ -135,6 +136,12 @@ def industry_timeseries(spark: SparkSession, source_dir: str) -> DataFrame:
                                        TIMESERIES_START, TIMESERIES_END)
 
 
+def sub_industry_timeseries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily usage of one sub-industry (level 2, by ``trade_code``) over the same months."""
+    return serving.industry_timeseries(imported_facts(spark, source_dir), TIMESERIES_SUB_INDUSTRY, 2,
+                                       TIMESERIES_START, TIMESERIES_END)
+
+
 def multi_industry_timeseries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Several industries' daily usage on one shared date axis, zeros for gaps."""
     return serving.align_industries(imported_facts(spark, source_dir),

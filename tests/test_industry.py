@@ -14,7 +14,8 @@ SQL_CHECKED = ["wide_usage_import", "wide_usage_import_report", "clear_industry_
                "industry_daily_from_usage", "industry_annual_summary",
                "industry_categories_level1", "industry_categories_level2", "industry_share",
                "industry_timeseries", "multi_industry_timeseries", "sub_industry_drilldown",
-               "stacked_series", "trade_share"]
+               "stacked_series", "trade_share",
+               "sub_industry_timeseries"]
 
 
 @pytest.mark.parametrize("name", SQL_CHECKED)
