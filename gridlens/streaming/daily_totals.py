@@ -31,6 +31,8 @@ from gridlens.schema import USER_DAILY_RAW
 from gridlens.session import read_parquet_or_none
 
 TOTALS_COLUMNS = ["yc_id", "rows", "readings", "total", "first_date", "last_date"]
+TOTALS_SCHEMA = ("yc_id string, rows bigint, readings bigint, total double, first_date date, "
+                 "last_date date")
 # Micro-batches between two snapshots of the complete totals.
 SNAPSHOT_EVERY = 50
 
@@ -65,7 +67,9 @@ def _newest(rows: DataFrame) -> DataFrame:
 def _totals_upto(spark: SparkSession, out: str, upto: int | None = None) -> DataFrame:
     """Totals after batch ``upto`` (all batches when None): the newest snapshot at or
     before it plus the updates written since, newest row per customer."""
-    updates = spark.read.parquet(f"{out}/updates")
+    updates = read_parquet_or_none(spark, f"{out}/updates")
+    if updates is None:
+        return spark.createDataFrame([], TOTALS_SCHEMA)
     snapshots = read_parquet_or_none(spark, f"{out}/snapshots")
     if upto is not None:
         updates = updates.filter(F.col("batch_id") <= upto)

@@ -82,3 +82,11 @@ def test_stream_totals_match_reference_sql(spark, data_root, folder):
     src = os.path.join(data_root, folder)
     compare_with_sql(customers.user_daily_stream_totals(spark, src), src,
                      reference_sql("user_daily_stream_totals"))
+
+
+def test_totals_are_empty_before_any_file_arrives(spark):
+    work = tempfile.mkdtemp(prefix="stream-test-")
+    os.makedirs(os.path.join(work, "in"))
+    totals = run_daily_totals(spark, os.path.join(work, "in"), os.path.join(work, "out"), os.path.join(work, "ck"))
+    assert totals.count() == 0
+    assert totals.columns == ["yc_id", "rows", "readings", "total", "first_date", "last_date"]
