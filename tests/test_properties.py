@@ -161,3 +161,23 @@ def test_partitioning_does_not_change_totals(spark):
         totals = usage_totals(usage_arrays(clean, DAYS, ["level1"]), DAYS, ["level1"])
         results.append(sorted((r.level1, r.data_date, round(r.total_power, 9)) for r in totals.collect()))
     assert results[0] == results[1]
+
+
+assignment_row = st.tuples(st.sampled_from(["1,001", " 1,001 ", "1,002", "", None, "  "]),
+                           st.sampled_from(["0", "1", " 2", "7", "1.0", "-1", "x", "", None, "2 "]))
+
+
+@SPARK_RUNS
+@given(st.lists(assignment_row, min_size=1, max_size=10))
+def test_latest_valid_assignment_wins(spark, rows):
+    from gridlens.operators.customers import latest_assignments
+
+    df = spark.createDataFrame([(i, k, c) for i, (k, c) in enumerate(rows)],
+                               "row_no bigint, yc_id string, cluster string")
+    want = {}
+    for i, (k, c) in enumerate(rows):
+        key, seg = (k or "").strip(), (c or "").strip()
+        if key and seg and seg.isascii() and seg.isdigit():
+            want[key] = int(seg)
+    got = {r.yc_id: r.cluster for r in latest_assignments(df).collect()}
+    assert got == want
