@@ -181,3 +181,26 @@ def test_latest_valid_assignment_wins(spark, rows):
             want[key] = int(seg)
     got = {r.yc_id: r.cluster for r in latest_assignments(df).collect()}
     assert got == want
+
+
+def _like_contains(text, keyword):
+    import re
+
+    if text is None:
+        return False
+    table = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    body = "".join(".*" if ch == "%" else "." if ch == "_" else re.escape(ch) for ch in keyword.translate(table))
+    return re.search(body, text.translate(table), re.S) is not None
+
+
+@SPARK_RUNS
+@given(st.lists(st.tuples(st.text("abAB8,_%\\É", max_size=6), st.one_of(st.none(), st.text("aB8%_", max_size=4))),
+                min_size=1, max_size=8, unique_by=lambda r: r[0]),
+       st.text("aAbB8,_%\\É", min_size=1, max_size=3))
+def test_keyword_search_matches_like_semantics(spark, users, keyword):
+    from gridlens.functions.text import contains_like
+
+    df = spark.createDataFrame(users, "yc_id string, meter_id string")
+    got = {r.yc_id for r in df.filter(contains_like("yc_id", keyword) | contains_like("meter_id", keyword)).collect()}
+    want = {k for k, m in users if _like_contains(k, keyword) or _like_contains(m, keyword)}
+    assert got == want
