@@ -204,3 +204,27 @@ def test_keyword_search_matches_like_semantics(spark, users, keyword):
     got = {r.yc_id for r in df.filter(contains_like("yc_id", keyword) | contains_like("meter_id", keyword)).collect()}
     want = {k for k, m in users if _like_contains(k, keyword) or _like_contains(m, keyword)}
     assert got == want
+
+
+@SPARK_RUNS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c", "d"]), st.one_of(st.none(), st.sampled_from(["M1", "M2"])),
+                          st.one_of(st.none(), st.floats(min_value=0, max_value=10))), min_size=1, max_size=8))
+def test_merge_takes_newest_supplied_field_else_stored(spark, upload):
+    stored = {"a": ("M0", 5.0), "b": (None, None)}
+    users = spark.createDataFrame(
+        [(k, m, None, None, None, None, None, cap, None, None, 1, 2.0) for k, (m, cap) in stored.items()], USER_DATA)
+    accepted = spark.createDataFrame(
+        [(i, k, m, None, None, None, None, None, cap, None, None) for i, (k, m, cap) in enumerate(upload)],
+        "row_no bigint, yc_id string, meter_id string, build_date date, trade_code string, elec_type_code string, "
+        "cons_sort_code string, volt_code string, contract_cap double, userpoint_x double, userpoint_y double")
+    want = {k: list(v) for k, v in stored.items()}
+    for k, m, cap in upload:
+        row = want.setdefault(k, [None, None])
+        if m is not None:
+            row[0] = m
+        if cap is not None:
+            row[1] = cap
+    got = {r.yc_id: [r.meter_id, r.contract_cap] for r in merge_users(users, accepted).collect()}
+    assert got == want
+    kept = {r.yc_id: (r.cluster_type, r.total_value) for r in merge_users(users, accepted).collect()}
+    assert all(kept[k] == ((1, 2.0) if k in stored else (None, None)) for k in kept)
