@@ -164,3 +164,20 @@ def test_model_comparison_agrees_with_each_training_report(spark, data_root):
             assert r.better_model == ("lstm" if nn[key].mse < rf[key].mse else "rf")
         else:
             assert r.better_model is None
+
+
+def test_forest_survives_a_table_round_trip(spark, tmp_path):
+    import pandas as pd
+
+    from gridlens.ml.forest import forest_from_row
+
+    rng = np.random.RandomState(5)
+    x = rng.uniform(size=(80, 10))
+    y = 3 * x[:, 4] + rng.uniform(size=80)
+    forest = fit_forest(x, y, n_trees=7, max_depth=4)
+    row = pd.DataFrame([{"node_feature": forest.feature, "node_threshold": forest.threshold,
+                         "node_left": forest.left, "node_right": forest.right, "node_value": forest.value,
+                         "tree_roots": forest.roots, "importances": forest.importances}])
+    spark.createDataFrame(row).write.parquet(str(tmp_path / "model"))
+    back = forest_from_row(spark.read.parquet(str(tmp_path / "model")).collect()[0].asDict())
+    assert np.array_equal(back.predict(x), forest.predict(x))
