@@ -160,6 +160,16 @@ def usage_totals(arrays: DataFrame, day_cols: list[str], group: list[str]) -> Da
     return totals.select(*group, _date_at(dates, F.col("pos")).alias("data_date"), "total_power")
 
 
+def daily_totals(usage: DataFrame, group: list[str], value: str = "daily_usage") -> DataFrame:
+    """Sum of ``value`` per ``group`` and ``data_date`` over long usage facts.
+
+    Groups keep their stored text and NULL is a group of its own.  Only the group,
+    date and value columns are read, and the sum is partial per task before the
+    shuffle, so a group holding a large share of the facts costs one row per task.
+    """
+    return usage.groupBy(*group, "data_date").agg(F.sum(value).alias("total_power"))
+
+
 def repair_outage_days(series: DataFrame, group: list[str], value: str = "total_power",
                        order: str = "data_date") -> DataFrame:
     """Spread a collection outage over the outage day and the day after.

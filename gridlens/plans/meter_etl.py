@@ -2,9 +2,11 @@
 
 Each job reads the raw wide export with an explicit schema, drops rows repeated in
 every column, quarantines meters with conflicting rows, derives daily usage per meter
-and writes its result as a Parquet table.  The ``(spark, source_dir)`` functions run a
-job on ``source_dir/meter_readings_wide.parquet`` into the session's work folder and
-return the written table.
+and writes its result as a Parquet table.  The ``(spark, source_dir)`` functions run on
+``source_dir/meter_readings_wide.parquet``: the long usage table is built once per
+application and the industry totals are aggregated from it (three columns of a
+columnar table) rather than from the wide export again.  ``write_industry_totals``
+remains the one-pass job from readings to totals.
 """
 
 from __future__ import annotations
@@ -15,11 +17,11 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from gridlens.operators.readings import (explode_usage, meter_key_conflicts as _conflicts,
+from gridlens.operators.readings import (daily_totals, explode_usage, meter_key_conflicts as _conflicts,
                                          repair_outage_days, split_conflicting_meters,
                                          usage_arrays, usage_totals, wide_usage)
 from gridlens.schema import METER_KEY, WIDE_DIMENSIONS
-from gridlens.session import run_folder, source_tag
+from gridlens.session import materialize, run_folder, source_tag
 from gridlens.sources.tables import read_table, write_table
 from gridlens.sources.wide import read_wide, require_day_columns
 
@@ -81,11 +83,31 @@ def _out(spark: SparkSession, source_dir: str, name: str) -> str:
     return run_folder(spark, name, source_tag(source_dir))
 
 
+def usage_facts_path(spark: SparkSession, source_dir: str) -> str:
+    """Folder of the canonical long usage table of ``source_dir``'s readings.
+
+    Built once per application: the readings are read with the explicit schema,
+    deduplicated, conflicting meters quarantined (``<folder>_quarantine``) and daily
+    usage written sorted by industry and date.  Every total below is derived from it.
+    """
+    return materialize(spark, f"meter_daily_usage/{source_tag(source_dir)}",
+                       lambda path: write_meter_usage(spark, f"{source_dir}/{READINGS}", path,
+                                                      path + "_quarantine"))
+
+
+def _totals(spark: SparkSession, source_dir: str, name: str, group: list[str], repair: bool) -> DataFrame:
+    usage = read_table(spark, usage_facts_path(spark, source_dir))
+    totals = daily_totals(usage, group)
+    if repair:
+        totals = repair_outage_days(totals, group)
+    out = _out(spark, source_dir, name)
+    write_table(totals, out)
+    return read_table(spark, out)
+
+
 def meter_daily_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily usage per meter and day from cumulative readings: the canonical usage fact."""
-    out = _out(spark, source_dir, "meter_daily_usage")
-    write_meter_usage(spark, f"{source_dir}/{READINGS}", out, out + "_quarantine")
-    return read_table(spark, out)
+    return read_table(spark, usage_facts_path(spark, source_dir))
 
 
 def wide_meter_usage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,23 +123,15 @@ def meter_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def industry_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Daily usage per first-level industry, without outage repair."""
-    out = _out(spark, source_dir, "industry_daily_totals")
-    write_industry_totals(spark, f"{source_dir}/{READINGS}", out, ["level1"], repair=False)
-    return read_table(spark, out)
+    """Daily usage per first-level industry, without outage repair, from the usage facts."""
+    return _totals(spark, source_dir, "industry_daily_totals", ["level1"], repair=False)
 
 
 def industry_daily_repaired(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily usage per first-level industry with collection outages repaired."""
-    out = _out(spark, source_dir, "industry_daily_repaired")
-    write_industry_totals(spark, f"{source_dir}/{READINGS}", out, ["level1"], repair=True,
-                          quarantine_path=out + "_quarantine")
-    return read_table(spark, out)
+    return _totals(spark, source_dir, "industry_daily_repaired", ["level1"], repair=True)
 
 
 def trade_daily_repaired(spark: SparkSession, source_dir: str) -> DataFrame:
     """Repaired daily usage per (industry, sub-industry) pair."""
-    out = _out(spark, source_dir, "trade_daily_repaired")
-    write_industry_totals(spark, f"{source_dir}/{READINGS}", out, ["level1", "trade_code"],
-                          repair=True, quarantine_path=out + "_quarantine")
-    return read_table(spark, out)
+    return _totals(spark, source_dir, "trade_daily_repaired", ["level1", "trade_code"], repair=True)

@@ -100,3 +100,15 @@ def test_wide_usage_round_trips_to_long_usage(spark, data_root):
     assert len(back) == len(facts)
     for r in facts:
         assert back[(r.yc_id, r.cons_id, r.mp_id, r.data_date.strftime("v%Y_%m_%d"))] == r.daily_usage
+
+
+def test_one_pass_totals_job_equals_totals_from_usage_facts(spark, data_root, tmp_path):
+    src = os.path.join(data_root, "odd")
+    meter_etl.write_industry_totals(spark, os.path.join(src, meter_etl.READINGS), str(tmp_path / "t"),
+                                    ["level1", "trade_code"], repair=True, quarantine_path=str(tmp_path / "q"))
+    direct = {(r.level1, r.trade_code, r.data_date): r.total_power
+              for r in spark.read.parquet(str(tmp_path / "t")).collect()}
+    derived = {(r.level1, r.trade_code, r.data_date): r.total_power
+               for r in meter_etl.trade_daily_repaired(spark, src).collect()}
+    assert direct.keys() == derived.keys()
+    assert all(abs(direct[k] - derived[k]) <= 1e-6 * max(1.0, abs(derived[k])) for k in direct)
