@@ -61,3 +61,13 @@ def test_meter_rows_are_deduplicated_by_one_shared_shuffle(spark, data_root):
     # The conflict count reads the same deduplication exchange as the kept rows.
     assert "ReusedExchange" in final
     assert final.count("FileScan parquet") == 1
+
+
+def test_totals_from_usage_facts_read_three_columns(spark, data_root):
+    from gridlens.operators.readings import daily_totals
+    from gridlens.sources.tables import read_table
+
+    usage = read_table(spark, meter_etl.usage_facts_path(spark, os.path.join(data_root, "sf0.01")))
+    plan = _plan(daily_totals(usage, ["level1"]))
+    assert "ReadSchema: struct<level1:string,data_date:date,daily_usage:double>" in plan
+    assert "partial_sum" in plan
