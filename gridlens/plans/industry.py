@@ -60,10 +60,9 @@ def imported_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def wide_usage_import(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fact table as it stands after importing the upload into a fresh table."""
-    path = run_folder(spark, "wide_usage_import", source_tag(source_dir))
-    import_wide_usage(spark, read_wide(spark, f"{source_dir}/{USAGE}"), path)
-    return read_table(spark, path, INDUSTRY_DAILY)
+    """The fact table as it stands after importing the upload (the application's import,
+    which the dashboard queries read too)."""
+    return imported_facts(spark, source_dir)
 
 
 def wide_usage_import_report(spark: SparkSession, source_dir: str) -> DataFrame:
