@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from gridlens.llm import exact_dedup, language_id, quality, secrets, sharding
+from gridlens.llm import exact_dedup, jaccard_join, language_id, quality, secrets, sharding, substring_dedup
 
 # Score from which a document counts as good.
 GOOD_QUALITY = 0.3
@@ -65,3 +65,17 @@ def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     placed = sharding.shard_documents(_table(spark, source_dir, "documents"), shards=40)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def near_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard index of 3/4 or more on word 5-grams."""
+    return jaccard_join.similar_documents(_table(spark, source_dir, "documents"))
+
+
+def repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    out = substring_dedup.remove_repeated_strings(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda n, s: n + s["high"] - s["low"])
+    return out.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                      removed.alias("n_removed"), F.size("removed_spans").cast("long").alias("n_spans"),
+                      F.sha2("kept_bytes", 256).alias("kept_sha256"))
