@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from gridlens.llm import exact_dedup, jaccard_join, language_id, quality, secrets, sharding, substring_dedup
+from gridlens.llm import (decontamination, exact_dedup, jaccard_join, language_id, main_text, packing, quality, secrets,
+                          sharding, substring_dedup)
 
 # Score from which a document counts as good.
 GOOD_QUALITY = 0.3
@@ -79,3 +82,28 @@ def repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
                       removed.alias("n_removed"), F.size("removed_spans").cast("long").alias("n_spans"),
                       F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where documents hold items of the benchmark, word for word or slightly edited."""
+    return decontamination.find_benchmark_items(
+        _table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark")).drop("text_key")
+
+
+def word_tokenizer() -> str:
+    """The word BPE tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents packed into sequences of 4096 tokens along a curve of similar wording."""
+    pieces = packing.pack_documents(_table(spark, source_dir, "documents"), word_tokenizer())
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    pages = _table(spark, source_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract_main_text(pages, main_text.train(pages)).select(
+        "page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))

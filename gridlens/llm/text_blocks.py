@@ -14,6 +14,8 @@ BLOCK_BYTES = 4 << 20
 _BYTES = np.arange(256, dtype=np.uint8)
 LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
 SPACE = (_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13))
+# White space and every other ASCII byte that is no letter or digit.
+NOT_WORD = (_BYTES < 48) | ((_BYTES > 57) & (_BYTES < 65)) | ((_BYTES > 90) & (_BYTES < 97)) | ((_BYTES > 122) & (_BYTES < 128))
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -69,12 +71,14 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int
         low = high
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``starts, ends, bounds`` of the words between ASCII white space; no word crosses a text.
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``starts, ends, bounds`` of the words between ASCII white space, or between the bytes that
+    the table ``gaps`` marks; no word crosses a text.
 
     Text i of the block has the words ``bounds[i]`` to ``bounds[i + 1]``.
     """
-    word = ~SPACE[data]
+    word = ~gaps[data]
     first, last = word.copy(), word.copy()
     first[1:] &= ~word[:-1]
     last[:-1] &= ~word[1:]
