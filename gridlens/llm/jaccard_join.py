@@ -215,23 +215,28 @@ def _cells(described: DataFrame) -> DataFrame:
     return written(spread.select(cell.alias("cell"), "class", "n", "at", "parity"), "cells")
 
 
-def _full_sets(docs: DataFrame, described: DataFrame, cells: DataFrame, order) -> DataFrame:
-    """The whole n-gram set of each class in a cell, from one document of the class."""
+def _full_sets(docs: DataFrame, described: DataFrame, classes: DataFrame, order) -> DataFrame:
+    """The whole n-gram set of each of the ``classes``, from one document of the class.
+
+    A repeated row can repeat a set, which repeats a link and changes nothing.
+    """
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            names = batch.column("class").to_numpy()
+            _, first = np.unique(names, return_index=True)
+            batch = batch.take(pa.array(np.sort(first)))
             for low, high, data, offsets in blocks(batch.column("text")):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("class").slice(low, high - low),
                      _lists([ordered_set(grams, order.value) for grams in shingles(data, offsets)])],
                     names=["class", "keys"])
 
-    chosen = (described.join(cells.select("class").distinct(), "class")
+    chosen = (described.join(classes, "class")
               .groupBy("class").agg(F.min(F.struct("text_key", "doc_id")).alias("one"))
               .select("class", F.col("one.text_key").alias("text_key"), F.col("one.doc_id").alias("chosen_id")))
     texts = docs.select("doc_id", "text", F.xxhash64(whole_text()).alias("text_key"))
     found = texts.join(chosen, (texts["text_key"] == chosen["text_key"]) & F.col("doc_id").eqNullSafe(F.col("chosen_id")))
-    return written(found.select("class", "text").mapInArrow(expand, "class long, keys array<long>")
-                   .dropDuplicates(["class"]), "shingle-sets")
+    return written(found.select("class", "text").mapInArrow(expand, "class long, keys array<long>"), "shingle-sets")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -249,7 +254,6 @@ def _grouped(docs: DataFrame) -> DataFrame:
     order = spark.sparkContext.broadcast(gram_order(docs))
     described = _described(docs, order)
     cells = _cells(described)
-    sets = _full_sets(docs, described, cells, order)
     schema = "a long, b long"
 
     def links(rows: DataFrame, across: bool) -> DataFrame:
@@ -257,9 +261,12 @@ def _grouped(docs: DataFrame) -> DataFrame:
                 .mapInArrow(lambda batches: _links(batches, across), schema).distinct())
 
     tried = written(links(cells, across=False), "tried-links")
+    # A forest reaches every class that has a possible link, so no other class can have one.
+    linked = written(tried.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "linked-classes")
+    sets = _full_sets(docs, described, linked, order)
     sure = written(_verified(tried, sets), "links")
     parts = connected_components(sure)
-    named = cells.join(parts.withColumnRenamed("node", "class"), "class", "left").withColumn(
+    named = cells.join(linked, "class", "left_semi").join(parts.withColumnRenamed("node", "class"), "class", "left").withColumn(
         "component", F.coalesce("component", "class"))
     more = _verified(links(named, across=True).join(tried, ["a", "b"], "left_anti"), sets)
     parts = connected_components(sure.union(more))

@@ -211,7 +211,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             row = np.repeat(np.arange(len(rows)), count)
             found = repeated_windows(data, base[row] + step, cell[rows][row] * (1 << 20) + lead[rows][row] - step)
-            hit = np.flatnonzero(found)
+            low, hit = high, np.flatnonzero(found)
+            if not len(hit):
+                continue
             new = np.ones(len(hit), bool)
             new[1:] = (hit[1:] != hit[:-1] + 1) | (row[hit[1:]] != row[hit[:-1]])
             first = np.flatnonzero(new)
@@ -220,32 +222,39 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys[rows][row[hit[first]]]), pa.array(begin),
                  pa.array(begin + step[hit[last]] - step[hit[first]] + LENGTH)], names=["text_key", "low", "high"])
-            low = high
-
-
-def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the wanted runs, split for anchors with many runs."""
-    for batch in batches:
-        out: dict[str, list] = {name: [] for name in ("cell", "text_key", "start", "windows", "lead", "bytes")}
-        size = 0
-        for key, text, runs in zip(batch.column("text_key").to_pylist(), batch.column("text").to_pylist(),
-                                   batch.column("runs").to_pylist()):
-            data = text.encode("utf-8")
-            for run in runs:
-                start, windows, lead, cell = run["start"], run["windows"], run["lead"], run["anchor"]
-                while windows:
-                    # Windows of one split have anchor offsets from the same range.
-                    now = min(windows, lead % OFFSETS_PER_SPLIT + 1) if run["hot"] else windows
-                    name = hash((cell, lead // OFFSETS_PER_SPLIT)) if run["hot"] else cell
-                    part = data[start:start + now - 1 + LENGTH]
-                    for column, value in zip(out.values(), (name, key, start, now, lead, part)):
-                        column.append(value)
-                    size += len(part)
-                    start, windows, lead = start + now, windows - now, lead - now
-            if size > 16 << 20:
-                yield _cut_batch(out)
-                out, size = {name: [] for name in out}, 0
-        yield _cut_batch(out)
+
+
+def _cut_out(key: str):
+    """A function for the bytes of the wanted runs, split for anchors with many runs."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out: dict[str, list] = {name: [] for name in ("cell", "text_key", "start", "windows", "lead", "bytes")}
+            size = 0
+            for name, text, runs in zip(*(batch.column(c).to_pylist() for c in (key, "text", "found_runs"))):
+                data = text.encode("utf-8")
+                for run in runs:
+                    for row in _split_run(run):
+                        part = data[row[1]:row[1] + row[2] - 1 + LENGTH]
+                        for column, value in zip(out.values(), (row[0], name, *row[1:], part)):
+                            column.append(value)
+                        size += len(part)
+                if size > 16 << 20:
+                    yield _cut_batch(out)
+                    out, size = {name: [] for name in out}, 0
+            yield _cut_batch(out)
+    return cut
+
+
+def _split_run(run: dict) -> Iterator[tuple[int, int, int, int]]:
+    """``cell, start, windows, lead`` of a run, or of its parts whose windows have anchor offsets of one range."""
+    start, windows, lead, anchor = run["start"], run["windows"], run["lead"], run["anchor"]
+    if not run["hot"]:
+        yield anchor, start, windows, lead
+        return
+    while windows:
+        now = min(windows, lead % OFFSETS_PER_SPLIT + 1)
+        yield hash((anchor, lead // OFFSETS_PER_SPLIT)), start, now, lead
+        start, windows, lead = start + now, windows - now, lead - now
 
 
 def _cut_batch(out: dict[str, list]) -> pa.RecordBatch:
@@ -253,13 +262,13 @@ def _cut_batch(out: dict[str, list]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(out.values(), kinds)], names=list(out))
 
 
-def repeated_stretches(docs: DataFrame) -> DataFrame:
+def repeated_stretches(docs: DataFrame, key: str) -> DataFrame:
     """``text_key, low, high``: byte ranges covered by repeated strings, for texts that occur once.
 
-    ``docs`` has ``text`` without nulls and its ``text_key``.
+    ``key`` is the column of ``docs`` with the hash of the text.
     """
     anchor, whole = Window.partitionBy("anchor"), Window.partitionBy("anchor", "whole", "lead", "windows")
-    runs = _runs(docs).repartition("anchor").withColumns({
+    runs = _runs(docs.select(F.col(key).alias("text_key"), "text")).repartition("anchor").withColumns({
         "same": F.count("*").over(whole), "number": F.row_number().over(whole.orderBy("text_key", "start"))})
     runs = runs.withColumn("kinds", F.sum(F.when(F.col("number") == 1, 1)).over(anchor))
     runs = written(runs.where("same > 1 or kinds > 1"), "runs")
@@ -267,8 +276,9 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
                                              (F.col("start") + F.col("windows") - 1 + LENGTH).alias("high"))
     wanted = runs.where("kinds > 1 and number = 1").groupBy("text_key").agg(F.collect_list(F.struct(
         "start", "windows", "lead", "anchor", (F.col("kinds") > HOT_RUNS).alias("hot"))).alias("runs"))
-    cut = docs.select("text_key", "text").join(wanted, "text_key").mapInArrow(
-        _cut_out, "cell long, text_key long, start long, windows int, lead int, bytes binary")
+    # The whole rows go to this join, so that its shuffle of the texts serves the last join too.
+    cut = docs.join(wanted.toDF(key, "found_runs"), key).mapInArrow(
+        _cut_out(key), "cell long, text_key long, start long, windows int, lead int, bytes binary")
     compared = cut.repartition("cell").sortWithinPartitions("cell").mapInArrow(
         _compare, "text_key long, low long, high long")
     return repeated.union(compared)
@@ -285,23 +295,23 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     ship_package(spark)
     kept, spans = free_names(docs, "kept_bytes", "removed_spans")
-    texts = docs.select(whole_text().alias("text"), F.xxhash64(whole_text()).alias("text_key"))
-    copies = (texts.select("text_key").groupBy("text_key").count().where("count > 1")
-              .select("text_key", F.lit(0).cast("long").alias("low"), F.lit(None).cast("long").alias("high")))
-    found = (repeated_stretches(texts).union(copies).groupBy("text_key")
-             .agg(F.array_sort(F.collect_list(F.struct("low", "high"))).alias("found_ranges")))
-    names = free_names(docs, "found_key", "found_ranges")
-    joined = docs.withColumn(names[0], F.xxhash64(whole_text())).join(
-        found.toDF(names[0], names[1]), names[0], "left").select(*[F.col(f"`{c}`") for c in docs.columns], names[1])
+    key, ranges = free_names(docs, "text_key", "found_ranges")
+    keyed = docs.withColumn(key, F.xxhash64(whole_text()))
+    copies = (keyed.groupBy(key).count().where("count > 1")
+              .select(key, F.lit(0).cast("long").alias("low"), F.lit(None).cast("long").alias("high")))
+    found = (repeated_stretches(keyed, key).union(copies).groupBy("text_key")
+             .agg(F.array_sort(F.collect_list(F.struct("low", "high"))).alias(ranges)))
+    joined = keyed.join(found.withColumnRenamed("text_key", key), key, "left")
+    width = len(docs.columns)
     span = T.ArrayType(T.StructType([T.StructField("low", T.LongType()), T.StructField("high", T.LongType())]))
     arrow_span = pa.list_(pa.struct([("low", pa.int64()), ("high", pa.int64())]))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rest, gone = [], []
-            for text, ranges in zip(batch.column("text").to_pylist(), batch.column(names[1]).to_pylist()):
+            for text, spots in zip(batch.column("text").to_pylist(), batch.column(ranges).to_pylist()):
                 data, merged = (text or "").encode("utf-8"), []
-                for r in ranges or []:
+                for r in spots or []:
                     low, high = r["low"], len(data) if r["high"] is None else r["high"]
                     if high - low < LENGTH:
                         continue
@@ -313,7 +323,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
                 rest.append(b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 gone.append(merged)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(rest, pa.binary()), pa.array(gone, arrow_span)],
-                names=[*batch.schema.names[:-1], kept, spans])
+                [*batch.columns[1:width + 1], pa.array(rest, pa.binary()), pa.array(gone, arrow_span)],
+                names=[*batch.schema.names[1:width + 1], kept, spans])
 
     return joined.mapInArrow(remove, wider_schema(docs, **{kept: T.BinaryType(), spans: span}))
