@@ -98,6 +98,8 @@ def fit_segments(scaled: DataFrame, k: int = 3, seed: int = 1, max_iter: int = 2
         centers = new
         if moved == 0.0:
             break
+    else:
+        raise RuntimeError(f"segments still move after {polish_rounds} rounds")
     order = np.argsort(centers.mean(axis=1), kind="stable")
     ids = THREE_SEGMENT_IDS if k == 3 else list(range(k))
     renumber = {int(raw): int(ids[rank]) for rank, raw in enumerate(order)}

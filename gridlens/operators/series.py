@@ -110,8 +110,11 @@ def train_scaler(split_features: DataFrame, key: list[str] = SERIES_KEY) -> Data
 
 
 def standardize(split_features: DataFrame, scaler: DataFrame, key: list[str] = SERIES_KEY) -> DataFrame:
-    """Z-score the ten features with the series' training scaler; ``target`` unchanged."""
-    joined = split_features.join(scaler, key)
+    """Z-score the ten features with the series' training scaler; ``target`` unchanged.
+
+    Every feature row stays; a series without training rows has no scaler and gets NULLs.
+    """
+    joined = split_features.join(scaler, key, "left")
     cols = [((F.col(f) - F.col("mean")[i]) / F.col("scale")[i]).alias(f) for i, f in enumerate(FEATURES)]
     return joined.select(*key, "data_date", "split", *cols, "target")
 

@@ -80,32 +80,36 @@ def industry_timeseries(facts: DataFrame, name: str, level: int = 1,
             .agg(round2(F.coalesce(F.sum("daily_usage"), F.lit(0.0))).alias("value")))
 
 
-def _aligned(facts: DataFrame, by: str, names: list[str] | None) -> tuple[DataFrame, list[str]]:
-    wide = facts.groupBy("data_date").pivot(by, names).agg(F.sum("daily_usage"))
-    cols = [c for c in wide.columns if c != "data_date"]
-    return wide, cols
+def _on_one_axis(facts: DataFrame, names: DataFrame, by: str, carry: list[str] = []) -> DataFrame:
+    """``name``, the ``carry`` columns, ``data_date, value``: the series of each of the ``names`` on all dates with facts.
 
-
-def _unpivot(wide: DataFrame, cols: list[str], name_col: str) -> DataFrame:
-    if not cols:
-        return wide.select(F.lit(None).cast("string").alias(name_col), "data_date",
-                           F.lit(None).cast("double").alias("value")).limit(0)
-    long = wide.unpivot("data_date", [F.col(f"`{c.replace('`', '``')}`") for c in cols], name_col, "value")
-    return long.withColumn("value", round2(F.coalesce("value", F.lit(0.0))))
+    A name's daily sums are held in a map, in which every date of the axis is looked up; dates
+    without facts, and names without any, get 0.
+    """
+    daily = facts.groupBy(F.col(by).alias("name"), "data_date").agg(F.sum("daily_usage").alias("value"))
+    series = daily.groupBy("name").agg(F.map_from_entries(F.collect_list(F.struct("data_date", "value"))).alias("days"))
+    axis = facts.agg(F.array_sort(F.collect_set("data_date")).alias("axis"))
+    return (names.join(series, "name", "left").join(F.broadcast(axis))
+            .select("name", *carry, "days", F.explode("axis").alias("data_date"))
+            .select("name", *carry, "data_date", round2(F.coalesce(F.col("days")[F.col("data_date")], F.lit(0.0))).alias("value")))
 
 
-def align_industries(facts: DataFrame, names: list[str]) -> DataFrame:
+def align_industries(facts: DataFrame, names: list[str], level: int = 1, start: dt.date | None = None,
+                     end: dt.date | None = None) -> DataFrame:
     """Several industries on one date axis: every date with facts for any of them.
 
-    An industry without facts on an axis date, or unknown altogether, gets 0.  The
-    series are aligned by pivoting on the requested names (no cross join) and turned
-    long again; ``position`` is each name's 1-based place in the request.
+    An industry without facts on an axis date, or unknown altogether, gets 0.  ``level`` 2
+    takes sub-industry codes, and the inclusive date bounds are optional.  ``position`` is
+    each name's 1-based place in the request.
     """
-    selected = facts.filter(F.col("level1").isin(names))
-    wide, cols = _aligned(selected, "level1", names)
-    long = _unpivot(wide, cols, "name")
-    pos = F.create_map(*[x for i, n in enumerate(names) for x in (F.lit(n), F.lit(i + 1))])
-    return long.select("name", pos[F.col("name")].alias("position"), "data_date", "value")
+    by = "level1" if level == 1 else "trade_code"
+    selected = facts.filter(F.col(by).isin(names))
+    if start is not None:
+        selected = selected.filter(F.col("data_date") >= F.lit(start))
+    if end is not None:
+        selected = selected.filter(F.col("data_date") <= F.lit(end))
+    asked = facts.sparkSession.createDataFrame([(n, i + 1) for i, n in enumerate(names)], "name string, position int")
+    return _on_one_axis(selected, asked, by, ["position"])
 
 
 def sub_industry_drilldown(facts: DataFrame, parent: str) -> DataFrame:
@@ -119,8 +123,7 @@ def sub_industry_drilldown(facts: DataFrame, parent: str) -> DataFrame:
                              & (F.col("trade_code") != ""))
                 .select("trade_code").distinct())
     selected = facts.join(children, "trade_code", "left_semi")
-    wide, cols = _aligned(selected, "trade_code", None)
-    return _unpivot(wide, cols, "trade_code").select("trade_code", "data_date", "value")
+    return _on_one_axis(selected, children.toDF("name"), "trade_code").withColumnRenamed("name", "trade_code")
 
 
 def stack_series(drill: DataFrame, key: str = "trade_code") -> DataFrame:

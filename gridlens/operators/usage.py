@@ -58,7 +58,7 @@ def usage_facts(wide: DataFrame, day_cols: list[str]) -> DataFrame:
         elif c == "yc_id":
             e = F.coalesce(e, F.lit("0"))
         dims.append(e.alias(c))
-    long = stack_days(wide, day_cols, dims)
+    long = stack_days(wide.select(*dims, *day_cols), day_cols, FACT_DIMENSIONS)
     return long.select(*FACT_DIMENSIONS, "data_date",
                        F.coalesce(nan_to_null("cell"), F.lit(0.0)).alias("daily_usage"))
 
@@ -94,11 +94,11 @@ def smooth_day_pairs(wide: DataFrame, pairs: list[tuple[dt.date, dt.date]] = OUT
 def usage_day_totals(wide: DataFrame, day_cols: list[str], group: list[str]) -> DataFrame:
     """Daily totals per ``group`` (stored text, NULL its own group) of wide usage cells.
 
-    NULL, NaN and negative cells count as 0.  The sum runs on the wide rows, one
-    aggregate per day column, so each input row costs one hash lookup rather than one
-    per day; only the small per-group result is turned long.
+    NULL, NaN and negative cells count as 0.  The cells of a row are exploded with their
+    place among the days and summed map-side, so the plan has one sum whatever the days.
     """
-    cleaned = [F.greatest(F.coalesce(nan_to_null(c), F.lit(0.0)), F.lit(0.0)) for c in day_cols]
-    sums = wide.groupBy(*group).agg(*[F.sum(e).alias(c) for e, c in zip(cleaned, day_cols)])
-    long = stack_days(sums, day_cols, list(group), value_name="total_power")
-    return long
+    cells = F.array(*[F.greatest(F.coalesce(nan_to_null(c), F.lit(0.0)), F.lit(0.0)) for c in day_cols])
+    dates = F.array(*[F.lit(day_of_column(c)) for c in day_cols])
+    long = wide.select(*group, F.posexplode(cells).alias("day", "cell"))
+    return (long.groupBy(*group, "day").agg(F.sum("cell").alias("total_power"))
+            .select(*group, F.get(dates, F.col("day")).alias("data_date"), "total_power"))

@@ -14,6 +14,7 @@ a saved model is refused.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 import numpy as np
 import pandas as pd
@@ -247,7 +248,7 @@ def forest_one_step(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-day-ahead forest predictions for each test day from actual past values."""
     series = read_series(spark, source_dir)
     n = series_partitions(series)
-    test = standardized(series).filter(F.col("split") == "test")
+    test = standardized(series).filter((F.col("split") == "test") & F.col(S.FEATURES[0]).isNotNull())
     models = forest_models(spark, source_dir)
     return (by_series(test, n).groupBy(*KEY).cogroup(by_series(models, n).groupBy(*KEY))
             .applyInPandas(_forest_one_step,
@@ -306,8 +307,20 @@ def _eligible_history(series: DataFrame, partitions: int) -> DataFrame:
     return served.withColumn("_n", n).filter(F.col("_n") >= S.MIN_POINTS).drop("_n")
 
 
+def _trainable(series: DataFrame, kind: str) -> DataFrame:
+    """Keys of the series with enough rows to fit a model of this kind."""
+    rows = split_features(series) if kind == "rf" else S.sliding_sequences(scaled_split(series))
+    return (rows.groupBy(*KEY).agg(F.count_if(F.col("split") == "train").alias("n_train"),
+                                   F.count_if(F.col("split") == "test").alias("n_test"))
+            .filter("n_train > 0 and n_test > 0").select(*KEY))
+
+
 def _serve(spark: SparkSession, source_dir: str, kind: str, horizon: int = S.HORIZON) -> DataFrame:
-    """Run the forecast service of one model kind over every eligible series (built once)."""
+    """Run the forecast service of one model kind over every eligible series (built once).
+
+    A series too short to fit a model gets its history only; one that can be fitted but has
+    no saved model is an error.
+    """
     def build(path: str) -> None:
         series = read_series(spark, source_dir)
         n = series_partitions(series)
@@ -318,11 +331,14 @@ def _serve(spark: SparkSession, source_dir: str, kind: str, horizon: int = S.HOR
         else:
             models = lstm_models(spark, source_dir)
             fn = _serve_lstm(horizon)
-        known = hist.join(models.select(*KEY), KEY, "left_semi")
-        write_table(hist.join(models.select(*KEY), KEY, "left_anti").select(*KEY).distinct(), path + "_refused")
+        served = models.select(*KEY).union(_trainable(series, kind)).distinct()
+        known = hist.join(served, KEY, "left_semi")
+        history = hist.join(served, KEY, "left_anti").select(
+            *KEY, "data_date", F.lit("actual").alias("kind"), F.lit(None).cast("int").alias("step"),
+            F.col("value").cast("double").alias("value"))
         out = (by_series(known, n).groupBy(*KEY).cogroup(by_series(models, n).groupBy(*KEY))
                .applyInPandas(fn, SERVICE_SCHEMA))
-        write_table(out, path)
+        write_table(out.unionByName(history), path)
     return read_table(spark, materialize(spark, f"{kind}_service/{source_tag(source_dir)}", build))
 
 
@@ -346,7 +362,8 @@ LSTM_MODEL_COLUMNS = [c.split()[0] for c in LSTM_MODEL_SCHEMA.split(", ")]
 
 
 def _seed_of(key) -> int:
-    return int.from_bytes(("|".join(map(str, key))).encode("utf-8")[:8].ljust(8, b"\0"), "little") % (2 ** 31)
+    """A random seed from a hash of the whole series key."""
+    return int.from_bytes(hashlib.sha256("|".join(map(str, key)).encode("utf-8")).digest()[:4], "little") % (2 ** 31)
 
 
 def _fit_lstm_chunk(chunk: list, units: int, epochs: int, batch: int) -> pd.DataFrame:
@@ -552,9 +569,3 @@ def forecast_model_comparison(spark: SparkSession, source_dir: str) -> DataFrame
     better = (F.when(F.col("rf_mse").isNull() | F.col("lstm_mse").isNull(), F.lit(None).cast("string"))
               .when(F.col("lstm_mse") < F.col("rf_mse"), F.lit("lstm")).otherwise(F.lit("rf")))
     return both.select(*KEY, "rf_mse", "rf_mae", "lstm_mse", "lstm_mae", better.alias("better_model"))
-
-
-def refused_series(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
-    """Eligible series the service refused because no model was saved for them."""
-    _serve(spark, source_dir, kind)
-    return read_table(spark, run_folder(spark, "tables", f"{kind}_service", source_tag(source_dir)) + "_refused")

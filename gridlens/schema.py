@@ -49,11 +49,15 @@ def year_days(first: dt.date = FIRST_DAY, days: int = DAYS_IN_YEAR) -> list[dt.d
     return [first + dt.timedelta(days=i) for i in range(days)]
 
 
-def wide_schema(first: dt.date = FIRST_DAY, days: int = DAYS_IN_YEAR) -> T.StructType:
-    """Explicit schema of a wide meter export: 8 text dimensions and one DOUBLE per day."""
+def wide_schema_of(days: list[str]) -> T.StructType:
+    """Schema of a wide meter export: 8 text dimensions and one DOUBLE per given day column."""
     fields = [T.StructField(c, T.StringType()) for c in WIDE_DIMENSIONS]
-    fields += [T.StructField(day_column_name(d), T.DoubleType()) for d in year_days(first, days)]
-    return T.StructType(fields)
+    return T.StructType(fields + [T.StructField(name, T.DoubleType()) for name in days])
+
+
+def wide_schema(first: dt.date = FIRST_DAY, days: int = DAYS_IN_YEAR) -> T.StructType:
+    """Schema of a wide meter export over ``days`` days from ``first``."""
+    return wide_schema_of([day_column_name(d) for d in year_days(first, days)])
 
 
 INDUSTRY_DAILY = T.StructType([

@@ -119,7 +119,9 @@ def read_parquet_or_none(spark: SparkSession, path: str, schema=None) -> DataFra
     try:
         reader = spark.read.schema(schema) if schema is not None else spark.read
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

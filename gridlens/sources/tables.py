@@ -27,7 +27,9 @@ def has_rows(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     """True when a committed table exists at ``path`` and holds at least one row."""
     try:
         return not spark.read.schema(schema).parquet(path).isEmpty()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 

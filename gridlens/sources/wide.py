@@ -2,30 +2,29 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from gridlens.schema import DAYS_IN_YEAR, FIRST_DAY, day_columns, wide_schema
+from gridlens.schema import day_columns, wide_schema_of
+
 
+def read_wide(spark: SparkSession, path: str) -> DataFrame:
+    """Read a wide Parquet export: the text dimensions and the day columns that the file has.
 
-def read_wide(spark: SparkSession, path: str, first: dt.date = FIRST_DAY,
-              days: int = DAYS_IN_YEAR) -> DataFrame:
-    """Read a wide Parquet export with the explicit wide schema (no inference)."""
-    return spark.read.schema(wide_schema(first, days)).parquet(path)
+    The column names come from the file's footer; dimensions it lacks are NULL.
+    """
+    days = day_columns(spark.read.parquet(path).columns)
+    return spark.read.schema(wide_schema_of(days)).parquet(path)
 
 
-def read_wide_csv(spark: SparkSession, path: str, first: dt.date = FIRST_DAY,
-                  days: int = DAYS_IN_YEAR) -> DataFrame:
-    """Read a headered wide CSV export.
+def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headered wide CSV export with the day columns of its header.
 
     Every field is read as text and day cells are converted with ``try_cast``, so a
     malformed number becomes NULL instead of failing the job.
     """
-    schema = wide_schema(first, days)
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     cols = []
-    for f in schema.fields:
+    for f in wide_schema_of(day_columns(raw.columns)).fields:
         if f.name in raw.columns:
             c = F.col(f"`{f.name}`")
             cols.append((c.try_cast(f.dataType) if f.dataType.typeName() != "string" else c).alias(f.name))
