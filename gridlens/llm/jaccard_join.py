@@ -146,7 +146,8 @@ def _links(batches: Iterator[pa.RecordBatch], across: bool) -> Iterator[pa.Recor
         first = bounds[:-1][sizes == 2]
         apart = np.bitwise_count(parity[first] ^ parity[first + 1]).sum(1, dtype=np.int64)
         good = _possible(n[first], n[first + 1], at[first], at[first + 1], apart) & (label[first] != label[first + 1])
-        pairs = [(classes[first[good]], classes[first[good] + 1])]
+        cells = table.column("cell").to_numpy()
+        pairs = [(cells[first[good]], classes[first[good]], classes[first[good] + 1])]
         for a, b in zip(bounds[:-1][sizes > 2], bounds[1:][sizes > 2]):
             if (label[a:b] == label[a]).all():
                 continue
@@ -158,9 +159,10 @@ def _links(batches: Iterator[pa.RecordBatch], across: bool) -> Iterator[pa.Recor
             near &= label[a:b, None] != label[None, a:b]
             i, j = (np.nonzero(np.triu(near)) if across
                     else np.array(_forest(near, apart), np.int64).reshape(-1, 2).T)
-            pairs.append((classes[a:b][i], classes[a:b][j]))
-        x, y = (np.concatenate(side) for side in zip(*pairs))
-        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], names=["a", "b"])
+            pairs.append((cells[a:b][i], classes[a:b][i], classes[a:b][j]))
+        cell, x, y = (np.concatenate(side) for side in zip(*pairs))
+        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))],
+                                         names=["cell", "a", "b"])
 
 
 def _described(docs: DataFrame, order) -> DataFrame:
@@ -254,21 +256,25 @@ def _grouped(docs: DataFrame) -> DataFrame:
     order = spark.sparkContext.broadcast(gram_order(docs))
     described = _described(docs, order)
     cells = _cells(described)
-    schema = "a long, b long"
 
     def links(rows: DataFrame, across: bool) -> DataFrame:
         return (rows.repartition("cell").sortWithinPartitions("cell")
-                .mapInArrow(lambda batches: _links(batches, across), schema).distinct())
+                .mapInArrow(lambda batches: _links(batches, across), "cell long, a long, b long"))
 
-    tried = written(links(cells, across=False), "tried-links")
+    forest = written(links(cells, across=False), "forest")
+    tried = written(forest.select("a", "b").distinct(), "tried-links")
     # A forest reaches every class that has a possible link, so no other class can have one.
     linked = written(tried.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "linked-classes")
     sets = _full_sets(docs, described, linked, order)
     sure = written(_verified(tried, sets), "links")
     parts = connected_components(sure)
-    named = cells.join(linked, "class", "left_semi").join(parts.withColumnRenamed("node", "class"), "class", "left").withColumn(
+    # Where every link of a cell's forest held, nothing in the cell is left to connect.
+    failed = tried.join(sure, ["a", "b"], "left_anti")
+    unsettled = written(forest.join(failed, ["a", "b"], "left_semi").select("cell").distinct(), "unsettled-cells")
+    named = cells.join(unsettled, "cell", "left_semi").join(parts.withColumnRenamed("node", "class"), "class", "left").withColumn(
         "component", F.coalesce("component", "class"))
-    more = _verified(links(named, across=True).join(tried, ["a", "b"], "left_anti"), sets)
+    more = written(links(named, across=True).select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), "more-links")
+    more = _verified(more, sets)
     parts = connected_components(sure.union(more))
 
     rows = (described.select("doc_id", "text_key", "n", "class")
