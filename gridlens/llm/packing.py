@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,7 @@ from gridlens.session import ship_package
 DIMENSIONS, CURVE_BITS = 4, 12
 HASHED_COUNTS = 256
 # Distinct words whose ids a task remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
-
+REMEMBERED_WORDS = 1_000_000
 
 def hilbert_keys(points: np.ndarray, bits: int = CURVE_BITS) -> np.ndarray:
     """Place on the Hilbert curve of points with integer coordinates below ``2 ** bits``."""
@@ -59,6 +59,9 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        # A special token that separates words, so that many are encoded in one call.
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.gap_id, self.gap = next(((i, t.content) for i, t in added.items() if t.special), (None, None))
 
     def encode(self, text: str) -> bytes:
         words = text.replace("\n", " ").split(" ")
@@ -67,19 +70,36 @@ class WordEncoder:
         except KeyError:
             if len(self.known) > REMEMBERED_WORDS:
                 self.known = {}
-            new = [w for w in set(words) if w not in self.known]
-            for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(coded.ids, self.dtype).tobytes()
+            self._learn([w for w in set(words) if w not in self.known])
             return b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, words: list[str]) -> None:
+        alone = [w for w in words if self.gap is None or "<" in w]
+        for word, coded in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
+            self.known[word] = np.array(coded.ids, self.dtype).tobytes()
+        if len(alone) < len(words):
+            together = [w for w in words if "<" not in w]
+            coded, = self.tokenizer.encode_batch_fast([self.gap.join(together)], add_special_tokens=False)
+            ids = np.array(coded.ids, self.dtype)
+            gaps = np.flatnonzero(ids == self.gap_id)
+            coded, size = ids.tobytes(), self.dtype.itemsize
+            starts, ends = [0, *((gaps + 1) * size).tolist()], [*(gaps * size).tolist(), len(coded)]
+            self.known.update((w, coded[a:b]) for w, a, b in zip(together, starts, ends, strict=True))
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """One encoder per worker process, so that tasks share the words it remembers."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordEncoder(tokenizer_json)
+
 
 def _token_table(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     with open(tokenizer_path, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder(shared.value)
+        encoder = _encoder(shared.value)
         random = np.random.default_rng(11)
         bucket = random.integers(0, HASHED_COUNTS, 1 << 8 * encoder.dtype.itemsize if encoder.dtype.itemsize == 2
                                  else encoder.tokenizer.get_vocab_size())
