@@ -42,14 +42,8 @@ def pivot_days(long: DataFrame, ids: list[str], day_cols: list[str], value: str,
     return wide.select(*ids, *day_cols)
 
 
-def usage_facts(wide: DataFrame, day_cols: list[str]) -> DataFrame:
-    """The ``industry_daily`` fact rows of a wide usage upload.
-
-    One row per input row (repeats included) and day.  Dimensions are trimmed; a NULL
-    ``level1`` becomes the unknown industry and a NULL ``yc_id`` becomes ``'0'``;
-    ``start_date`` is dropped.  ``daily_usage`` is the cell with NULL or NaN as 0;
-    negative values and spikes are kept as uploaded.
-    """
+def _usage_cells(wide: DataFrame, day_cols: list[str]) -> DataFrame:
+    """Trimmed dimensions, day and cell: one row per input row (repeats included) and day."""
     dims = []
     for c in FACT_DIMENSIONS:
         e = strip_ws(c)
@@ -58,19 +52,43 @@ def usage_facts(wide: DataFrame, day_cols: list[str]) -> DataFrame:
         elif c == "yc_id":
             e = F.coalesce(e, F.lit("0"))
         dims.append(e.alias(c))
-    long = stack_days(wide.select(*dims, *day_cols), day_cols, FACT_DIMENSIONS)
-    return long.select(*FACT_DIMENSIONS, "data_date",
-                       F.coalesce(nan_to_null("cell"), F.lit(0.0)).alias("daily_usage"))
+    return stack_days(wide.select(*dims, *day_cols), day_cols, FACT_DIMENSIONS)
+
+
+def usage_facts(wide: DataFrame, day_cols: list[str]) -> DataFrame:
+    """The ``industry_daily`` fact rows of a wide usage upload.
+
+    One row per input row (repeats included) and day.  Dimensions are trimmed; a NULL
+    ``level1`` becomes the unknown industry and a NULL ``yc_id`` becomes ``'0'``;
+    ``start_date`` is dropped.  ``daily_usage`` is the cell with NULL or NaN as 0;
+    negative values and spikes are kept as uploaded.
+    """
+    return _usage_cells(wide, day_cols).select(
+        *FACT_DIMENSIONS, "data_date", F.coalesce(nan_to_null("cell"), F.lit(0.0)).alias("daily_usage"))
+
+
+def validate_text_usage(wide: DataFrame, day_cols: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Fact rows and rejected cells of an upload whose day cells are text.
+
+    A cell that holds something other than a number is rejected and gives no fact; a
+    missing or blank one counts as 0.  Rejects carry the dimensions, the day and the ``cell``.
+    """
+    cells = _usage_cells(wide, day_cols)
+    number = F.col("cell").try_cast("double")
+    bad = number.isNull() & F.coalesce(F.col("cell").rlike(r"\S"), F.lit(False))
+    facts = cells.filter(~bad).select(
+        *FACT_DIMENSIONS, "data_date", F.coalesce(nan_to_null(number), F.lit(0.0)).alias("daily_usage"))
+    return facts, cells.filter(bad)
 
 
-def import_report(wide: DataFrame, day_cols: list[str]) -> DataFrame:
-    """Counts of an import: every cell is a number or NULL, so none is rejected."""
+def import_report(wide: DataFrame, day_cols: list[str], errors: int = 0) -> DataFrame:
+    """Counts of an import: cells read, written and rejected, and the upload's day columns."""
     n = len(day_cols)
     rows = wide.agg(F.count(F.lit(1)).alias("rows"))
     return rows.select(
         (F.col("rows") * n).cast("bigint").alias("total"),
-        (F.col("rows") * n).cast("bigint").alias("success_count"),
-        F.lit(0).cast("bigint").alias("error_count"),
+        (F.col("rows") * n - errors).cast("bigint").alias("success_count"),
+        F.lit(errors).cast("bigint").alias("error_count"),
         F.lit(n).cast("int").alias("date_columns"),
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import customers as ops
 from gridlens.schema import USER_DAILY, USER_DAILY_RAW, USER_DATA
-from gridlens.session import materialize, run_folder, source_tag
+from gridlens.session import materialize, run_folder, source_tag, source_version
 from gridlens.sources.tables import add_missing_columns, has_rows, read_table, write_table
 from gridlens.streaming.daily_totals import run_daily_totals, table_glob
 
@@ -47,7 +47,7 @@ def daily_facts_path(spark: SparkSession, source_dir: str) -> str:
     """Folder of the customer daily fact table loaded from ``source_dir`` (loaded once)."""
     def build(path: str) -> None:
         load_user_daily(spark, spark.read.schema(USER_DAILY_RAW).parquet(f"{source_dir}/user_daily.parquet"), path)
-    return materialize(spark, f"user_daily_facts/{source_tag(source_dir)}", build)
+    return materialize(spark, f"user_daily_facts/{source_version(spark, source_dir)}", build)
 
 
 def loaded_daily_facts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def enrich_users(spark: SparkSession, users: DataFrame, raw_daily: DataFrame,
 
 def enriched_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer table after the migration, built once per application."""
-    tag = source_tag(source_dir)
+    tag = source_version(spark, source_dir)
 
     def build(path: str) -> None:
         # The fact table this application already loaded is the migration's target: its

@@ -25,7 +25,7 @@ from gridlens.ml import lstm
 from gridlens.ml.forest import fit_forest, forest_from_row
 from gridlens.operators import series as S
 from gridlens.schema import INDUSTRY_SERIES, SERIES_KEY, TREND_DOWN, TREND_UP
-from gridlens.session import materialize, run_folder, ship_package, source_tag
+from gridlens.session import materialize, ship_package, source_version
 from gridlens.sources.tables import read_table, write_table
 
 KEY = SERIES_KEY
@@ -210,7 +210,7 @@ def train_forests(series: DataFrame, out: str) -> None:
 def forest_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Saved forest models of ``source_dir``'s series (trained once per application)."""
     series = read_series(spark, source_dir)
-    path = materialize(spark, f"forest_models/{source_tag(source_dir)}", lambda p: train_forests(series, p))
+    path = materialize(spark, f"forest_models/{source_version(spark, source_dir)}", lambda p: train_forests(series, p))
     return read_table(spark, path)
 
 
@@ -339,7 +339,7 @@ def _serve(spark: SparkSession, source_dir: str, kind: str, horizon: int = S.HOR
         out = (by_series(known, n).groupBy(*KEY).cogroup(by_series(models, n).groupBy(*KEY))
                .applyInPandas(fn, SERVICE_SCHEMA))
         write_table(out.unionByName(history), path)
-    return read_table(spark, materialize(spark, f"{kind}_service/{source_tag(source_dir)}", build))
+    return read_table(spark, materialize(spark, f"{kind}_service/{source_version(spark, source_dir)}", build))
 
 
 def industry_forecast_rf(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -439,7 +439,7 @@ def train_lstms(series: DataFrame, out: str, units: int = LSTM_UNITS, epochs: in
 def lstm_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Saved LSTM weights of ``source_dir``'s series (trained once per application)."""
     series = read_series(spark, source_dir)
-    path = materialize(spark, f"lstm_models/{source_tag(source_dir)}", lambda p: train_lstms(series, p))
+    path = materialize(spark, f"lstm_models/{source_version(spark, source_dir)}", lambda p: train_lstms(series, p))
     return read_table(spark, path)
 
 

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators import serving
 from gridlens.operators.usage import (import_report, smooth_day_pairs, usage_day_totals,
-                                      usage_facts)
-from gridlens.schema import INDUSTRY_DAILY
-from gridlens.session import materialize, run_folder, source_tag
+                                      usage_facts, validate_text_usage)
+from gridlens.schema import INDUSTRY_DAILY, METER_KEY
+from gridlens.session import materialize, run_folder, source_tag, source_version
 from gridlens.sources.tables import read_table, truncate_table, write_table
 from gridlens.sources.wide import read_wide, read_wide_csv, require_day_columns
 
@@ -40,10 +40,21 @@ def import_wide_usage(spark: SparkSession, wide: DataFrame, table_path: str) ->
 def import_wide_csv(spark: SparkSession, csv_path: str, table_path: str) -> DataFrame:
     """Import an uploaded wide daily-usage CSV (headered, UTF-8) into the fact table.
 
-    Day cells that do not parse as numbers are read as NULL, as an empty cell would be.
-    Returns the import report.
+    Day cells that are not numbers are rejected: they give no fact, are counted in the
+    report and are kept in ``table_path + '_rejects'``.  Returns the import report.
     """
-    return import_wide_usage(spark, read_wide_csv(spark, csv_path), table_path)
+    wide = read_wide_csv(spark, csv_path)
+    days = require_day_columns(wide)
+    facts, rejects = validate_text_usage(wide, days)
+    write_table(rejects, table_path + "_rejects")
+    errors = read_table(spark, table_path + "_rejects").count()
+    write_table(facts, table_path, sort_by=["level1", "data_date"])
+    return import_report(wide, days, errors)
+
+
+def first_import_errors(spark: SparkSession, table_path: str, limit: int = 10) -> DataFrame:
+    """The first rejected cells of the last CSV import, by meter and day, for the upload's reply."""
+    return read_table(spark, table_path + "_rejects").orderBy(*METER_KEY, "data_date", "cell").limit(limit)
 
 
 def clear_table(spark: SparkSession, table_path: str) -> None:
@@ -55,7 +66,7 @@ def imported_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact table imported from ``source_dir``'s upload, built once per application."""
     def build(path: str) -> None:
         import_wide_usage(spark, read_wide(spark, f"{source_dir}/{USAGE}"), path)
-    path = materialize(spark, f"industry_daily/{source_tag(source_dir)}", build)
+    path = materialize(spark, f"industry_daily/{source_version(spark, source_dir)}", build)
     return read_table(spark, path, INDUSTRY_DAILY)
 
 

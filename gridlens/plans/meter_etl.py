@@ -21,7 +21,7 @@ from gridlens.operators.readings import (daily_totals, explode_usage, meter_key_
                                          repair_outage_days, split_conflicting_meters,
                                          usage_arrays, usage_totals, wide_usage)
 from gridlens.schema import METER_KEY, WIDE_DIMENSIONS
-from gridlens.session import materialize, run_folder, source_tag
+from gridlens.session import materialize, run_folder, source_tag, source_version
 from gridlens.sources.tables import read_table, write_table
 from gridlens.sources.wide import read_wide, require_day_columns
 
@@ -90,7 +90,7 @@ def usage_facts_path(spark: SparkSession, source_dir: str) -> str:
     deduplicated, conflicting meters quarantined (``<folder>_quarantine``) and daily
     usage written sorted by industry and date.  Every total below is derived from it.
     """
-    return materialize(spark, f"meter_daily_usage/{source_tag(source_dir)}",
+    return materialize(spark, f"meter_daily_usage/{source_version(spark, source_dir)}",
                        lambda path: write_meter_usage(spark, f"{source_dir}/{READINGS}", path,
                                                       path + "_quarantine"))
 

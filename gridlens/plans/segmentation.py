@@ -15,7 +15,7 @@ from gridlens.operators import center_docs, segments
 from gridlens.operators.customers import backfill_cluster_type
 from gridlens.plans.customers import loaded_daily_facts
 from gridlens.schema import USER_DATA
-from gridlens.session import materialize, source_tag
+from gridlens.session import materialize, source_version
 from gridlens.sources.tables import add_missing_columns, read_table, write_single_json, write_table
 
 DOCUMENT = T.StructType([
@@ -66,20 +66,20 @@ def segment_customers(spark: SparkSession, facts: DataFrame, out: str, k: int =
 
 def _profiles_dir(spark: SparkSession, source_dir: str) -> str:
     facts = loaded_daily_facts(spark, source_dir)
-    return materialize(spark, f"load_profiles/{source_tag(source_dir)}",
+    return materialize(spark, f"load_profiles/{source_version(spark, source_dir)}",
                        lambda path: write_profiles(spark, facts, path))
 
 
 def _scaled_dir(spark: SparkSession, source_dir: str) -> str:
     profiles = _profiles_dir(spark, source_dir)
-    return materialize(spark, f"scaled_profiles/{source_tag(source_dir)}",
+    return materialize(spark, f"scaled_profiles/{source_version(spark, source_dir)}",
                        lambda path: write_scaled(spark, profiles, path))
 
 
 def segmentation_run(spark: SparkSession, source_dir: str) -> str:
     """Folder of the segmentation run over ``source_dir``'s daily facts (built once)."""
     profiles, scaled = _profiles_dir(spark, source_dir), _scaled_dir(spark, source_dir)
-    return materialize(spark, f"segmentation/{source_tag(source_dir)}",
+    return materialize(spark, f"segmentation/{source_version(spark, source_dir)}",
                        lambda path: write_segments(spark, profiles, scaled, path))
 
 

@@ -17,7 +17,7 @@ import zipfile
 from collections.abc import Callable
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.errors import AnalysisException
 
 _lock = threading.Lock()
@@ -114,6 +114,17 @@ def source_tag(path: str) -> str:
     return hashlib.sha1(os.path.abspath(path).encode("utf-8")).hexdigest()[:12]
 
 
+def source_version(spark: SparkSession, path: str) -> str:
+    """A tag of an input folder and of its files' names, sizes and times.
+
+    Tables derived from the folder are keyed by it, so that a new upload is never answered
+    from the tables of the one before.  Spark lists the files without reading them.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    state = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+    return f"{source_tag(path)}-{state & (1 << 64) - 1:016x}"
+
+
 def read_parquet_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
     """Read a Parquet folder, or None when it does not exist yet."""
     try:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, types as T
 
-from gridlens.schema import day_columns, wide_schema_of
+from gridlens.schema import WIDE_DIMENSIONS, day_columns, wide_schema_of
+from gridlens.sources.tables import read_csv
 
 
 def read_wide(spark: SparkSession, path: str) -> DataFrame:
@@ -19,18 +20,10 @@ def read_wide(spark: SparkSession, path: str) -> DataFrame:
 def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headered wide CSV export with the day columns of its header.
 
-    Every field is read as text and day cells are converted with ``try_cast``, so a
-    malformed number becomes NULL instead of failing the job.
+    Day cells stay text, so that the import can tell a malformed number from a missing one.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    cols = []
-    for f in wide_schema_of(day_columns(raw.columns)).fields:
-        if f.name in raw.columns:
-            c = F.col(f"`{f.name}`")
-            cols.append((c.try_cast(f.dataType) if f.dataType.typeName() != "string" else c).alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    days = day_columns(spark.read.option("header", True).csv(path).columns)
+    return read_csv(spark, path, T.StructType([T.StructField(c, T.StringType()) for c in [*WIDE_DIMENSIONS, *days]]))
 
 
 def require_day_columns(df: DataFrame) -> list[str]:

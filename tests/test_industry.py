@@ -72,6 +72,28 @@ def test_alignment_fills_gaps_with_zero(spark):
     assert len(got) == 9
 
 
+def test_csv_upload_rejects_cells_that_are_no_numbers(spark, tmp_path):
+    # A made-up upload: one word among the numbers, one blank and one missing cell.
+    (tmp_path / "up.csv").write_text("level1,yc_id,v2022_03_01,v2022_03_02\nA,1,abc,2.5\nA,2, ,\n", encoding="utf-8")
+    table = str(tmp_path / "facts")
+    report = industry.import_wide_csv(spark, str(tmp_path / "up.csv"), table).collect()[0]
+    assert tuple(report) == (4, 3, 1, 2)
+    facts = {(r.yc_id, r.data_date.day): r.daily_usage for r in spark.read.parquet(table).collect()}
+    assert facts == {("1", 2): 2.5, ("2", 1): 0.0, ("2", 2): 0.0}
+    error, = industry.first_import_errors(spark, table).collect()
+    assert (error.yc_id, error.data_date, error.cell) == ("1", dt.date(2022, 3, 1), "abc")
+
+
+def test_new_upload_in_the_same_folder_is_imported_anew(spark, tmp_path):
+    def upload(day, value):
+        row = spark.createDataFrame([("A", "1", value)], f"level1 string, yc_id string, {day} double")
+        row.write.mode("overwrite").parquet(str(tmp_path / "meter_usage_wide.parquet"))
+        return [(r.data_date, r.daily_usage) for r in industry.wide_usage_import(spark, str(tmp_path)).collect()]
+
+    assert upload("v2021_05_01", 1.0) == [(dt.date(2021, 5, 1), 1.0)]
+    assert upload("v2022_06_02", 7.0) == [(dt.date(2022, 6, 2), 7.0)]
+
+
 def test_split_names():
     assert serving.split_names("制造业, 教育 ,,不存在的行业") == ["制造业", "教育", "不存在的行业"]
 
