@@ -196,7 +196,10 @@ def _training_rows(source: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def train(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> BoostedTrees | None:
-    """Fit on at most ``max_pages`` pages, picked by a hash of their source; None if none has text."""
+    """Fit on at most ``max_pages`` different pages, picked by a hash of their source; None if none has text.
+
+    Only hashes meet in one task; the picked pages are then described where they are read.
+    """
     ship_package(pages.sparkSession)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,10 +208,11 @@ def train(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> BoostedTrees
             yield pa.RecordBatch.from_pydict({"width": pa.array([r.shape[1] for r in rows], pa.int32()),
                                               "rows": pa.array([r.tobytes() for r in rows], pa.binary())})
 
-    picked = (pages.where("html is not null").select("html").withColumn("order", F.xxhash64("html"))
-              .orderBy("order", "html").limit(max_pages).select("html"))
+    hashed = pages.where("html is not null").select("html", F.xxhash64("html").alias("order"))
+    first = hashed.select("order").distinct().orderBy("order").limit(max_pages)
+    picked = hashed.join(F.broadcast(first), "order").dropDuplicates(["order"]).select("html")
     found = [np.frombuffer(r["rows"]).reshape(-1, r["width"]) for r in
-             picked.mapInArrow(describe, "width int, rows binary").collect() if r["rows"]]
+             sorted(picked.mapInArrow(describe, "width int, rows binary").collect()) if r["rows"]]
     if not found:
         return None
     rows = np.vstack(found)
