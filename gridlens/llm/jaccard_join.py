@@ -200,15 +200,15 @@ def _described(docs: DataFrame, order) -> DataFrame:
 def _cells(described: DataFrame) -> DataFrame:
     """Classes that share an index key, in cells of bounded size; keys shared by the same classes count once."""
     leaders = described.where(F.size("keys") > 0)
-    listed = leaders.select("class", "n", F.posexplode("keys").alias("at", "key")).repartition("key")
-    listed = listed.groupBy("key", "class").agg(F.min("at").alias("at"), F.min("n").alias("n"))
+    listed = leaders.select("class", F.posexplode("keys").alias("at", "key")).repartition("key")
+    listed = listed.groupBy("key", "class").agg(F.min("at").alias("at"))
     sharing = Window.partitionBy("key")
     shared = listed.select(
-        "class", "at", "n", F.count("*").over(sharing).alias("sharers"),
+        "class", "at", F.count("*").over(sharing).alias("sharers"),
         F.bit_xor(F.xxhash64("class")).over(sharing).alias("who"),
         F.bit_xor(F.xxhash64("class", F.lit(1))).over(sharing).alias("who_else")).where("sharers > 1")
-    groups = shared.groupBy("who", "who_else", "sharers", "class").agg(F.min("at").alias("at"), F.min("n").alias("n"))
-    parity = leaders.groupBy("class").agg(F.min("parity").alias("parity"))
+    groups = shared.groupBy("who", "who_else", "sharers", "class").agg(F.min("at").alias("at"))
+    parity = leaders.groupBy("class").agg(F.min("n").alias("n"), F.min("parity").alias("parity"))
     n_blocks = F.ceil(F.col("sharers") / CELL_CLASSES).cast("int")
     own = F.pmod(F.xxhash64("class", F.lit(2)), n_blocks).cast("int")
     spread = (groups.join(parity, "class").withColumn("own", own)
@@ -217,36 +217,33 @@ def _cells(described: DataFrame) -> DataFrame:
     return written(spread.select(cell.alias("cell"), "class", "n", "at", "parity"), "cells")
 
 
-def _full_sets(docs: DataFrame, described: DataFrame, classes: DataFrame, order) -> DataFrame:
-    """The whole n-gram set of each of the ``classes``, from one document of the class.
+def _whole_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    for _, _, data, offsets in blocks(texts):
+        yield from map(np.unique, shingles(data, offsets))
 
-    A repeated row can repeat a set, which repeats a link and changes nothing.
-    """
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names = batch.column("class").to_numpy()
-            _, first = np.unique(names, return_index=True)
-            batch = batch.take(pa.array(np.sort(first)))
-            for low, high, data, offsets in blocks(batch.column("text")):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("class").slice(low, high - low),
-                     _lists([ordered_set(grams, order.value) for grams in shingles(data, offsets)])],
-                    names=["class", "keys"])
 
-    chosen = (described.join(classes, "class")
-              .groupBy("class").agg(F.min(F.struct("text_key", "doc_id")).alias("one"))
-              .select("class", F.col("one.text_key").alias("text_key"), F.col("one.doc_id").alias("chosen_id")))
-    texts = docs.select("doc_id", "text", F.xxhash64(whole_text()).alias("text_key"))
-    found = texts.join(chosen, (texts["text_key"] == chosen["text_key"]) & F.col("doc_id").eqNullSafe(F.col("chosen_id")))
-    return written(found.select("class", "text").mapInArrow(expand, "class long, keys array<long>"), "shingle-sets")
+def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of texts whose sets reach the threshold: 100 |A & B| >= 75 |A | B|."""
+    for batch in batches:
+        sets = zip(_whole_sets(batch.column("text_a")), _whole_sets(batch.column("text_b")))
+        good = [7 * len(np.intersect1d(x, y, assume_unique=True)) >= 3 * (len(x) + len(y)) for x, y in sets]
+        yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+
 
+def _verified(docs: DataFrame, described: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The linked ones of the written ``pairs`` of classes, judged on one whole text of each class.
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs whose full sets reach the threshold: 100 |A & B| >= 75 |A | B|."""
-    a, b = sets.toDF("a", "keys_a"), sets.toDF("b", "keys_b")
-    common = F.size(F.array_intersect("keys_a", "keys_b"))
-    return (pairs.join(a, "a").join(b, "b")
-            .where(7 * common >= 3 * (F.size("keys_a") + F.size("keys_b"))).select("a", "b"))
+    Only narrow rows choose these texts.  The choice is written first, so that Spark knows its size
+    when it plans how to fetch them.
+    """
+    classes = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    chosen = written(described.join(classes, "class").groupBy("class").agg(F.min(F.struct("text_key", "doc_id")).alias("one"))
+                     .select("class", F.col("one.text_key").alias("text_key"), F.col("one.doc_id").alias("chosen_id")), "chosen-texts")
+    keyed = docs.select("doc_id", "text", F.xxhash64(whole_text()).alias("text_key"))
+    texts = (keyed.join(chosen, (keyed["text_key"] == chosen["text_key"]) & F.col("doc_id").eqNullSafe(F.col("chosen_id")))
+             .groupBy("class").agg(F.first("text").alias("text")))
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return written(both.select("a", "b", "text_a", "text_b").mapInArrow(_verify, "a long, b long"), "links")
 
 
 def _grouped(docs: DataFrame) -> DataFrame:
@@ -263,10 +260,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
 
     forest = written(links(cells, across=False), "forest")
     tried = written(forest.select("a", "b").distinct(), "tried-links")
-    # A forest reaches every class that has a possible link, so no other class can have one.
-    linked = written(tried.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "linked-classes")
-    sets = _full_sets(docs, described, linked, order)
-    sure = written(_verified(tried, sets), "links")
+    sure = _verified(docs, described, tried)
     parts = connected_components(sure)
     # Where every link of a cell's forest held, nothing in the cell is left to connect.
     failed = tried.join(sure, ["a", "b"], "left_anti")
@@ -274,8 +268,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
     named = cells.join(unsettled, "cell", "left_semi").join(parts.withColumnRenamed("node", "class"), "class", "left").withColumn(
         "component", F.coalesce("component", "class"))
     more = written(links(named, across=True).select("a", "b").distinct().join(tried, ["a", "b"], "left_anti"), "more-links")
-    more = _verified(more, sets)
-    parts = connected_components(sure.union(more))
+    parts = connected_components(sure.union(_verified(docs, described, more)))
 
     rows = (described.select("doc_id", "text_key", "n", "class")
             .join(parts.withColumnRenamed("node", "class"), "class", "left")
