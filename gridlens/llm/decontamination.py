@@ -2,25 +2,20 @@
 
 A text matches an item where some stretch of it turns into the item by at most ``TOLERANCE``
 edits per item word (a word put in, left out or replaced).  Case, punctuation and line
-breaks do not count.  Every word of every text is tried as the start of a window of the
-items' size:
-
-* The CGK embedding walks through a window with random stops; after it, sequences a few
-  edits apart differ in few places, so edit distance becomes Hamming distance.
-* Bit-sampling LSH compares a few sampled places of the embedding.  Repetitions, each with
-  its own walk and places, raise the chance of a hit to ``RECALL`` for windows at the edge of the
-  tolerance; an unedited item is always found.
-* The edit distance of each hit is then computed exactly.
-
-Windows with too few words of any item cannot match and are left out before the walk.  Items
-are broadcast in blocks of at most ``ITEMS_PER_PASS``, one pass over the texts for each.
+breaks do not count.  Every match is found, in three steps:
+
+* An item that may have ``k`` edits is cut into ``k + 1`` pieces.  Each edit touches one piece
+  at most, so every match holds some piece word for word; the pieces are looked up by hash.
+* Around each piece found, the text must hold enough words of the item.
+* The edit distance is then computed exactly, for all starts near the piece at once.
+
+Items are broadcast in blocks of at most ``ITEMS_PER_PASS``, one pass over the texts for each.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -34,25 +29,27 @@ from gridlens.session import ship_package
 TOLERANCE = 0.2
 # Items with fewer words would match by chance and are not searched for.
 LEAST_WORDS = 8
-# Chance that one repetition finds a window at the edge of the tolerance, and the chance wanted.
-HIT_CHANCE, RECALL = 0.25, 0.95
-REPETITIONS = math.ceil(math.log(1 - RECALL) / math.log(1 - HIT_CHANCE))
-SAMPLED_PLACES = 4
 ITEMS_PER_PASS = 20_000
+# Cells of the edit distance tables that are filled together.
+TABLE_CELLS = 4_000_000
+
 
+def allowed_edits(words: int) -> int:
+    """How many edits a match of an item of so many words may have."""
+    return int(TOLERANCE * words)
 
-@dataclass
-class SizeClass:
-    """Items of similar length: the words of a window, the walk's steps and the hashed items."""
-    words: int
-    needed: int
-    places: np.ndarray
-    keys: list[np.ndarray]
-    items: list[np.ndarray]
+
+def _sequence_keys(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` neighbouring words."""
+    count = len(words) - size + 1
+    keys = np.zeros(max(count, 0), np.uint64)
+    for i in range(size if count > 0 else 0):
+        keys = keys * np.uint64(0x9E3779B97F4A7C15) + words[i:i + count].astype(np.uint64)
+    return keys
 
 
 class ItemIndex:
-    """LSH index of benchmark items, each a sequence of word hashes."""
+    """Benchmark items, each a sequence of word numbers, and the hashed pieces they are found by."""
 
     def __init__(self, ids: list, texts: list[str]):
         self.ids, self.words = [], []
@@ -63,31 +60,22 @@ class ItemIndex:
                 self.words.append(hashes)
         self.vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.words]))
         self.words = [self.numbers(w) for w in self.words]
-        random = np.random.default_rng(7)
-        longest = max(map(len, self.words), default=LEAST_WORDS)
-        # Whether the walk of a repetition moves on at a step, by word.
-        self.moves = random.integers(0, 2, (REPETITIONS, min(2 * longest, 512), len(self.vocabulary) + 1), np.uint8)
-        self.classes = []
-        size = LEAST_WORDS
-        while size <= longest:
-            above = max(size + 1, int(size * 1.25))
-            members = np.array([i for i, w in enumerate(self.words) if size <= len(w) < above], np.int64)
-            if len(members):
-                self._add_class(size, above - 1, members, random)
-            size = above
-
-    def _add_class(self, size: int, largest: int, members: np.ndarray, random: np.random.Generator) -> None:
-        steps = min(2 * size, self.moves.shape[1])
-        places = np.sort(np.array([random.choice(steps, SAMPLED_PLACES, replace=False) for _ in range(REPETITIONS)]), 1)
-        made = SizeClass(size, size - int(TOLERANCE * largest), places, [], [])
-        starts = np.cumsum([0, *(len(self.words[i]) for i in members)])[:-1]
-        flat = np.concatenate([self.words[i] for i in members])
-        for repetition in range(REPETITIONS):
-            keys = self.walk(flat, starts, made, repetition)
+        self.edits = np.array([allowed_edits(len(w)) for w in self.words], np.int64)
+        flat = np.concatenate([np.zeros(0, np.int64), *self.words])
+        pieces: dict[int, list[tuple[int, int, int]]] = {}
+        begin = 0
+        for item, (words, edits) in enumerate(zip(self.words, self.edits.tolist())):
+            cuts = [i * len(words) // (edits + 1) for i in range(edits + 2)]
+            for low, high in zip(cuts[:-1], cuts[1:]):
+                pieces.setdefault(high - low, []).append((begin + low, item, low))
+            begin += len(words)
+        # By number of words: the sorted keys of the pieces, their items and their places in them.
+        self.pieces = {}
+        for size, rows in pieces.items():
+            at, items, places = np.array(rows, np.int64).T
+            keys = _sequence_keys(flat, size)[at]
             order = np.argsort(keys, kind="stable")
-            made.keys.append(keys[order])
-            made.items.append(members[order])
-        self.classes.append(made)
+            self.pieces[size] = keys[order], items[order], places[order]
 
     def numbers(self, hashes: np.ndarray) -> np.ndarray:
         """Place in the vocabulary plus one; 0 for a word that no item has."""
@@ -95,43 +83,81 @@ class ItemIndex:
         at[at == len(self.vocabulary)] = 0
         return np.where(self.vocabulary[at] == hashes, at + 1, 0) if len(self.vocabulary) else np.zeros(len(hashes), int)
 
-    def walk(self, words: np.ndarray, starts: np.ndarray, size: SizeClass, repetition: int) -> np.ndarray:
-        """The sampled places of the embedding of the windows at ``starts``, as one number each."""
-        at, last = starts.copy(), np.minimum(starts + size.words - 1, len(words) - 1)
-        key = np.zeros(len(starts), np.uint64)
-        places = size.places[repetition]
-        for step in range(int(places[-1]) + 1):
-            word = words[np.minimum(at, last)]
-            if step in places:
-                key = key * np.uint64(len(self.vocabulary) + 1) + np.where(at <= last, word, 0).astype(np.uint64)
-            at += self.moves[repetition, step][word]
-        return key
-
-    def search(self, words: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
-        """``start, end, item, distance`` of the matches; ``ends`` has the end of the text of each word."""
+    def _near_pieces(self, words: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """``item * len(words) + place``: matches start at most ``edits`` before and ``3 * edits`` after the place."""
         known = np.concatenate([[0], np.cumsum(words > 0)])
-        hits = []
-        for size in self.classes:
-            starts = np.arange(len(words))
-            high = np.minimum(starts + size.words, ends)
-            starts = starts[known[high] - known[starts] >= size.needed]
-            for repetition in range(REPETITIONS if len(starts) else 0):
-                keys = self.walk(words, starts, size, repetition)
-                low = np.searchsorted(size.keys[repetition], keys, "left")
-                count = np.searchsorted(size.keys[repetition], keys, "right") - low
-                hit = np.flatnonzero(count)
-                total = count[hit]
-                step = np.arange(total.sum()) - np.repeat(np.cumsum(total) - total, total)
-                item = size.items[repetition][np.repeat(low[hit], total) + step]
-                hits.append(np.unique(np.repeat(starts[hit], total) * len(self.words) + item))
-        found = np.unique(np.concatenate([np.zeros(0, np.int64), *hits]))
-        starts, items = found // max(len(self.words), 1), found % max(len(self.words), 1)
-        for item in np.unique(items):
-            for part in np.array_split(starts[items == item], (items == item).sum() // 20_000 + 1):
-                distance, end = edit_distances(self.words[item], words, part, ends[part])
-                good = distance <= TOLERANCE * len(self.words[item])
-                for match in zip(part[good], end[good], distance[good]):
-                    yield int(match[0]), int(match[1]), int(item), int(match[2])
+        out = [np.zeros(0, np.int64)]
+        for size, (keys, items, places) in self.pieces.items():
+            at = np.arange(max(len(words) - size + 1, 0))
+            at = at[(known[at + size] - known[at] == size) & (at + size <= last[at])]
+            looked = _sequence_keys(words, size)[at]
+            low = np.searchsorted(keys, looked, "left")
+            count = np.searchsorted(keys, looked, "right") - low
+            hit = np.flatnonzero(count)
+            total = count[hit]
+            piece = np.repeat(low[hit] - np.cumsum(total) + total, total) + np.arange(total.sum())
+            text, item = np.repeat(first[at[hit]], total), items[piece]
+            begin = np.maximum(np.repeat(at[hit], total) - places[piece] - text, 0)
+            # Pieces of one match lie close together; a common place spares computing it for each.
+            reach = 2 * self.edits[item] + 1
+            out.append(np.unique(item * len(words) + text + begin // reach * reach))
+        return np.unique(np.concatenate(out))
+
+    def search(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
+        """``text, item, distance, start, end`` of the closest match of each item in each text.
+
+        Text i has the words ``bounds[i]`` to ``bounds[i + 1]``.  Of equally close matches the first counts.
+        """
+        first, last = (np.repeat(b, np.diff(bounds)) for b in (bounds[:-1], bounds[1:]))
+        near = self._near_pieces(words, first, last)
+        items, places = near // max(len(words), 1), near % max(len(words), 1)
+        cuts = np.flatnonzero(np.diff(items, prepend=-1, append=-1))
+        for low, high in zip(cuts[:-1], cuts[1:]):
+            item = int(items[low])
+            starts, distance = self._closest_starts(item, words, places[low:high], first, last)
+            text = np.searchsorted(bounds, starts, "right") - 1
+            order = np.lexsort((starts, distance, text))
+            best = order[np.diff(text[order], prepend=-1) != 0]
+            for part in np.array_split(best, len(best) * 2 * len(self.words[item]) // TABLE_CELLS + 1):
+                _, ends = edit_distances(self.words[item], words, starts[part], last[starts[part]])
+                for match in zip(text[part], distance[part], starts[part], ends):
+                    yield int(match[0]), item, *map(int, match[1:])
+
+    def _closest_starts(self, item: int, words: np.ndarray, places: np.ndarray, first: np.ndarray,
+                        last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the edit distance of the closest match near each place that has one."""
+        wanted, edits = self.words[item], int(self.edits[item])
+        own = np.zeros(len(self.vocabulary) + 1, bool)
+        own[wanted] = True
+        span = np.arange(len(wanted) + 5 * edits)[:, None] - edits
+        out = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        for part in np.array_split(places, len(places) * len(span) // TABLE_CELLS + 1):
+            at = part + span
+            text = np.where((at >= first[part]) & (at < last[part]), words[np.clip(at, 0, len(words) - 1)], 0)
+            enough = np.count_nonzero(own[text], axis=0) >= len(wanted) - edits
+            part, at = part[enough], at[:4 * edits + 1, enough]
+            if not len(part):
+                continue
+            distance = _distances_by_start(wanted, text[:, enough])[:4 * edits + 1]
+            distance[(at < first[part]) | (at >= last[part])] = len(wanted) + 1
+            best = distance.argmin(0), np.arange(len(part))
+            good = distance[best] <= edits
+            out.append((at[best][good], distance[best][good]))
+        return np.concatenate([o[0] for o in out]), np.concatenate([o[1] for o in out])
+
+
+def _distances_by_start(item: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Least edit distance of ``item`` to a stretch from each row of ``texts``, which has one text per column."""
+    # Read backwards, a stretch may begin anywhere and the last line of the table has its start.
+    texts = texts[::-1].astype(np.int32)
+    line = np.arange(len(texts) + 1, dtype=np.int32)[:, None]
+    row = np.zeros((len(texts) + 1, texts.shape[1]), np.int32)
+    for i, word in enumerate(item[::-1]):
+        new = np.empty_like(row)
+        new[0] = i + 1
+        new[1:] = np.minimum(row[:-1] + (texts != word), row[1:] + 1)
+        row = np.minimum.accumulate(new - line, axis=0) + line
+    return row[::-1]
 
 
 def edit_distances(item: np.ndarray, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,12 +190,7 @@ def _best_per_text(index: ItemIndex, data: np.ndarray, offsets: np.ndarray) -> I
     """``text, item, distance, start, end`` of the closest match of each item in each text, in code points."""
     starts, ends, bounds = word_spans(data, offsets, NOT_WORD)
     words = index.numbers(word_hashes(data, starts, ends))
-    text_end = np.repeat(bounds[1:], np.diff(bounds))
-    best: dict[tuple[int, int], tuple[int, int, int]] = {}
-    for start, end, item, distance in index.search(words, text_end):
-        place = (int(np.searchsorted(bounds, start, "right")) - 1, item)
-        best[place] = min(best.get(place, (distance, start, end)), (distance, start, end))
-    for (text, item), (distance, start, end) in best.items():
+    for text, item, distance, start, end in index.search(words, bounds):
         low, high = starts[start], ends[max(end - 1, start)]
         leads = (data[offsets[text]:high] & 0xC0) != 0x80
         yield text, item, distance, int(leads[:low - offsets[text]].sum()), int(leads.sum())
