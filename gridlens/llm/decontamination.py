@@ -1,8 +1,9 @@
 """Benchmark decontamination: documents that hold a benchmark item, also a slightly edited one.
 
 A text matches an item where some stretch of it turns into the item by at most ``TOLERANCE``
-edits per item word (a word put in, left out or replaced).  Case, punctuation and line
-breaks do not count.  Every match is found, in three steps:
+edits per item word (a word put in, left out or replaced).  Items of fewer than ``LEAST_WORDS``
+words match only word for word.  Case, punctuation and line breaks do not count; in scripts
+written without spaces, such as Chinese, each character is a word.  Every match is found, in three steps:
 
 * An item that may have ``k`` edits is cut into ``k + 1`` pieces.  Each edit touches one piece
   at most, so every match holds some piece word for word; the pieces are looked up by hash.
@@ -23,11 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from gridlens.llm.tables import free_names, whole_text, written
-from gridlens.llm.text_blocks import NOT_WORD, blocks, word_hashes, word_spans
+from gridlens.llm.text_blocks import blocks, spoken_word_spans, word_hashes
 from gridlens.session import ship_package
 
 TOLERANCE = 0.2
-# Items with fewer words would match by chance and are not searched for.
+# Items with fewer words would match by chance if they could have edits.
 LEAST_WORDS = 8
 ITEMS_PER_PASS = 20_000
 # Cells of the edit distance tables that are filled together.
@@ -36,7 +37,7 @@ TABLE_CELLS = 4_000_000
 
 def allowed_edits(words: int) -> int:
     """How many edits a match of an item of so many words may have."""
-    return int(TOLERANCE * words)
+    return int(TOLERANCE * words) if words >= LEAST_WORDS else 0
 
 
 def _sequence_keys(words: np.ndarray, size: int) -> np.ndarray:
@@ -55,7 +56,7 @@ class ItemIndex:
         self.ids, self.words = [], []
         for name, text in zip(ids, texts):
             hashes = _words(pa.array([text]))[0]
-            if len(hashes) >= LEAST_WORDS:
+            if len(hashes):
                 self.ids.append(name)
                 self.words.append(hashes)
         self.vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.words]))
@@ -180,7 +181,7 @@ def edit_distances(item: np.ndarray, words: np.ndarray, starts: np.ndarray, ends
 def _words(texts: pa.Array) -> list[np.ndarray]:
     out = []
     for _, _, data, offsets in blocks(texts):
-        starts, ends, bounds = word_spans(data, offsets, NOT_WORD)
+        starts, ends, bounds = spoken_word_spans(data, offsets)
         hashes = word_hashes(data, starts, ends)
         out += [hashes[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
     return out
@@ -188,7 +189,7 @@ def _words(texts: pa.Array) -> list[np.ndarray]:
 
 def _best_per_text(index: ItemIndex, data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
     """``text, item, distance, start, end`` of the closest match of each item in each text, in code points."""
-    starts, ends, bounds = word_spans(data, offsets, NOT_WORD)
+    starts, ends, bounds = spoken_word_spans(data, offsets)
     words = index.numbers(word_hashes(data, starts, ends))
     for text, item, distance, start, end in index.search(words, bounds):
         low, high = starts[start], ends[max(end - 1, start)]
@@ -200,8 +201,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, distance, start, end, text_key``: the closest place of each item in each document.
 
     ``distance`` counts word edits; ``start`` and ``end`` are code points of the text.  Documents
-    without a match give no row, nor do null or empty texts.  Items that are null or shorter than
-    ``LEAST_WORDS`` words are not searched for; repeated items are reported one by one.
+    without a match give no row, nor do null or empty texts.  Items that are null or hold no
+    word have nothing to search for; repeated items are reported one by one.
     Repeated documents give repeated rows.
     """
     spark = docs.sparkSession

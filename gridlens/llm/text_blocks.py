@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -16,6 +17,12 @@ LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np
 SPACE = (_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13))
 # White space and every other ASCII byte that is no letter or digit.
 NOT_WORD = (_BYTES < 48) | ((_BYTES > 57) & (_BYTES < 65)) | ((_BYTES > 90) & (_BYTES < 97)) | ((_BYTES > 122) & (_BYTES < 128))
+# Scripts written without spaces between words: Thai and Lao, Myanmar, Khmer, Tai scripts, Balinese, Kana and
+# Bopomofo, Han, Javanese.
+UNSPACED = [(0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x1B00, 0x1B7F),
+            (0x3005, 0x3007), (0x3040, 0x312F), (0x31A0, 0x31BF), (0x31F0, 0x31FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF),
+            (0xA980, 0xA9DF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF)]
+_GAP, _LETTER, _ALONE, _MARK = range(4)
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -92,3 +99,50 @@ def word_spans(data: np.ndarray, offsets: np.ndarray,
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word with A-Z taken as a-z."""
     return mix(span_hashes(prefix_hashes(LOWER[data]), starts, ends))
+
+
+@lru_cache(maxsize=1)
+def _character_kinds() -> np.ndarray:
+    """By code point: between words, part of a word, a word alone, or a mark on such a character."""
+    kinds = np.full(0x110000, _LETTER, np.uint8)
+    kinds[:128] = np.where(NOT_WORD[:128], _GAP, _LETTER)
+    for low, high in UNSPACED:
+        kinds[low:high + 1] = _ALONE
+    for code in range(128, 0x20000):
+        category = unicodedata.category(chr(code))
+        if category[0] in "PZ" or category in ("Cc", "Cf"):
+            kinds[code] = _GAP
+        elif category[0] == "M" and kinds[code] == _ALONE:
+            kinds[code] = _MARK
+    return kinds
+
+
+def spoken_word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``word_spans``, between white space and punctuation of any script.
+
+    In scripts written without spaces every character, with its marks, is a word.
+    """
+    wide = np.flatnonzero(data >= 0xC0)
+    if not len(wide):
+        return word_spans(data, offsets, NOT_WORD)
+    lead = data[wide].astype(np.int32)
+    size = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+    code = lead & (0x7F >> size)
+    kind = _character_kinds()[data & 0x7F]
+    for i in (1, 2, 3):
+        more = size > i
+        code[more] = code[more] << 6 | (data[wide[more] + i] & 0x3F)
+    found = _character_kinds()[code]
+    for i in range(4):
+        more = size > i
+        kind[wide[more] + i] = found[more]
+    word = kind != _GAP
+    first = word.copy()
+    first[1:] &= ~(word[:-1] & ((kind[1:] == _MARK) | ((kind[1:] == _LETTER) & (kind[:-1] == _LETTER))
+                                | ((data[1:] & 0xC0) == 0x80)))
+    edges = offsets[(offsets > 0) & (offsets < len(data))]
+    first[edges] = word[edges]
+    last = word.copy()
+    last[:-1] &= first[1:] | ~word[1:]
+    starts = np.flatnonzero(first)
+    return starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets)
