@@ -24,7 +24,8 @@ PATTERNS = {
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 # Least entropy in bits of the best window, by the narrowest character class that holds the run.
-HEX_BITS, MIXED_BITS = 3.0, 3.7
+# Fewer symbols repeat sooner, so random keys of a narrow class have less entropy in a window.
+HEX_BITS, ONE_CASE_BITS, MIXED_BITS = 3.0, 3.4, 3.7
 # Runs that look random and are no secrets: UUIDs, dates and plain numbers, file paths, placeholders.
 ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^[0-9_/=+-]+$|^/?([a-z0-9_-]+/){2,}"
            r"|(?i:example|placeholder|changeme|xxxx|0123456|abcdef)")
@@ -71,9 +72,9 @@ def window_entropy(run: Column, window: int = WINDOW) -> Column:
 
 def _suspicious(run: Column) -> Column:
     """A run whose entropy is too high for its character class and that no rule allows."""
-    plain = run.rlike("^[0-9a-f]+$")
     mixed = run.rlike("[0-9]") & run.rlike("[A-Za-z]")
-    bits = F.when(plain, F.lit(HEX_BITS)).otherwise(F.lit(MIXED_BITS))
+    bits = (F.when(run.rlike("^[0-9a-fA-F]+$"), F.lit(HEX_BITS))
+            .when(run.rlike("^([0-9a-z]+|[0-9A-Z]+)$"), F.lit(ONE_CASE_BITS)).otherwise(F.lit(MIXED_BITS)))
     return F.when(mixed & ~run.rlike(ALLOWED), window_entropy(run) >= bits).otherwise(False)
 
 
