@@ -26,9 +26,14 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 # Least entropy in bits of the best window, by the narrowest character class that holds the run.
 # Fewer symbols repeat sooner, so random keys of a narrow class have less entropy in a window.
 HEX_BITS, ONE_CASE_BITS, MIXED_BITS = 3.0, 3.4, 3.7
-# Runs that look random and are no secrets: UUIDs, dates and plain numbers, file paths, placeholders.
-ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^[0-9_/=+-]+$|^/?([a-z0-9_-]+/){2,}"
+# Runs that look random and are no secrets: UUIDs, dates and plain numbers, placeholders.
+ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^[0-9_/=+-]+$"
            r"|(?i:example|placeholder|changeme|xxxx|0123456|abcdef)")
+# Paths start with two lower-case segments.  Their plain names (words and numbers) are no secrets; what stands
+# between these is judged by itself.
+PATH = "^/?([a-z0-9_-]+/){2,}"
+_NAME = "([A-Za-z]+[0-9]*|[0-9]+)"
+PLAIN_SEGMENT = f"(?<![^/]){_NAME}([_-]+{_NAME})*(?![^/])"
 
 
 def _spans(text: Column, found: Column, gaps: Column, judged: Column, least: int, kind: str, rank: int) -> Column:
@@ -71,6 +76,12 @@ def window_entropy(run: Column, window: int = WINDOW) -> Column:
 
 
 def _suspicious(run: Column) -> Column:
+    """Whether a run, or what is no plain name in a path, looks like a secret."""
+    parts = F.when(run.rlike(PATH), F.split(run, PLAIN_SEGMENT, -1)).otherwise(F.array(run))
+    return F.exists(F.transform(parts, lambda p: F.when(run.rlike(PATH), F.btrim(p, F.lit("/"))).otherwise(p)), _random)
+
+
+def _random(run: Column) -> Column:
     """A run whose entropy is too high for its character class and that no rule allows."""
     mixed = run.rlike("[0-9]") & run.rlike("[A-Za-z]")
     bits = (F.when(run.rlike("^[0-9a-fA-F]+$"), F.lit(HEX_BITS))
