@@ -11,6 +11,8 @@ offsets.  Neighbouring windows with one anchor form a run.
   merge sort.  Two suffixes are compared by their common extension, which a binary search
   over prefix polynomial hashes finds in a logarithmic number of steps; neighbours that
   agree on ``LENGTH`` bytes are then checked byte by byte.
+* Where an anchor has very many different runs, as in a passage that many texts quote, each
+  window is hashed instead and the hashes are counted, so no task has to hold all these runs.
 
 Texts that are equal as a whole are repeated as a whole and enter the search only once.
 """
@@ -30,9 +32,8 @@ from gridlens.session import ship_package
 
 LENGTH = 200
 GRAM = 32
-# Anchors with more runs than this are split by the offset of the windows.
+# The windows of anchors with more runs than this are counted by hash.
 HOT_RUNS = 256
-OFFSETS_PER_SPLIT = 8
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -225,7 +226,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut_out(key: str):
-    """A function for the bytes of the wanted runs, split for anchors with many runs."""
+    """A function for the bytes of the wanted runs."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: dict[str, list] = {name: [] for name in ("cell", "text_key", "start", "windows", "lead", "bytes")}
@@ -233,11 +234,10 @@ def _cut_out(key: str):
             for name, text, runs in zip(*(batch.column(c).to_pylist() for c in (key, "text", "found_runs"))):
                 data = text.encode("utf-8")
                 for run in runs:
-                    for row in _split_run(run):
-                        part = data[row[1]:row[1] + row[2] - 1 + LENGTH]
-                        for column, value in zip(out.values(), (row[0], name, *row[1:], part)):
-                            column.append(value)
-                        size += len(part)
+                    part = data[run["start"]:run["start"] + run["windows"] - 1 + LENGTH]
+                    for column, value in zip(out.values(), (run["anchor"], name, run["start"], run["windows"], run["lead"], part)):
+                        column.append(value)
+                    size += len(part)
                 if size > 16 << 20:
                     yield _cut_batch(out)
                     out, size = {name: [] for name in out}, 0
@@ -245,16 +245,19 @@ def _cut_out(key: str):
     return cut
 
 
-def _split_run(run: dict) -> Iterator[tuple[int, int, int, int]]:
-    """``cell, start, windows, lead`` of a run, or of its parts whose windows have anchor offsets of one range."""
-    start, windows, lead, anchor = run["start"], run["windows"], run["lead"], run["anchor"]
-    if not run["hot"]:
-        yield anchor, start, windows, lead
-        return
-    while windows:
-        now = min(windows, lead % OFFSETS_PER_SPLIT + 1)
-        yield hash((anchor, lead // OFFSETS_PER_SPLIT)), start, now, lead
-        start, windows, lead = start + now, windows - now, lead - now
+def _hash_windows(key: str):
+    """A function for the hashes of all windows of the wanted runs."""
+    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, text, runs in zip(*(batch.column(c) for c in (key, "text", "found_runs"))):
+                prefix, runs = prefix_hashes(np.frombuffer(text.as_py().encode("utf-8"), np.uint8)), runs.as_py()
+                at = np.concatenate([np.arange(r["start"], r["start"] + r["windows"]) for r in runs])
+                anchor = np.repeat([r["anchor"] for r in runs], [r["windows"] for r in runs])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(at), name.as_py())), pa.array(at), pa.array(anchor),
+                     pa.array(mix(span_hashes(prefix, at, at + LENGTH)).view(np.int64))],
+                    names=["text_key", "low", "anchor", "window"])
+    return hashes
 
 
 def _cut_batch(out: dict[str, list]) -> pa.RecordBatch:
@@ -274,14 +277,25 @@ def repeated_stretches(docs: DataFrame, key: str) -> DataFrame:
     runs = written(runs.where("same > 1 or kinds > 1"), "runs")
     repeated = runs.where("same > 1").select("text_key", F.col("start").alias("low"),
                                              (F.col("start") + F.col("windows") - 1 + LENGTH).alias("high"))
-    wanted = runs.where("kinds > 1 and number = 1").groupBy("text_key").agg(F.collect_list(F.struct(
-        "start", "windows", "lead", "anchor", (F.col("kinds") > HOT_RUNS).alias("hot"))).alias("runs"))
-    # The whole rows go to this join, so that its shuffle of the texts serves the last join too.
-    cut = docs.join(wanted.toDF(key, "found_runs"), key).mapInArrow(
+    wanted = runs.where("kinds > 1 and number = 1")
+
+    def with_runs(chosen: DataFrame) -> DataFrame:
+        # The whole rows go to this join, so that its shuffle of the texts serves the last join too.
+        listed = chosen.groupBy("text_key").agg(F.collect_list(F.struct("start", "windows", "lead", "anchor")))
+        return docs.join(listed.toDF(key, "found_runs"), key)
+
+    cut = with_runs(wanted.where(F.col("kinds") <= HOT_RUNS)).mapInArrow(
         _cut_out(key), "cell long, text_key long, start long, windows int, lead int, bytes binary")
     compared = cut.repartition("cell").sortWithinPartitions("cell").mapInArrow(
         _compare, "text_key long, low long, high long")
-    return repeated.union(compared)
+    windows = written(with_runs(wanted.where(F.col("kinds") > HOT_RUNS)).mapInArrow(
+        _hash_windows(key), "text_key long, low long, anchor long, window long"), "windows")
+    # One place may be listed twice when its text stands in the table twice, so places are told apart.
+    place = F.xxhash64("text_key", "low")
+    several = windows.groupBy("anchor", "window").agg(F.min(place).alias("one"), F.max(place).alias("other")).where("one < other")
+    counted = windows.join(several, ["anchor", "window"], "left_semi").select(
+        "text_key", "low", (F.col("low") + LENGTH).alias("high"))
+    return repeated.union(compared).union(counted)
 
 
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
