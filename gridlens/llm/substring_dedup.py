@@ -43,8 +43,8 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     padded[:len(values)] = values
     table = padded.reshape(-1, width)
     ahead = np.minimum.accumulate(table, axis=1).ravel()
-    back = np.minimum.accumulate(table[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(back[:n], ahead[width - 1:width - 1 + n])
+    np.minimum.accumulate(table[:, ::-1], axis=1, out=table[:, ::-1])
+    return np.minimum(padded[:n], ahead[width - 1:width - 1 + n])
 
 
 def window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -52,25 +52,26 @@ def window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]
     if len(data) < LENGTH:
         return tuple(np.zeros(0, np.int64) for _ in range(4)) + (np.zeros(0, np.uint64),) * 2
     prefix = prefix_hashes(data)
-    at = np.arange(len(data) - GRAM + 1)
-    grams = mix(span_hashes(prefix, at, at + GRAM))
+    grams = mix((prefix[GRAM:] - prefix[:-GRAM]) * powers(len(prefix), inverse=True)[:len(prefix) - GRAM])
     # The position in the low half makes the leftmost of equal hashes the anchor.
-    anchor = _sliding_least((grams >> np.uint64(32) << np.uint64(32)) | at.astype(np.uint64), LENGTH - GRAM + 1)
+    anchor = _sliding_least((grams >> np.uint64(32) << np.uint64(32)) | np.arange(len(grams), dtype=np.uint64), LENGTH - GRAM + 1)
     anchor = (anchor & np.uint64(0xFFFFFFFF)).astype(np.int64)
     sizes = np.diff(offsets)
     inside = np.ones(len(anchor), bool)
     ends = offsets[1:][sizes > 0]
     for low, high in zip(np.maximum(np.maximum(ends - LENGTH + 1, 0), offsets[:-1][sizes > 0]), ends):
         inside[low:high] = False
-    starts = np.flatnonzero(inside)
-    if not len(starts):
+    if not inside.any():
         return window_runs(data[:0], offsets)
-    text = np.searchsorted(offsets, starts, "right") - 1
-    new = np.ones(len(starts), bool)
-    new[1:] = (anchor[starts[1:]] != anchor[starts[:-1]]) | (text[1:] != text[:-1])
-    first = np.flatnonzero(new)
-    begin, windows = starts[first], np.diff(np.append(first, len(starts)))
-    return (text[first], begin - offsets[text[first]], windows, anchor[begin] - begin, grams[anchor[begin]],
+    # Windows of two texts are never neighbours, as those across the border are left out.
+    joined = inside[1:] & inside[:-1] & (anchor[1:] == anchor[:-1])
+    first, last = inside.copy(), inside.copy()
+    first[1:] &= ~joined
+    last[:-1] &= ~joined
+    begin = np.flatnonzero(first)
+    windows = np.flatnonzero(last) - begin + 1
+    text = np.searchsorted(offsets, begin, "right") - 1
+    return (text, begin - offsets[text], windows, anchor[begin] - begin, grams[anchor[begin]],
             mix(span_hashes(prefix, begin, begin + windows - 1 + LENGTH)))
 
 
