@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from gridlens.llm import (decontamination, exact_dedup, jaccard_join, language_id, main_text, packing, quality, secrets,
-                          sharding, substring_dedup)
+from gridlens.llm import (decontamination, exact_dedup, fill_in_middle, jaccard_join, language_id, license_scan,
+                          main_text, manifest, packing, quality, secrets, sharding, substring_dedup)
 
 # Score from which a document counts as good.
 GOOD_QUALITY = 0.3
@@ -107,3 +108,45 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     pages = _table(spark, source_dir, "pages").select("page_id", "url", "html")
     return main_text.extract_main_text(pages, main_text.train(pages)).select(
         "page_id", "url", F.col("main_text").alias("text"), F.char_length("main_text").cast("long").alias("n_chars"))
+
+
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licenses that every document names or contains; the score is the largest share found of any license text or name."""
+    found = license_scan.find_licenses(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    named = F.filter("license_spans", lambda s: s["named"])
+
+    def labels(spans: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda s: s["label"]))), ",")
+
+    starts = F.transform(named, lambda s: s["start"])
+    return found.select("doc_id", "n_words", F.size(named).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+                        F.array_max(starts).alias("last_word"), labels(named).alias("base_labels"),
+                        labels(F.col("license_spans")).alias("labels"),
+                        F.coalesce(F.array_max(F.transform("license_spans", lambda s: s["coverage"])), F.lit(0.0)).alias("score"))
+
+
+def document_proofs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Proof of every document against the root of the table, tried on a changed text for a third of them.
+
+    The change lower-cases A-Z, so a document without capitals still leads to the root.
+    """
+    docs = _table(spark, source_dir, "documents")
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    seen = manifest.row_digest(*[lower if c == "text" else F.col(c) for c in manifest.FIELDS])
+    proofs = manifest.extract_proofs(manifest.build_manifest(
+        docs.withColumn("seen_leaf", F.when(changed, seen)), keep=("doc_id", "seen_leaf")))
+    beside = F.array_join(F.transform("proof", lambda s: F.concat(s["before"], s["after"])), "")
+    folded = manifest.folded_root(F.coalesce("row.seen_leaf", "leaf"), F.col("proof"))
+    return (proofs.select("row.doc_id", "leaf", "subroot", "root", F.sha2(beside.cast("binary"), 256).alias("proof_sha256"),
+                          folded.alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def middle_filling(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Half of the documents rearranged for fill-in-the-middle training, with a check that each can be restored."""
+    out = fill_in_middle.fill_in_middle(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    restored = fill_in_middle.original_text(F.col("fim_text"), F.col("fim_form"))
+    return out.select("doc_id", F.col("n_tokens").alias("n"), F.col("fim_form").alias("form"), "prefix_chars",
+                      "middle_chars", F.sha2(F.col("fim_text").cast("binary"), 256).alias("output_sha256"),
+                      F.sha2(restored.cast("binary"), 256).alias("restored_sha256"))
