@@ -14,9 +14,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import MinMaxScaler
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
@@ -42,21 +41,37 @@ def load_profiles(facts: DataFrame, axis: DataFrame, value: str = "pap_r") -> Da
 
     Facts are summed per customer and day (partial aggregation absorbs customers with
     many rows per day), then pivoted on the day index with the axis as explicit pivot
-    values, so each customer's row is built from at most one value per day.
+    values, so each customer's row is built from at most one value per day.  Facts on
+    other dates count for nothing, but their customers have a profile all the same.
+    The axis has one row per calendar day, which bounds what is broadcast.
     """
     n = axis.count()
     daily = (facts.groupBy("yc_id", "data_date").agg(F.sum(value).alias("v"))
-             .join(axis, "data_date"))
+             .join(F.broadcast(axis), "data_date", "left"))
     wide = daily.groupBy("yc_id").pivot("day_index", list(range(n))).agg(F.first("v"))
     cells = [F.coalesce(F.col(f"`{i}`"), F.lit(0.0)) for i in range(n)]
     return wide.select("yc_id", F.array(*cells).alias("profile"))
 
 
-def scale_profiles(profiles: DataFrame) -> DataFrame:
-    """Min-max scale each day across customers; a day equal for everyone becomes 0.5."""
-    vec = profiles.select("yc_id", array_to_vector("profile").alias("profile_vec"))
-    model = MinMaxScaler(inputCol="profile_vec", outputCol="scaled_vec").fit(vec)
-    return model.transform(vec).select("yc_id", vector_to_array("scaled_vec").alias("scaled"))
+def day_bounds(profiles: DataFrame) -> DataFrame:
+    """One row with the lowest and the highest value of every day over all profiles."""
+    day = F.posexplode("profile").alias("day", "v")
+    bounds = profiles.select(day).groupBy("day").agg(F.min("v").alias("low"), F.max("v").alias("high"))
+    return bounds.agg(F.sort_array(F.collect_list(F.struct("day", "low", "high"))).alias("b")).select(
+        F.transform("b", lambda d: d["low"]).alias("low"), F.transform("b", lambda d: d["high"]).alias("high"))
+
+
+def scale_profiles(profiles: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
+    """Scale each day by its lowest and highest value; a day equal for everyone becomes 0.5.
+
+    The values are those of ``profiles`` or, for customers who come later, the saved
+    ``bounds`` of the run they join; what lies outside is not clipped.
+    """
+    row = (day_bounds(profiles) if bounds is None else bounds).first()
+    low, span = F.lit(row["low"]), F.lit([b - a for a, b in zip(row["low"], row["high"])])
+    rise = F.zip_with("profile", low, lambda v, a: v - a)
+    scaled = F.zip_with(rise, span, lambda r, s: F.when(s == 0, F.lit(0.5)).otherwise(r / s))
+    return profiles.select("yc_id", scaled.alias("scaled"))
 
 
 def _nearest(centers: np.ndarray):
@@ -72,43 +87,44 @@ def _nearest(centers: np.ndarray):
     return nearest
 
 
+def assign_segments(scaled: DataFrame, centers: np.ndarray) -> DataFrame:
+    """Each customer with the segment whose centre is nearest; row i of ``centers`` is segment i."""
+    return scaled.select("yc_id", _nearest(centers)("scaled").alias("cluster"))
+
+
 def fit_segments(scaled: DataFrame, k: int = 3, seed: int = 1, max_iter: int = 20,
-                 tol: float = 1e-4, polish_rounds: int = 50) -> tuple[DataFrame, np.ndarray, KMeansModel]:
-    """Cluster scaled profiles and return ``(assignments, centres, model)``.
+                 tol: float = 1e-4, polish_rounds: int = 50) -> np.ndarray:
+    """Cluster scaled profiles and return the centres, row i for segment i.
 
     MLlib's K-Means (k-means|| initialisation, Lloyd iterations) finds the segments;
     further Lloyd rounds then run until no centre moves, so that every customer is
     nearest to the mean of its own segment and the returned centres are exactly those
     means.  Each round is one distributed pass over the cached profiles with the k
-    centres shipped in the task closure.  Ids are renumbered by centre level.
+    centres shipped in the task closure.  Segments are numbered by centre level.
     """
-    vec = scaled.select("yc_id", "scaled", array_to_vector("scaled").alias("features")).persist()
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
-                   predictionCol="raw_cluster").fit(vec)
-    centers = np.array([np.asarray(c) for c in model.clusterCenters()])
-    assigned = None
-    for _ in range(polish_rounds):
-        assigned = vec.withColumn("raw_cluster", _nearest(centers)("scaled"))
-        rows = (assigned.groupBy("raw_cluster").agg(Summarizer.mean(F.col("features")).alias("m"))
-                .collect())
-        new = centers.copy()
-        for r in rows:
-            new[r.raw_cluster] = r.m.toArray()
-        moved = float(np.max(np.abs(new - centers)))
-        centers = new
-        if moved == 0.0:
-            break
-    else:
-        raise RuntimeError(f"segments still move after {polish_rounds} rounds")
-    order = np.argsort(centers.mean(axis=1), kind="stable")
+    vec = scaled.select("scaled", array_to_vector("scaled").alias("features")).persist()
+    try:
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features",
+                       predictionCol="raw_cluster").fit(vec)
+        centers = np.array([np.asarray(c) for c in model.clusterCenters()])
+        for _ in range(polish_rounds):
+            rows = (vec.groupBy(_nearest(centers)("scaled").alias("raw_cluster"))
+                    .agg(Summarizer.mean(F.col("features")).alias("m")).collect())
+            new = centers.copy()
+            for r in rows:
+                new[r.raw_cluster] = r.m.toArray()
+            moved = float(np.max(np.abs(new - centers)))
+            centers = new
+            if moved == 0.0:
+                break
+        else:
+            raise RuntimeError(f"segments still move after {polish_rounds} rounds")
+    finally:
+        vec.unpersist()
     ids = THREE_SEGMENT_IDS if k == 3 else list(range(k))
-    renumber = {int(raw): int(ids[rank]) for rank, raw in enumerate(order)}
-    mapping = F.create_map(*[x for raw, new in renumber.items() for x in (F.lit(raw), F.lit(new))])
-    assignments = assigned.select("yc_id", mapping[F.col("raw_cluster")].cast("int").alias("cluster"))
     final = np.zeros_like(centers)
-    for raw, new in renumber.items():
-        final[new] = centers[raw]
-    return assignments, final, model
+    final[ids] = centers[np.argsort(centers.mean(axis=1), kind="stable")]
+    return final
 
 
 def centers_long(spark, centers: np.ndarray, axis: DataFrame) -> DataFrame:

@@ -208,9 +208,10 @@ def train_forests(series: DataFrame, out: str) -> None:
 
 
 def forest_models(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Saved forest models of ``source_dir``'s series (trained once per application)."""
+    """Saved forest models of ``source_dir``'s series, trained once and kept for later applications."""
     series = read_series(spark, source_dir)
-    path = materialize(spark, f"forest_models/{source_version(spark, source_dir)}", lambda p: train_forests(series, p))
+    path = materialize(spark, f"forest_models/{source_version(spark, source_dir)}", lambda p: train_forests(series, p),
+                       keep=True)
     return read_table(spark, path)
 
 
@@ -315,6 +316,13 @@ def _trainable(series: DataFrame, kind: str) -> DataFrame:
             .filter("n_train > 0 and n_test > 0").select(*KEY))
 
 
+def _forecasts(history: DataFrame, models: DataFrame, kind: str, partitions: int, horizon: int) -> DataFrame:
+    """Served history, fitted history and forecast of every series in ``history``; each needs a saved model."""
+    fn = _serve_forest(horizon) if kind == "rf" else _serve_lstm(horizon)
+    return (by_series(history, partitions).groupBy(*KEY).cogroup(by_series(models, partitions).groupBy(*KEY))
+            .applyInPandas(fn, SERVICE_SCHEMA))
+
+
 def _serve(spark: SparkSession, source_dir: str, kind: str, horizon: int = S.HORIZON) -> DataFrame:
     """Run the forecast service of one model kind over every eligible series (built once).
 
@@ -325,20 +333,13 @@ def _serve(spark: SparkSession, source_dir: str, kind: str, horizon: int = S.HOR
         series = read_series(spark, source_dir)
         n = series_partitions(series)
         hist = _eligible_history(series, n)
-        if kind == "rf":
-            models = forest_models(spark, source_dir)
-            fn = _serve_forest(horizon)
-        else:
-            models = lstm_models(spark, source_dir)
-            fn = _serve_lstm(horizon)
+        models = forest_models(spark, source_dir) if kind == "rf" else lstm_models(spark, source_dir)
         served = models.select(*KEY).union(_trainable(series, kind)).distinct()
         known = hist.join(served, KEY, "left_semi")
         history = hist.join(served, KEY, "left_anti").select(
             *KEY, "data_date", F.lit("actual").alias("kind"), F.lit(None).cast("int").alias("step"),
             F.col("value").cast("double").alias("value"))
-        out = (by_series(known, n).groupBy(*KEY).cogroup(by_series(models, n).groupBy(*KEY))
-               .applyInPandas(fn, SERVICE_SCHEMA))
-        write_table(out.unionByName(history), path)
+        write_table(_forecasts(known, models, kind, n, horizon).unionByName(history), path)
     return read_table(spark, materialize(spark, f"{kind}_service/{source_version(spark, source_dir)}", build))
 
 
@@ -437,9 +438,10 @@ def train_lstms(series: DataFrame, out: str, units: int = LSTM_UNITS, epochs: in
 
 
 def lstm_models(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Saved LSTM weights of ``source_dir``'s series (trained once per application)."""
+    """Saved LSTM weights of ``source_dir``'s series, trained once and kept for later applications."""
     series = read_series(spark, source_dir)
-    path = materialize(spark, f"lstm_models/{source_version(spark, source_dir)}", lambda p: train_lstms(series, p))
+    path = materialize(spark, f"lstm_models/{source_version(spark, source_dir)}", lambda p: train_lstms(series, p),
+                       keep=True)
     return read_table(spark, path)
 
 
@@ -468,7 +470,7 @@ def lstm_one_step(spark: SparkSession, source_dir: str) -> DataFrame:
     n = series_partitions(series)
     seqs = S.sliding_sequences(scaled_split(series)).filter(F.col("split") == "test")
     models = lstm_models(spark, source_dir)
-    known = seqs.join(models.select(*KEY), KEY, "left_semi")
+    known = seqs.join(_trainable(series, "lstm"), KEY, "left_semi")
     return (by_series(known, n).groupBy(*KEY).cogroup(by_series(models, n).groupBy(*KEY))
             .applyInPandas(_lstm_one_step,
                            "area_code string, level1 string, data_date date, actual double, predicted double"))
@@ -518,6 +520,59 @@ def lstm_recursive_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select(*KEY, "step", "data_date", round2("value").alias("predicted"))
 
 
+# ---------------------------------------------------------------- saved forecasters
+
+
+def save_forecasters(series: DataFrame, out: str) -> None:
+    """Train both forecasters of every series and write them below ``out``.
+
+    ``rf`` and ``lstm`` hold the models with their scalers; ``trained`` lists the series
+    that must have one, so that a model lost later is noticed.
+    """
+    train_forests(series, f"{out}/rf")
+    train_lstms(series, f"{out}/lstm")
+    kinds = [_trainable(series, kind).withColumn("model_type", F.lit(kind)) for kind in MODEL_NAMES]
+    write_table(kinds[0].unionByName(kinds[1]), f"{out}/trained")
+
+
+def forecast_with_saved(series: DataFrame, run: str, horizon: int = S.HORIZON) -> DataFrame:
+    """Forecast each series with the models saved in ``run``; nothing is trained.
+
+    ``series`` is the history to continue.  Series with fewer than 30 dates, and those the
+    run has no model for, give no rows; a series that was trained and whose model is missing
+    is an error.  Returns the series key, ``model_type, step, data_date, value``.
+    """
+    spark = series.sparkSession
+    n = series_partitions(series)
+    history, trained = _eligible_history(series, n), read_table(spark, f"{run}/trained")
+    out = None
+    for kind in MODEL_NAMES:
+        known = history.join(trained.filter(F.col("model_type") == kind), KEY, "left_semi")
+        rows = (_forecasts(known, read_table(spark, f"{run}/{kind}"), kind, n, horizon).filter(F.col("kind") == "forecast")
+                .select(*KEY, F.lit(kind).alias("model_type"), "step", "data_date", "value"))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+# Last day that the backtested forecasters know.
+BACKTEST_END = dt.date(2021, 3, 31)
+
+
+def saved_forecaster_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """30-day forecasts of forecasters saved at the end of March, beside what then happened.
+
+    The first run trains on the rows up to ``BACKTEST_END`` and saves the models under a name
+    of their own; every later run, also in another application, only loads them.
+    """
+    series = read_series(spark, source_dir)
+    past = series.filter(F.col("data_date") <= F.lit(BACKTEST_END))
+    run = materialize(spark, f"forecasters/{BACKTEST_END}/{source_version(spark, source_dir)}",
+                      lambda path: save_forecasters(past, path), keep=True)
+    actual = S.served_history(series).withColumnRenamed("value", "actual")
+    return (forecast_with_saved(past, run).join(actual, [*KEY, "data_date"], "left")
+            .select(*KEY, "model_type", "step", "data_date", round2("value").alias("predicted"), "actual"))
+
+
 # ---------------------------------------------------------------- trend and comparison
 
 

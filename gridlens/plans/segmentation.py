@@ -2,14 +2,16 @@
 
 One segmentation run per source and application: it loads the customer daily facts,
 builds and scales load profiles, clusters them and writes the assignments, the centre
-curves, the segment sizes, the centre document (one JSON file) and the fitted model.
+curves, the segment sizes, the centre document (one JSON file) and the fitted model,
+which can place customers who join later.
 Profiles and scaled profiles are written as tables of their own, so the queries on them
 and the clustering all read the same run without recomputing the pivot.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, types as T
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from gridlens.operators import center_docs, segments
 from gridlens.operators.customers import backfill_cluster_type
@@ -33,24 +35,30 @@ def write_profiles(spark: SparkSession, facts: DataFrame, out: str) -> None:
 
 
 def write_scaled(spark: SparkSession, profiles_dir: str, out: str) -> None:
-    """Write the load curves scaled per day across customers (``out/scaled``)."""
-    write_table(segments.scale_profiles(read_table(spark, f"{profiles_dir}/profiles")), f"{out}/scaled")
+    """Write the load curves scaled per day across customers (``out/scaled``) and each day's ``out/bounds``."""
+    profiles = read_table(spark, f"{profiles_dir}/profiles")
+    write_table(segments.day_bounds(profiles).coalesce(1), f"{out}/bounds")
+    write_table(segments.scale_profiles(profiles, read_table(spark, f"{out}/bounds")), f"{out}/scaled")
 
 
 def write_segments(spark: SparkSession, profiles_dir: str, scaled_dir: str, out: str,
                    k: int = 3, seed: int = 1) -> None:
-    """Cluster the scaled curves and write ``assignments``, ``centers``, ``sizes``,
-    ``document`` (a single JSON file) and ``model`` below ``out``."""
-    axis = read_table(spark, f"{profiles_dir}/axis")
-    assignments, centers, model = segments.fit_segments(read_table(spark, f"{scaled_dir}/scaled"),
-                                                        k=k, seed=seed)
-    write_table(assignments, f"{out}/assignments")
+    """Cluster the scaled curves and write ``model``, ``assignments``, ``centers``, ``sizes``
+    and ``document`` (a single JSON file) below ``out``.
+
+    The model is one row per segment with its published id and its centre; with the axis
+    and the bounds it is all that is needed to place further customers.
+    """
+    axis, scaled = read_table(spark, f"{profiles_dir}/axis"), read_table(spark, f"{scaled_dir}/scaled")
+    centers = segments.fit_segments(scaled, k=k, seed=seed)
+    model = spark.createDataFrame([(i, c.tolist()) for i, c in enumerate(centers)], "cluster int, center array<double>")
+    write_table(model.coalesce(1), f"{out}/model")
+    write_table(segments.assign_segments(scaled, centers), f"{out}/assignments")
     assignments = read_table(spark, f"{out}/assignments")
     write_table(segments.centers_long(spark, centers, axis), f"{out}/centers")
     write_table(segments.segment_sizes(assignments), f"{out}/sizes")
     doc = segments.centers_document(read_table(spark, f"{out}/centers"), read_table(spark, f"{out}/sizes"))
     write_single_json(doc, f"{out}/document")
-    model.write().overwrite().save(f"{out}/model")
 
 
 def segment_customers(spark: SparkSession, facts: DataFrame, out: str, k: int = 3, seed: int = 1) -> None:
@@ -64,6 +72,33 @@ def segment_customers(spark: SparkSession, facts: DataFrame, out: str, k: int =
     write_segments(spark, out, out, out, k=k, seed=seed)
 
 
+def place_customers(spark: SparkSession, facts: DataFrame, run: str) -> DataFrame:
+    """Segments of further customers from the run saved at ``run``, which stays as it is.
+
+    Their curves are taken on the run's date axis and scaled by its bounds; the nearest
+    centre decides.  Customers without facts on the axis have an all-zero curve.
+    """
+    profiles = segments.load_profiles(facts, read_table(spark, f"{run}/axis"))
+    model = read_table(spark, f"{run}/model").orderBy("cluster").collect()
+    scaled = segments.scale_profiles(profiles, read_table(spark, f"{run}/bounds"))
+    return segments.assign_segments(scaled, np.array([r["center"] for r in model]))
+
+
+def segment_new_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Segments of the customers in the customer table and of those who are not in it yet.
+
+    The segmentation runs once over the known customers and is saved; later applications
+    load it.  New customers are placed into it without moving anyone.
+    """
+    facts = loaded_daily_facts(spark, source_dir)
+    users = spark.read.parquet(f"{source_dir}/user_data.parquet").select("yc_id")
+    run = materialize(spark, f"known_segments/{source_version(spark, source_dir)}",
+                      lambda path: segment_customers(spark, facts.join(users, "yc_id", "left_semi"), path), keep=True)
+    new = place_customers(spark, facts.join(users, "yc_id", "left_anti"), run)
+    return (read_table(spark, f"{run}/assignments").withColumn("is_new", F.lit(False))
+            .unionByName(new.withColumn("is_new", F.lit(True))))
+
+
 def _profiles_dir(spark: SparkSession, source_dir: str) -> str:
     facts = loaded_daily_facts(spark, source_dir)
     return materialize(spark, f"load_profiles/{source_version(spark, source_dir)}",

@@ -13,6 +13,8 @@ import hashlib
 import os
 import tempfile
 import threading
+import time
+import uuid
 import zipfile
 from collections.abc import Callable
 from pathlib import Path
@@ -136,12 +138,40 @@ def read_parquet_or_none(spark: SparkSession, path: str, schema=None) -> DataFra
         return None
 
 
-def materialize(spark: SparkSession, key: str, build: Callable[[str], None]) -> str:
+def named_folder(spark: SparkSession, name: str) -> str:
+    """The folder of a named run below the workspace, the same in every application."""
+    return f"{workspace(spark)}/runs/{name}"
+
+
+def saved_run(spark: SparkSession, name: str) -> str | None:
+    """The folder of the newest complete run saved under ``name``, None if there is none."""
+    entries = read_parquet_or_none(spark, f"{named_folder(spark, name)}/published", "version string, number long")
+    newest = entries and entries.orderBy(F.col("number").desc(), "version").first()
+    return newest and f"{named_folder(spark, name)}/{newest['version']}"
+
+
+def save_run(spark: SparkSession, name: str, build: Callable[[str], None]) -> str:
+    """Let ``build(path)`` write a new run, then publish it under ``name`` and return its folder.
+
+    The entry that names the run is written last, so a run that was stopped half way is
+    never served.  Older runs stay as they are for jobs that still read them.
+    """
+    version, number = uuid.uuid4().hex, time.time_ns()
+    path = f"{named_folder(spark, name)}/{version}"
+    build(path)
+    entry = spark.createDataFrame([(version, number)], "version string, number long")
+    entry.coalesce(1).write.mode("append").parquet(f"{named_folder(spark, name)}/published")
+    return path
+
+
+def materialize(spark: SparkSession, key: str, build: Callable[[str], None], keep: bool = False) -> str:
     """Build a derived table once per application and return its folder.
 
     ``build(path)`` must write the table to ``path``.  Later calls with the same key in
     the same application reuse the written table instead of recomputing it, which is
     how several serving queries share one imported fact table or one trained model.
+    With ``keep`` the result is saved as a run named ``key``, and later applications that
+    share the workspace load it instead of building it again.
     Calls from several threads at once wait for the first build rather than writing
     the same folder side by side.
     """
@@ -153,8 +183,11 @@ def materialize(spark: SparkSession, key: str, build: Callable[[str], None]) ->
             hit = _built.get((app, key))
         if hit:
             return hit
-        path = run_folder(spark, "tables", key)
-        build(path)
+        if keep:
+            path = saved_run(spark, key) or save_run(spark, key, build)
+        else:
+            path = run_folder(spark, "tables", key)
+            build(path)
         with _lock:
             _built[(app, key)] = path
         return path

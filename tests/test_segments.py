@@ -6,6 +6,8 @@ import pytest
 
 from gridlens.operators import center_docs, segments
 from gridlens.plans import reference_sql, segmentation
+from gridlens.plans.customers import loaded_daily_facts
+from gridlens.schema import USER_DAILY
 from tests.helpers import compare_with_sql
 
 SQL_CHECKED = ["user_daily_date_axis", "customer_load_profiles", "scaled_load_profiles",
@@ -61,8 +63,8 @@ def test_planted_tiers_are_recovered(spark):
         base = [10.0, 100.0, 1000.0][tier]
         rows.append((f"c{i}", tier, [float(v) for v in base + rng.normal(0, 1, 20)]))
     prof = spark.createDataFrame([(r[0], r[2]) for r in rows], "yc_id string, profile array<double>")
-    assign, centers, _ = segments.fit_segments(segments.scale_profiles(prof))
-    got = {r.yc_id: r.cluster for r in assign.collect()}
+    scaled = segments.scale_profiles(prof)
+    got = {r.yc_id: r.cluster for r in segments.assign_segments(scaled, segments.fit_segments(scaled)).collect()}
     want = {0: 1, 1: 0, 2: 2}
     assert all(got[r[0]] == want[r[1]] for r in rows)
 
@@ -84,3 +86,42 @@ def test_segment_backfill_takes_the_run_ids(spark, data_root):
         want = ids.get(k, before[k].cluster_type)
         assert r.cluster_type == want
         assert r.total_value == before[k].total_value and r.meter_id == before[k].meter_id
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_new_customers_join_the_saved_segments(spark, data_root, folder):
+    src = os.path.join(data_root, folder)
+    facts = loaded_daily_facts(spark, src).collect()
+    known = {r.yc_id for r in spark.read.parquet(os.path.join(src, "user_data.parquet")).collect()}
+    days = {d: i for i, d in enumerate(sorted({r.data_date for r in facts if r.yc_id in known}))}
+    curves = {r.yc_id: np.zeros(len(days)) for r in facts}
+    for r in facts:
+        if r.data_date in days:
+            curves[r.yc_id][days[r.data_date]] += r.pap_r or 0.0
+    low, high = (f([c for k, c in curves.items() if k in known], axis=0) for f in (np.min, np.max))
+    with np.errstate(invalid="ignore", divide="ignore"):
+        scaled = {k: np.where(high == low, 0.5, (c - low) / (high - low)) for k, c in curves.items()}
+    got = {r.yc_id: r for r in segmentation.segment_new_customers(spark, src).collect()}
+    assert got.keys() == curves.keys() and all(r.is_new == (k not in known) for k, r in got.items())
+    assert any(r.is_new for r in got.values())
+    centers = [np.mean([scaled[k] for k, r in got.items() if r.cluster == s and not r.is_new], axis=0) for s in range(3)]
+    for k, r in got.items():
+        away = [float(((scaled[k] - c) ** 2).sum()) for c in centers]
+        assert away[r.cluster] <= min(away) * (1 + 1e-6) + 1e-12
+    assert centers[1].mean() < centers[0].mean() < centers[2].mean()
+
+
+def test_saved_run_gives_its_own_customers_their_published_segments(spark, tmp_path):
+    rng = np.random.default_rng(2)
+    first = dt.date(2020, 1, 1)
+    # Three made-up levels of use, one customer who starts late, and one known only on other days.
+    rows = [(f"c{i}", first + dt.timedelta(days=d), float((i % 3 * 50 + 5) * rng.random()), None, None)
+            for i in range(30) for d in range(20) if i != 7 or d > 15]
+    facts = spark.createDataFrame(rows, USER_DAILY)
+    segmentation.segment_customers(spark, facts, str(tmp_path))
+    published = {r.yc_id: r.cluster for r in spark.read.parquet(f"{tmp_path}/assignments").collect()}
+    late = spark.createDataFrame([("late", dt.date(2021, 1, 1), 9e9, None, None)] + [
+        ("big", first + dt.timedelta(days=d), 300.0, None, None) for d in range(20)], USER_DAILY)
+    placed = {r.yc_id: r.cluster for r in segmentation.place_customers(spark, facts.union(late), str(tmp_path)).collect()}
+    assert placed["late"] == 1 and placed["big"] == 2
+    assert {k: placed[k] for k in published} == published
