@@ -49,38 +49,6 @@ def add_missing_columns(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select("*", *missing) if missing else df
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headered UTF-8 CSV file or folder of part files into ``schema``.
-
-    Fields are read as text and converted with ``try_cast``, so a malformed value
-    becomes NULL instead of failing the job; columns missing from the file are NULL and
-    extra columns are ignored.  Quoted fields and E-notation numbers are accepted.
-    """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("encoding", "UTF-8").csv(path))
-    have = set(raw.columns)
-    cols = []
-    for f in schema.fields:
-        if f.name not in have:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        elif isinstance(f.dataType, T.StringType):
-            cols.append(F.col(f"`{f.name}`").alias(f.name))
-        else:
-            cols.append(F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
-
-
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite a headered CSV at ``path``.
-
-    By default every task writes its own part file in parallel.  ``single_file``
-    funnels all rows through one task to produce one part file; use it only for small
-    results such as reports.
-    """
-    out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
-
-
 def write_single_json(df: DataFrame, path: str) -> None:
     """Write a one-row document frame as a single JSON file in ``path``."""
     df.coalesce(1).write.mode("overwrite").json(path)

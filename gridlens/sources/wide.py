@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, types as T
 
 from gridlens.schema import WIDE_DIMENSIONS, day_columns, wide_schema_of
-from gridlens.sources.tables import read_csv
+from gridlens.sources.csv_files import csv_header, read_csv
 
 
 def read_wide(spark: SparkSession, path: str) -> DataFrame:
@@ -22,7 +22,7 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Day cells stay text, so that the import can tell a malformed number from a missing one.
     """
-    days = day_columns(spark.read.option("header", True).csv(path).columns)
+    days = day_columns(csv_header(spark, path))
     return read_csv(spark, path, T.StructType([T.StructField(c, T.StringType()) for c in [*WIDE_DIMENSIONS, *days]]))
 
 

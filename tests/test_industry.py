@@ -99,7 +99,7 @@ def test_split_names():
 
 
 def test_csv_upload_imports_like_the_parquet_upload(spark, data_root, tmp_path):
-    from gridlens.sources.tables import write_csv
+    from gridlens.sources.csv_files import write_csv
     from gridlens.sources.wide import read_wide
 
     src = os.path.join(data_root, "odd", "meter_usage_wide.parquet")

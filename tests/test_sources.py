@@ -1,6 +1,8 @@
+import csv
 import datetime as dt
 import math
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F, types as T
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F, types as T
 from gridlens.operators.customers import export_daily
 from gridlens.operators.usage import pivot_days, stack_days
 from gridlens.schema import day_column_name
-from gridlens.sources.tables import read_csv, write_csv
+from gridlens.sources.csv_files import csv_records, read_csv, write_csv
 
 DAYS = [day_column_name(dt.date(2020, 5, 1) + dt.timedelta(days=i)) for i in range(3)]
 SCHEMA = T.StructType([T.StructField("yc_id", T.StringType()), T.StructField("level1", T.StringType())]
@@ -58,3 +60,30 @@ def test_export_keeps_only_present_daily_columns(spark):
     full = df.select("yc_id", F.lit(None).cast("date").alias("data_date"), "pap_r",
                      F.lit(1.0).alias("pap_r1"), F.lit(1.0).alias("pap_r2"))
     assert export_daily(full).columns == ["yc_id", "data_date", "pap_r", "pap_r1", "pap_r2"]
+
+
+def test_csv_files_keep_any_text_and_number_their_records(spark, tmp_path):
+    r = random.Random(1)
+    # Made-up fields with everything that CSV has to quote.
+    texts = [None, " a ", '"', '""', ",", "\n", "\r\n", "x\r", "\r", "\n\n", 'say "hi"\nand, go', "\\", '\\"', "字\u2028", "\t", "NaN"]
+    texts += ["".join(r.choice('a",\n\r \\') for _ in range(r.randint(1, 9))) for _ in range(200)]
+    rows = [(i, t, r.choice([None, 0.1 + i, -1e-300, 1e300, float("nan")]), r.choice(texts)) for i, t in enumerate(texts)]
+    schema = T.StructType().add("n", "integer").add("a", "string").add("x", "double").add("b, \"c\"", "string")
+    want = sorted((n, a, None if x != x else x, b) for n, a, x, b in rows)
+    write_csv(spark.createDataFrame(rows, schema).repartition(3), str(tmp_path / "parts"))
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path / "parts"), schema).collect())) == want
+
+    with open(tmp_path / "one.csv", "w", encoding="utf-8-sig", newline="") as f:
+        out = csv.writer(f)  # ends its lines with \r\n
+        out.writerow(schema.names)
+        out.writerows([n, a, None if x != x else x, b] for n, a, x, b in rows)
+    # Blocks of a few hundred bytes, so that records run on from one to the next.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300b")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        assert csv_records(spark, str(tmp_path / "one.csv")).count() == len(rows) + 1
+        got = read_csv(spark, str(tmp_path / "one.csv"), schema, row_no="at").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert sorted(tuple(g)[:4] for g in got) == want and all(g["at"] == g["n"] + 2 for g in got)
