@@ -254,6 +254,24 @@ def merge_users(users: DataFrame, accepted: DataFrame) -> DataFrame:
     return merged.select(*out)
 
 
+def upload_changes(users: DataFrame, accepted: DataFrame, merged: DataFrame) -> DataFrame:
+    """What a merge did to every customer of the upload.
+
+    ``action`` is ``inserted`` for a customer that ``users`` lacks, else ``updated`` or
+    ``unchanged``.  ``changed`` lists the fields whose value is another one in ``merged``,
+    in column order; for a new customer those that have a value.  ``last_row`` is the
+    row of the customer's last accepted line.
+    """
+    fields = [c for c in USER_COLUMNS if c in MERGED_FIELDS]
+    uploaded = accepted.groupBy("yc_id").agg(F.max("row_no").alias("last_row"))
+    before = users.select("yc_id", F.struct(*fields).alias("old"))
+    after = merged.select("yc_id", F.struct(*fields).alias("new"))
+    names = [F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")), F.lit(c)) for c in fields]
+    rows = uploaded.join(after, "yc_id").join(before, "yc_id", "left").withColumn("changed", F.array_compact(F.array(*names)))
+    action = (F.when(F.col("old").isNull(), "inserted").when(F.size("changed") > 0, "updated").otherwise("unchanged"))
+    return rows.select("yc_id", action.alias("action"), "changed", "last_row")
+
+
 def upsert_report(users: DataFrame, normalized: DataFrame) -> DataFrame:
     """Counts of an upload merge, with the first ten rejected ``row_no`` values."""
     counts = normalized.agg(F.count(F.lit(1)).alias("total"),

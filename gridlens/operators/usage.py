@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from gridlens.functions.numbers import nan_to_null
-from gridlens.functions.text import strip_ws
+from gridlens.functions.numbers import nan_to_null, plain_number
+from gridlens.functions.text import blank_to_null, strip_ws
 from gridlens.schema import UNKNOWN_INDUSTRY, day_column_name, day_of_column
 
 FACT_DIMENSIONS = ["elec_type_code", "level1", "trade_code", "cons_sort_code", "yc_id", "cons_id", "mp_id"]
@@ -42,11 +43,11 @@ def pivot_days(long: DataFrame, ids: list[str], day_cols: list[str], value: str,
     return wide.select(*ids, *day_cols)
 
 
-def _usage_cells(wide: DataFrame, day_cols: list[str]) -> DataFrame:
+def _usage_cells(wide: DataFrame, day_cols: list[str], trim: Callable[[str], Column] = strip_ws) -> DataFrame:
     """Trimmed dimensions, day and cell: one row per input row (repeats included) and day."""
     dims = []
     for c in FACT_DIMENSIONS:
-        e = strip_ws(c)
+        e = trim(c)
         if c == "level1":
             e = F.coalesce(e, F.lit(UNKNOWN_INDUSTRY))
         elif c == "yc_id":
@@ -70,14 +71,15 @@ def usage_facts(wide: DataFrame, day_cols: list[str]) -> DataFrame:
 def validate_text_usage(wide: DataFrame, day_cols: list[str]) -> tuple[DataFrame, DataFrame]:
     """Fact rows and rejected cells of an upload whose day cells are text.
 
-    A cell that holds something other than a number is rejected and gives no fact; a
-    missing or blank one counts as 0.  Rejects carry the dimensions, the day and the ``cell``.
+    A cell that holds something other than a plain decimal number is rejected and gives no
+    fact; a missing or blank one counts as 0.  Dimensions are trimmed and blank ones are
+    missing.  Rejects carry the dimensions, the day and the ``cell`` as uploaded.
     """
-    cells = _usage_cells(wide, day_cols)
-    number = F.col("cell").try_cast("double")
-    bad = number.isNull() & F.coalesce(F.col("cell").rlike(r"\S"), F.lit(False))
+    cells = _usage_cells(wide, day_cols, blank_to_null)
+    text = blank_to_null("cell")
+    bad = text.isNotNull() & ~plain_number(text)
     facts = cells.filter(~bad).select(
-        *FACT_DIMENSIONS, "data_date", F.coalesce(nan_to_null(number), F.lit(0.0)).alias("daily_usage"))
+        *FACT_DIMENSIONS, "data_date", F.coalesce(text.try_cast("double"), F.lit(0.0)).alias("daily_usage"))
     return facts, cells.filter(bad)
 
 

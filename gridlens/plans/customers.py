@@ -7,11 +7,12 @@ write a new version into the session's work folder and never over their input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 from gridlens.operators import customers as ops
-from gridlens.schema import USER_DAILY, USER_DAILY_RAW, USER_DATA
+from gridlens.schema import USER_DAILY, USER_DAILY_RAW, USER_DATA, USER_IMPORT_TEXT
 from gridlens.session import materialize, run_folder, source_tag, source_version
+from gridlens.sources.csv_files import read_csv, write_csv
 from gridlens.sources.tables import add_missing_columns, has_rows, read_table, write_table
 from gridlens.streaming.daily_totals import run_daily_totals, table_glob
 
@@ -70,6 +71,17 @@ def user_daily_load_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.daily_load_report(_read(spark, source_dir, "user_daily"))
 
 
+def user_daily_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily customer readings written as headered CSV files and read back.
+
+    Every row goes out as it is.  Tasks write their part files side by side.
+    """
+    path = run_folder(spark, "user_daily_export", source_tag(source_dir))
+    raw = spark.read.schema(USER_DAILY_RAW).parquet(f"{source_dir}/user_daily.parquet")
+    write_csv(ops.export_daily(raw), path)
+    return read_csv(spark, path, USER_DAILY_RAW)
+
+
 # ---------------------------------------------------------------- migration
 
 
@@ -193,6 +205,23 @@ def upsert_users(spark: SparkSession, users: DataFrame, upload: DataFrame, out_p
     return ops.upsert_report(users, normalized)
 
 
+def upload_users_csv(spark: SparkSession, users: DataFrame, csv_path: str, out_path: str) -> DataFrame:
+    """Merge a customer CSV (headered, UTF-8) into the customer table and log what it changed.
+
+    ``out_path`` receives the merged table as a new version, the rejected rows with their file
+    row and reason (``_rejects``), the counts with the first ten rejected rows (``_report``)
+    and the log (``_changes``), which is returned.  Rows further down the file are newer.
+    """
+    users = add_missing_columns(users, USER_DATA)
+    text = T.StructType([T.StructField(c, T.StringType()) for c in USER_IMPORT_TEXT])
+    write_table(read_csv(spark, csv_path, text, row_no="row_no"), out_path + "_upload")
+    upload = read_table(spark, out_path + "_upload")
+    write_table(upsert_users(spark, users, upload, out_path), out_path + "_report")
+    accepted = ops.accepted_upload(ops.normalize_upload(upload))
+    write_table(ops.upload_changes(users, accepted, read_table(spark, out_path, USER_DATA)), out_path + "_changes")
+    return read_table(spark, out_path + "_changes")
+
+
 def user_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer table after merging the upload batch, as a new version."""
     out = run_folder(spark, "user_upsert", source_tag(source_dir))

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from gridlens.operators import serving
 from gridlens.operators.usage import (import_report, smooth_day_pairs, usage_day_totals,
                                       usage_facts, validate_text_usage)
 from gridlens.schema import INDUSTRY_DAILY, METER_KEY
-from gridlens.session import materialize, run_folder, source_tag, source_version
+from gridlens.session import materialize, run_folder, save_run, source_tag, source_version
 from gridlens.sources.tables import read_table, truncate_table, write_table
 from gridlens.sources.wide import read_wide, read_wide_csv, require_day_columns
 
@@ -57,6 +57,23 @@ def first_import_errors(spark: SparkSession, table_path: str, limit: int = 10) -
     return read_table(spark, table_path + "_rejects").orderBy(*METER_KEY, "data_date", "cell").limit(limit)
 
 
+def replace_with_wide_csv(spark: SparkSession, csv_path: str, name: str) -> str:
+    """Upload a wide CSV as the new version of the fact table saved under ``name``.
+
+    The version holds ``facts``, the rejected cells (``facts_rejects``) and a one-row
+    ``report`` with the first ten of them.  It replaces the version before only once all three
+    are written; a file without day columns, or a stopped job, changes nothing.
+    Returns the folder of the new version.
+    """
+    def build(path: str) -> None:
+        report = import_wide_csv(spark, csv_path, f"{path}/facts")
+        errors = first_import_errors(spark, f"{path}/facts").agg(
+            F.collect_list(F.struct(*METER_KEY, "data_date", F.col("cell").alias("raw"))).alias("e"))
+        write_table(report.withColumn("first_errors", errors.scalar()), f"{path}/report")
+
+    return save_run(spark, name, build)
+
+
 def clear_table(spark: SparkSession, table_path: str) -> None:
     """Delete every row of the fact table, keeping the table and its schema."""
     truncate_table(spark, table_path, INDUSTRY_DAILY)

@@ -104,8 +104,7 @@ def test_csv_upload_imports_like_the_parquet_upload(spark, data_root, tmp_path):
 
     src = os.path.join(data_root, "odd", "meter_usage_wide.parquet")
     wide = read_wide(spark, src)
-    # The same upload as text, the way a CSV file carries it.
-    write_csv(wide.select(*[wide[c].cast("string").alias(c) for c in wide.columns]), str(tmp_path / "up"))
+    write_csv(wide, str(tmp_path / "up"))
     from_csv = industry.import_wide_csv(spark, str(tmp_path / "up"), str(tmp_path / "a")).collect()[0]
     from_parquet = industry.import_wide_usage(spark, wide, str(tmp_path / "b")).collect()[0]
     assert from_csv == from_parquet
