@@ -127,6 +127,21 @@ def reading_counts(facts: DataFrame, assignments: DataFrame) -> DataFrame:
         "yc_id", "data_date", "pap_r", "pap_r1", "pap_r2", "sum", "cluster")
 
 
+def peak_valley(facts: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Monthly peak and valley usage per segment; customers without a segment are one of their own.
+
+    Only facts with both measures count.  They are summed per customer and month before they
+    meet the segments, so a customer with many facts costs no more than any other.
+    """
+    both = facts.filter(F.col("pap_r1").isNotNull() & F.col("pap_r2").isNotNull())
+    monthly = (both.groupBy("yc_id", F.trunc("data_date", "month").cast("date").alias("month"))
+               .agg(F.sum("pap_r1").alias("peak"), F.sum("pap_r2").alias("valley")))
+    total = F.col("peak") + F.col("valley")
+    return (monthly.join(assignments, "yc_id", "left").groupBy("cluster", "month")
+            .agg(F.count(F.lit(1)).alias("customers"), F.sum("peak").alias("peak"), F.sum("valley").alias("valley"))
+            .withColumn("peak_percent", F.when(total != 0, 100 * F.col("peak") / total)))
+
+
 # ---------------------------------------------------------------- labels and stats
 
 

@@ -119,6 +119,43 @@ def usage_arrays(meters: DataFrame, day_cols: list[str], carry: list[str]) -> Da
     return meters.select(*carry, *day_cols).mapInArrow(_usage_batches(day_cols, carry), schema)
 
 
+def _missing_runs(carry: list[str]):
+    def run(batches):
+        for batch in batches:
+            readings, usage = (batch.column(c) for c in ("readings", "usage"))
+            if not batch.num_rows:
+                continue
+            values = readings.flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+            used = usage.flatten().to_numpy().reshape(values.shape)
+            missing = np.isnan(values) | (values == 0.0)
+            # Every row's edges alternate: a run begins, a run has ended the day before.
+            meter, day = np.nonzero(np.diff(missing, axis=1, prepend=False, append=False))
+            first, after = day[::2], day[1::2]
+            closed = after < values.shape[1]
+            caught = used[meter[::2], np.where(closed, after, 0)]
+            rows = pa.array(meter[::2])
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(rows) for c in carry), pa.array(first, pa.int32()), pa.array(after - 1, pa.int32()),
+                 pa.array(caught, mask=~closed)], names=[*carry, "first", "last", "catch_up"])
+
+    return run
+
+
+def outage_runs(arrays: DataFrame, day_cols: list[str], carry: list[str]) -> DataFrame:
+    """Every longest run of days on which a meter has no reading (0, NULL or NaN).
+
+    ``arrays`` holds one row per meter with its ``readings`` and ``usage``, so the runs are
+    found inside the row, without a shuffle.  ``catch_up`` is the usage booked on the day
+    after the run, NULL if the run lasts to the end.  Meters without a gap give no rows.
+    """
+    schema = T.StructType([*(arrays.schema[c] for c in carry), T.StructField("first", T.IntegerType()),
+                           T.StructField("last", T.IntegerType()), T.StructField("catch_up", T.DoubleType())])
+    dates = [day_of_column(c) for c in day_cols]
+    runs = arrays.select(*carry, "readings", "usage").mapInArrow(_missing_runs(carry), schema)
+    return runs.select(*carry, _date_at(dates, F.col("first")).alias("first_date"), _date_at(dates, F.col("last")).alias("last_date"),
+                       (F.col("last") - F.col("first") + 1).alias("days"), "catch_up")
+
+
 def _date_at(dates: list[dt.date], pos: Column) -> Column:
     first = dates[0]
     if all((d - first).days == i for i, d in enumerate(dates)):

@@ -141,3 +141,22 @@ def annual_summary(facts: DataFrame, group: list[str] = ANNUAL_GROUP) -> DataFra
     """
     daily = facts.groupBy(*group, "data_date").agg(F.sum("daily_usage").alias("day_total"))
     return daily.groupBy(*group).agg(F.sum("day_total").alias("sum"), F.avg("day_total").alias("avg"))
+
+
+def monthly_growth(facts: DataFrame) -> DataFrame:
+    """Monthly usage of every industry (level 1) and sub-industry (level 2) with its growth.
+
+    Both levels are grouped in one pass over the facts.  ``growth_rate`` compares the daily
+    mean of a month with that of the month before, in percent, so that a month's length does
+    not matter: 0 after a month without usage, NULL for a name's first month.
+    """
+    month = facts.withColumn("month", F.trunc("data_date", "month").cast("date"))
+    both = month.groupingSets([["level1", "month"], ["trade_code", "month"]], "level1", "trade_code", "month").agg(
+        F.when(F.grouping("level1") == 0, 1).otherwise(2).cast("int").alias("level"), round2(F.sum("daily_usage")).alias("usage"))
+    totals = (both.select("level", F.when(F.col("level") == 1, F.col("level1")).otherwise(F.col("trade_code")).alias("name"),
+                          "month", "usage").filter((F.col("level") == 1) | (F.col("name") != "")))
+    before = Window.partitionBy("level", "name").orderBy("month")
+    mean = F.col("usage") / F.day(F.last_day("month"))
+    last = F.lag(mean).over(before)
+    growth = F.when(last == 0, F.lit(0.0)).otherwise((mean - last) / last * 100)
+    return totals.select("level", "name", "month", "usage", growth.alias("growth_rate"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, types as T
 
 from gridlens.operators import customers as ops
 from gridlens.schema import USER_DAILY, USER_DAILY_RAW, USER_DATA, USER_IMPORT_TEXT
-from gridlens.session import materialize, run_folder, source_tag, source_version
+from gridlens.session import materialize, named_folder, run_folder, source_tag, source_version
 from gridlens.sources.csv_files import read_csv, write_csv
 from gridlens.sources.tables import add_missing_columns, has_rows, read_table, write_table
 from gridlens.streaming.daily_totals import run_daily_totals, table_glob
@@ -45,10 +45,13 @@ def load_user_daily(spark: SparkSession, raw: DataFrame, target: str) -> DataFra
 
 
 def daily_facts_path(spark: SparkSession, source_dir: str) -> str:
-    """Folder of the customer daily fact table loaded from ``source_dir`` (loaded once)."""
+    """Folder of the customer daily fact table loaded from ``source_dir``.
+
+    It is loaded once and kept: a later application finds it filled and loads nothing.
+    """
     def build(path: str) -> None:
         load_user_daily(spark, spark.read.schema(USER_DAILY_RAW).parquet(f"{source_dir}/user_daily.parquet"), path)
-    return materialize(spark, f"user_daily_facts/{source_version(spark, source_dir)}", build)
+    return materialize(spark, f"user_daily_facts/{source_version(spark, source_dir)}", build, keep=True)
 
 
 def loaded_daily_facts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -147,6 +150,12 @@ def user_reading_counts(spark: SparkSession, source_dir: str) -> DataFrame:
                               ops.latest_assignments(_read(spark, source_dir, "user_cluster")))
 
 
+def segment_peak_valley(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly peak and valley usage of each stored customer segment."""
+    return ops.peak_valley(loaded_daily_facts(spark, source_dir),
+                           ops.latest_assignments(_read(spark, source_dir, "user_cluster")))
+
+
 # ---------------------------------------------------------------- labels, map, search
 
 
@@ -248,9 +257,9 @@ def user_daily_stream_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Running per-customer totals over the daily export read as a file stream.
 
     The stream's checkpoint and outputs live in the shared work folder, keyed by the
-    source, so running it again in the same application resumes where it stopped and
+    source, so running it again, also in another application, resumes where it stopped and
     reads nothing twice.  Rejected rows are kept beside the totals.
     """
-    base = run_folder(spark, "streams", f"user_daily_totals/{source_tag(source_dir)}")
+    base = named_folder(spark, f"user_daily_totals/{source_tag(source_dir)}")
     return run_daily_totals(spark, table_glob(f"{source_dir}/user_daily.parquet"), f"{base}/out",
                             f"{base}/checkpoint")

@@ -21,9 +21,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from gridlens.functions.numbers import round2
+from gridlens.functions.text import blank_to_null
 from gridlens.ml import lstm
 from gridlens.ml.forest import fit_forest, forest_from_row
 from gridlens.operators import series as S
+from gridlens.plans.meter_etl import trade_daily_repaired
 from gridlens.schema import INDUSTRY_SERIES, SERIES_KEY, TREND_DOWN, TREND_UP
 from gridlens.session import materialize, ship_package, source_version
 from gridlens.sources.tables import read_table, write_table
@@ -573,6 +575,29 @@ def saved_forecaster_backtest(spark: SparkSession, source_dir: str) -> DataFrame
             .select(*KEY, "model_type", "step", "data_date", round2("value").alias("predicted"), "actual"))
 
 
+# ---------------------------------------------------------------- sub-industries
+
+
+def sub_industry_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """30-day forest forecast of every sub-industry's repaired daily usage, from raw meter readings.
+
+    Pairs of industry and sub-industry without a sub-industry code, and those that never used
+    anything, are left out.  The forests are saved with their scalers.
+    """
+    totals = (trade_daily_repaired(spark, source_dir).filter(blank_to_null("trade_code").isNotNull())
+              .withColumn("used", F.max("total_power").over(Window.partitionBy("level1", "trade_code"))).filter("used > 0"))
+    # The industry may be NULL, which would match nothing as part of a series key.
+    series = totals.select(F.coalesce(F.concat(F.lit("="), "level1"), F.lit("")).alias("area_code"),
+                           F.col("trade_code").alias("level1"), "data_date", "total_power")
+    run = materialize(spark, f"sub_industry_forests/{source_version(spark, source_dir)}",
+                      lambda path: train_forests(series, path), keep=True)
+    n = series_partitions(series)
+    out = _forecasts(_eligible_history(series, n), read_table(spark, run), "rf", n, S.HORIZON)
+    return out.filter(F.col("kind") == "forecast").select(
+        F.when(F.col("area_code") != "", F.substring("area_code", 2, 1 << 30)).alias("level1"),
+        F.col("level1").alias("trade_code"), "step", "data_date", round2("value").alias("predicted"))
+
+
 # ---------------------------------------------------------------- trend and comparison
 
 

@@ -148,6 +148,11 @@ def trade_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return serving.with_share_of_parent(serving.accounts_per_sub_industry(imported_facts(spark, source_dir)))
 
 
+def industry_prosperity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How every industry and sub-industry fares: monthly usage and its growth."""
+    return serving.monthly_growth(imported_facts(spark, source_dir))
+
+
 # Request parameters of the dashboard views served by the functions below.
 TIMESERIES_INDUSTRY = "制造业"
 TIMESERIES_START = dt.date(2020, 10, 1)

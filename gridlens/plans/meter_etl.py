@@ -3,9 +3,10 @@
 Each job reads the raw wide export with an explicit schema, drops rows repeated in
 every column, quarantines meters with conflicting rows, derives daily usage per meter
 and writes its result as a Parquet table.  The ``(spark, source_dir)`` functions run on
-``source_dir/meter_readings_wide.parquet``: the long usage table is built once per
-application and the industry totals are aggregated from it (three columns of a
-columnar table) rather than from the wide export again.  ``write_industry_totals``
+``source_dir/meter_readings_wide.parquet``: clean readings and usage are built once per
+application with one row per meter, the long usage table is made from them, and the
+industry totals are aggregated from that (three columns of a columnar table) rather than
+from the wide export again.  ``write_industry_totals``
 remains the one-pass job from readings to totals.
 """
 
@@ -18,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from gridlens.operators.readings import (daily_totals, explode_usage, meter_key_conflicts as _conflicts,
-                                         repair_outage_days, split_conflicting_meters,
+                                         outage_runs, repair_outage_days, split_conflicting_meters,
                                          usage_arrays, usage_totals, wide_usage)
 from gridlens.schema import METER_KEY, WIDE_DIMENSIONS
 from gridlens.session import materialize, run_folder, source_tag, source_version
@@ -53,19 +54,11 @@ def _clean_usage(spark: SparkSession, readings_path: str, carry: list[str],
             distinct.unpersist()
 
 
-def write_meter_usage(spark: SparkSession, readings_path: str, out_path: str,
-                      quarantine_path: str | None = None) -> None:
-    """Write the long daily usage table: one row per included meter and day."""
-    carry = METER_KEY + ["level1", "trade_code"]
-    with _clean_usage(spark, readings_path, carry, quarantine_path) as (arrays, days):
-        write_table(explode_usage(arrays, days, carry), out_path, sort_by=["level1", "data_date"])
-
-
-def write_wide_usage(spark: SparkSession, readings_path: str, out_path: str,
-                     quarantine_path: str | None = None) -> None:
-    """Write the wide daily usage table: the export's layout with usage in place of readings."""
-    with _clean_usage(spark, readings_path, list(WIDE_DIMENSIONS), quarantine_path) as (arrays, days):
-        write_table(wide_usage(arrays, days, list(WIDE_DIMENSIONS)), out_path)
+def write_meter_arrays(spark: SparkSession, readings_path: str, out_path: str,
+                       quarantine_path: str | None = None) -> None:
+    """Write one row per included meter: every dimension, and its year of readings and daily usage as arrays."""
+    with _clean_usage(spark, readings_path, list(WIDE_DIMENSIONS), quarantine_path) as (arrays, _):
+        write_table(arrays, out_path)
 
 
 def write_industry_totals(spark: SparkSession, readings_path: str, out_path: str,
@@ -83,16 +76,29 @@ def _out(spark: SparkSession, source_dir: str, name: str) -> str:
     return run_folder(spark, name, source_tag(source_dir))
 
 
+def meter_arrays(spark: SparkSession, source_dir: str) -> tuple[DataFrame, list[str]]:
+    """The readings and usage arrays of ``source_dir``'s meters, and the day columns they stand for.
+
+    Built once per application: the readings are read with the explicit schema, deduplicated
+    and conflicting meters quarantined (``<folder>_quarantine``).  Usage facts, the wide
+    usage and the outage runs are all derived from it without another deduplication.
+    """
+    readings = f"{source_dir}/{READINGS}"
+    path = materialize(spark, f"meter_arrays/{source_version(spark, source_dir)}",
+                       lambda path: write_meter_arrays(spark, readings, path, path + "_quarantine"))
+    return read_table(spark, path), require_day_columns(read_wide(spark, readings))
+
+
 def usage_facts_path(spark: SparkSession, source_dir: str) -> str:
-    """Folder of the canonical long usage table of ``source_dir``'s readings.
+    """Folder of the canonical long usage table of ``source_dir``'s readings, sorted by industry and date.
 
-    Built once per application: the readings are read with the explicit schema,
-    deduplicated, conflicting meters quarantined (``<folder>_quarantine``) and daily
-    usage written sorted by industry and date.  Every total below is derived from it.
+    Built once per application; every total below is derived from it.
     """
-    return materialize(spark, f"meter_daily_usage/{source_version(spark, source_dir)}",
-                       lambda path: write_meter_usage(spark, f"{source_dir}/{READINGS}", path,
-                                                      path + "_quarantine"))
+    def build(path: str) -> None:
+        arrays, days = meter_arrays(spark, source_dir)
+        write_table(explode_usage(arrays, days, METER_KEY + ["level1", "trade_code"]), path, sort_by=["level1", "data_date"])
+
+    return materialize(spark, f"meter_daily_usage/{source_version(spark, source_dir)}", build)
 
 
 def _totals(spark: SparkSession, source_dir: str, name: str, group: list[str], repair: bool) -> DataFrame:
@@ -112,11 +118,17 @@ def meter_daily_usage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def wide_meter_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Wide daily usage per included meter: every dimension kept, one usage column per day."""
+    arrays, days = meter_arrays(spark, source_dir)
     out = _out(spark, source_dir, "wide_meter_usage")
-    write_wide_usage(spark, f"{source_dir}/{READINGS}", out, out + "_quarantine")
+    write_table(wide_usage(arrays, days, list(WIDE_DIMENSIONS)), out)
     return read_table(spark, out)
 
 
+def meter_outage_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every stretch of days without a reading per meter, with the usage booked right after it."""
+    return outage_runs(*meter_arrays(spark, source_dir), METER_KEY + ["level1"])
+
+
 def meter_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Meters whose key has several distinct rows, with distinct and total row counts."""
     return _conflicts(read_wide(spark, f"{source_dir}/{READINGS}"), METER_KEY)

@@ -8,7 +8,7 @@ from gridlens.plans import customers, reference_sql
 from gridlens.schema import USER_DATA
 from tests.helpers import compare_with_sql
 
-SQL_CHECKED = ["user_daily_load", "user_daily_export", "user_daily_rejects", "user_daily_load_report",
+SQL_CHECKED = ["segment_peak_valley", "user_daily_load", "user_daily_export", "user_daily_rejects", "user_daily_load_report",
                "backfill_total_value", "backfill_cluster_type", "user_enrichment", "coverage_report",
                "user_reading_counts", "cluster_labels", "cluster_stats", "map_points",
                "map_points_filtered", "enriched_map_points", "user_search_page", "user_upsert",

@@ -10,7 +10,7 @@ from gridlens.plans import industry, reference_sql
 from gridlens.schema import INDUSTRY_DAILY
 from tests.helpers import compare_with_sql
 
-SQL_CHECKED = ["wide_usage_import", "wide_usage_import_report", "clear_industry_daily",
+SQL_CHECKED = ["industry_prosperity", "wide_usage_import", "wide_usage_import_report", "clear_industry_daily",
                "industry_daily_from_usage", "industry_annual_summary",
                "industry_categories_level1", "industry_categories_level2", "industry_share",
                "industry_timeseries", "multi_industry_timeseries", "sub_industry_drilldown",

@@ -7,7 +7,7 @@ import pytest
 from gridlens.ml import lstm
 from gridlens.ml.forest import fit_forest
 from gridlens.operators import series as S
-from gridlens.plans import forecasting
+from gridlens.plans import forecasting, meter_etl
 
 
 def test_forest_predictions_stay_within_training_targets():
@@ -181,3 +181,17 @@ def test_forest_survives_a_table_round_trip(spark, tmp_path):
     spark.createDataFrame(row).write.parquet(str(tmp_path / "model"))
     back = forest_from_row(spark.read.parquet(str(tmp_path / "model")).collect()[0].asDict())
     assert np.array_equal(back.predict(x), forest.predict(x))
+
+
+def test_every_sub_industry_with_usage_is_forecast_within_its_range(spark, data_root):
+    src = os.path.join(data_root, "odd")
+    highest = {}
+    for r in meter_etl.trade_daily_repaired(spark, src).collect():
+        if r.trade_code and r.trade_code.strip():
+            highest[r.level1, r.trade_code] = max(r.total_power, highest.get((r.level1, r.trade_code), 0))
+    rows = forecasting.sub_industry_forecast(spark, src).collect()
+    assert {(r.level1, r.trade_code) for r in rows} == {k for k, v in highest.items() if v > 0}
+    assert len(rows) == len({(r.level1, r.trade_code, r.step) for r in rows}) == 30 * sum(v > 0 for v in highest.values())
+    for r in rows:
+        assert r.data_date == dt.date(2021, 4, 30) + dt.timedelta(days=r.step)
+        assert -0.01 <= r.predicted <= highest[r.level1, r.trade_code] + 0.01

@@ -4,7 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from gridlens.operators.readings import (explode_usage, repair_outage_days,
+from gridlens.operators.readings import (explode_usage, outage_runs, repair_outage_days,
                                          split_conflicting_meters, usage_arrays, usage_totals)
 from gridlens.plans import meter_etl, reference_sql
 from gridlens.schema import day_column_name
@@ -79,7 +79,7 @@ def test_totals_cover_every_day_per_group(spark):
 
 @pytest.mark.parametrize("name, key", [
     ("industry_daily_repaired", None), ("industry_daily_totals", None),
-    ("trade_daily_repaired", None), ("meter_key_conflicts", None), ("meter_daily_usage", None),
+    ("trade_daily_repaired", None), ("meter_key_conflicts", None), ("meter_daily_usage", None), ("meter_outage_runs", None),
     ("wide_meter_usage", None),
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -112,3 +112,13 @@ def test_one_pass_totals_job_equals_totals_from_usage_facts(spark, data_root, tm
                for r in meter_etl.trade_daily_repaired(spark, src).collect()}
     assert direct.keys() == derived.keys()
     assert all(abs(direct[k] - derived[k]) <= 1e-6 * max(1.0, abs(derived[k])) for k in direct)
+
+
+def test_outage_runs_worked_cases(spark):
+    rows = [("1", "a", "0", "X", "t", 100.0, 0.0, None, 130.0, 0.0, 135.0), ("2", "a", None, None, "t", *[None] * 3, 70.0, 60.0, 0.0),
+            ("3", "a", "0", "X", "t", *[float("nan")] * 6), ("4", "a", "0", "X", "t", *[5.0] * 6)]
+    carry = ["yc_id", "cons_id", "mp_id", "level1"]
+    runs = outage_runs(usage_arrays(_wide(spark, rows), DAYS, carry), DAYS, carry)
+    got = sorted((r.yc_id, r.first_date.day, r.last_date.day, r.days, r.catch_up) for r in runs.collect())
+    assert got == [("1", 2, 3, 2, 30.0), ("1", 5, 5, 1, 5.0), ("2", 1, 3, 3, 70.0), ("2", 6, 6, 1, None), ("3", 1, 6, 6, None)]
+    assert "Exchange" not in runs._jdf.queryExecution().executedPlan().toString()
