@@ -181,6 +181,22 @@ def map_points(users: DataFrame, limit: int = 1000, cluster_type: int | None = N
                     round2("total_value").alias("value")))
 
 
+def _matches(users: DataFrame, keyword: str | None, page: int, page_size: int) -> DataFrame:
+    if page < 1:
+        raise ValueError("page must be at least 1")
+    if not 1 <= page_size <= 100:
+        raise ValueError("page_size must be between 1 and 100")
+    return users.filter(contains_like("yc_id", keyword) | contains_like("meter_id", keyword)) if keyword else users
+
+
+def _page(matches: DataFrame, skip: int, start: int, page_size: int, total: Column) -> DataFrame:
+    """``page_size`` matches after the first ``skip`` in order, numbered from ``start`` + 1."""
+    rows = matches.orderBy("yc_id").offset(skip).limit(page_size)
+    rows = rows.withColumn("id", (F.row_number().over(Window.orderBy("yc_id")) + start).cast("int"))
+    return rows.select("id", *USER_COLUMNS, total.alias("total"),
+                       F.ceil(total / F.lit(page_size)).cast("int").alias("total_pages"))
+
+
 def search_page(users: DataFrame, keyword: str | None = None, page: int = 1,
                 page_size: int = 10) -> DataFrame:
     """One page of customers whose ``yc_id`` or ``meter_id`` contains ``keyword``.
@@ -189,19 +205,37 @@ def search_page(users: DataFrame, keyword: str | None = None, page: int = 1,
     matches and ``total_pages``.  Only the page is sorted and numbered (a top-k with
     offset); the total is a separate count, not a window over all matches.
     """
-    if page < 1:
-        raise ValueError("page must be at least 1")
-    if not 1 <= page_size <= 100:
-        raise ValueError("page_size must be between 1 and 100")
-    matches = users
-    if keyword:
-        matches = users.filter(contains_like("yc_id", keyword) | contains_like("meter_id", keyword))
+    matches = _matches(users, keyword, page, page_size)
     start = (page - 1) * page_size
-    rows = matches.orderBy("yc_id").offset(start).limit(page_size)
-    rows = rows.withColumn("id", (F.row_number().over(Window.orderBy("yc_id")) + start).cast("int"))
-    total = matches.select(F.count(F.lit(1))).scalar()
-    return rows.select("id", *USER_COLUMNS, total.alias("total"),
-                       F.ceil(total / F.lit(page_size)).cast("int").alias("total_pages"))
+    return _page(matches, start, start, page_size, matches.select(F.count(F.lit(1))).scalar())
+
+
+def write_sorted_users(users: DataFrame, path: str, parts: int | None = None) -> None:
+    """Write the customers in ranges of ``yc_id``, one folder per range (``part`` 0, 1, ...).
+
+    Spark chooses the number of ranges by size unless ``parts`` is given.
+    """
+    ranges = users.repartitionByRange(parts, "yc_id") if parts else users.repartitionByRange("yc_id")
+    (ranges.withColumn("part", F.spark_partition_id())
+     .write.mode("overwrite").partitionBy("part").parquet(path))
+
+
+def search_sorted_page(users: DataFrame, keyword: str | None = None, page: int = 1, page_size: int = 10) -> DataFrame:
+    """The same page as :func:`search_page`, from a table written by :func:`write_sorted_users`.
+
+    The matches of each range are counted without sorting them, so that only the ranges that
+    hold the page are read and sorted: a late page costs no more than the first.
+    """
+    matches = _matches(users, keyword, page, page_size)
+    start = (page - 1) * page_size
+    counts = matches.groupBy("part").count().orderBy("part").collect()
+    parts, total, skip = [], 0, 0
+    for part, n in counts:
+        if total < start + page_size and total + n > start:
+            skip = skip if parts else start - total
+            parts.append(part)
+        total += n
+    return _page(matches.filter(F.col("part").isin(parts)), skip, start, page_size, F.lit(total).cast("bigint"))
 
 
 # ---------------------------------------------------------------- customer upload

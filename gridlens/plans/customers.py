@@ -196,7 +196,9 @@ def enriched_map_points(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def user_search_page(spark: SparkSession, source_dir: str) -> DataFrame:
     """Page 2 of customers whose account or meter number contains '8'."""
-    return ops.search_page(_users(spark, source_dir), SEARCH_KEYWORD, SEARCH_PAGE, SEARCH_PAGE_SIZE)
+    path = materialize(spark, f"sorted_users/{source_version(spark, source_dir)}",
+                       lambda path: ops.write_sorted_users(_users(spark, source_dir), path))
+    return ops.search_sorted_page(read_table(spark, path), SEARCH_KEYWORD, SEARCH_PAGE, SEARCH_PAGE_SIZE)
 
 
 # ---------------------------------------------------------------- customer upload

@@ -6,6 +6,7 @@ import pytest
 from gridlens.operators import customers as ops
 from gridlens.plans import customers, reference_sql
 from gridlens.schema import USER_DATA
+from gridlens.sources.tables import add_missing_columns
 from tests.helpers import compare_with_sql
 
 SQL_CHECKED = ["segment_peak_valley", "user_daily_load", "user_daily_export", "user_daily_rejects", "user_daily_load_report",
@@ -96,3 +97,16 @@ def test_daily_load_skips_a_filled_target(spark, tmp_path):
     again = customers.load_user_daily(spark, raw, target).collect()[0]
     assert again.success_count == 0
     assert spark.read.parquet(target).count() == 1
+
+
+def test_pages_of_the_sorted_table_equal_those_of_a_full_sort(spark, tmp_path, capsys):
+    rows = [(f"{i * 7919 % 1000:04}", str(i % 13)) for i in range(1000)]
+    users = add_missing_columns(spark.createDataFrame(rows, "yc_id string, meter_id string"), USER_DATA)
+    ops.write_sorted_users(users, str(tmp_path), parts=9)
+    table = spark.read.parquet(str(tmp_path))
+    assert table.select("part").distinct().count() > 3
+    for keyword, page, size in ((None, 1, 10), (None, 100, 10), (None, 7, 100), (None, 101, 10), ("12", 2, 10), ("12", 3, 100), ("x", 1, 10)):
+        got = ops.search_sorted_page(table, keyword, page, size).collect()
+        assert got == ops.search_page(users, keyword, page, size).collect()
+    ops.search_sorted_page(table, None, 100, 10).explain("formatted")
+    assert "PartitionFilters: [isnotnull(part" in capsys.readouterr().out

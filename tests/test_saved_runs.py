@@ -9,9 +9,9 @@ from pathlib import Path
 
 import pytest
 
-from gridlens.plans import forecasting
-from gridlens.schema import INDUSTRY_SERIES
-from gridlens.session import materialize, save_run, saved_run, workspace
+from gridlens.plans import customers, forecasting
+from gridlens.schema import INDUSTRY_SERIES, USER_DAILY_RAW
+from gridlens.session import materialize, named_folder, save_run, saved_run, source_tag, workspace
 from gridlens.sources.tables import read_table, write_table
 
 LAST = forecasting.BACKTEST_END
@@ -104,3 +104,20 @@ def test_lstm_queries_agree_with_each_other(spark, source):
               if r["kind"] == "forecast"}
     recursive = forecasting.lstm_recursive_forecast(spark, source).collect()
     assert served == {(r["level1"], r["data_date"]): r["predicted"] for r in recursive} and len(served) == 30 * len(report)
+
+
+def test_loads_and_streams_go_on_in_another_application(spark, tmp_path, monkeypatch):
+    rows = [("1", "2020/5/1", 2.5, None, None), ("1", "2020/5/2", None, None, None), ("2", "bad", 1.0, None, None)]
+    spark.createDataFrame(rows, USER_DAILY_RAW).write.parquet(f"{tmp_path}/user_daily.parquet")
+    in_new_application(spark, "from gridlens.plans import customers\n"
+                              f"customers.user_daily_load(spark, '{tmp_path}').count()\n"
+                              f"customers.user_daily_stream_totals(spark, '{tmp_path}').count()")
+    monkeypatch.setattr(customers, "load_user_daily", lambda *_: pytest.fail("loaded again"))
+    assert customers.user_daily_load(spark, str(tmp_path)).count() == 2
+    updates = f"{named_folder(spark, 'user_daily_totals/' + source_tag(str(tmp_path)))}/out/updates"
+    before = spark.read.parquet(updates).count()
+    total, = customers.user_daily_stream_totals(spark, str(tmp_path)).collect()
+    assert (total["rows"], total["readings"], total["total"]) == (2, 1, 2.5) and spark.read.parquet(updates).count() == before
+    spark.createDataFrame([("1", "2020/5/3", 1.0, None, None)], USER_DAILY_RAW).write.mode("append").parquet(f"{tmp_path}/user_daily.parquet")
+    total, = customers.user_daily_stream_totals(spark, str(tmp_path)).collect()
+    assert (total["rows"], total["readings"], total["total"]) == (3, 2, 3.5)
