@@ -9,6 +9,7 @@ that are random-looking but public, such as UUIDs.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -26,14 +27,19 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 # Least entropy in bits of the best window, by the narrowest character class that holds the run.
 # Fewer symbols repeat sooner, so random keys of a narrow class have less entropy in a window.
 HEX_BITS, ONE_CASE_BITS, MIXED_BITS = 3.0, 3.4, 3.7
-# Runs that look random and are no secrets: UUIDs, dates and plain numbers, placeholders.
-ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^[0-9_/=+-]+$"
-           r"|(?i:example|placeholder|changeme|xxxx|0123456|abcdef)")
-# Paths start with two lower-case segments.  Their plain names (words and numbers) are no secrets; what stands
-# between these is judged by itself.
-PATH = "^/?([a-z0-9_-]+/){2,}"
-_NAME = "([A-Za-z]+[0-9]*|[0-9]+)"
-PLAIN_SEGMENT = f"(?<![^/]){_NAME}([_-]+{_NAME})*(?![^/])"
+# Runs that look random and are no secrets: UUIDs, dates and plain numbers.
+ALLOWED = r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^[0-9_/=+-]+$"
+# Words that mark a placeholder, and how many characters on either side belong to it.
+PLACEHOLDER = "(?i:example|placeholder|changeme|xxxx|0123456|abcdef)"
+PLACEHOLDER_REACH = 64
+# Paths start with two lower-case segments.  Segments of plain names (words and numbers) are no secrets; what
+# stands between them is judged by itself.
+PATH = "^/?[a-z0-9_-]+/[a-z0-9_-]+/"
+NAME = "^([A-Za-z]+[0-9]*|[0-9]+)$"
+# Equals signs between a name and its value; those at the end of a run are padding.
+ASSIGNED = "=+(?=[^=])"
+# A long run is walked in pieces of this many characters.
+PIECE = 100
 
 
 def _spans(text: Column, found: Column, gaps: Column, judged: Column, least: int, kind: str, rank: int) -> Column:
@@ -48,52 +54,103 @@ def _spans(text: Column, found: Column, gaps: Column, judged: Column, least: int
     return F.filter(F.transform(found, span), lambda s: s["size"] >= least)
 
 
+def _pieces(run: Column, window: int) -> Column:
+    """A run in pieces that together hold every window: one may begin in a piece and end in the next."""
+    pieces = F.regexp_extract_all(run, F.lit(f".{{1,{PIECE}}}"), F.lit(0))
+    return F.zip_with(pieces, F.slice(pieces, F.lit(2), F.size(pieces)), lambda piece, after: F.concat(
+        piece, F.coalesce(F.left(after, F.lit(window - 1)), F.lit(""))))
+
+
 def window_entropy(run: Column, window: int = WINDOW) -> Column:
-    """The highest Shannon entropy, in bits, of any ``window`` neighbouring characters of ``run``.
+    """The highest Shannon entropy, in bits, of any ``window`` neighbouring ASCII characters of ``run``.
 
-    The window slides by one character: only the terms of the character that leaves and of
-    the one that enters change.
+    The window slides by one character: the one that leaves lowers its count and the one that
+    enters raises it, and only their terms change.  The time grows in proportion to the run.
     """
-    def term(n: Column) -> Column:
-        return F.when(n > 0, n * F.log2(n.cast("double"))).otherwise(0.0)
+    return F.coalesce(F.array_max(F.transform(_pieces(run, window), lambda p: _piece_entropy(p, window))), F.lit(0.0))
+
+
+def _given(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result`` of a value that is worked out once, however often ``result`` uses it."""
+    return F.get(F.transform(F.array(value), result), F.lit(0))
 
-    def count(part: Column, char: Column) -> Column:
-        return F.char_length(part) - F.char_length(F.replace(part, char, F.lit("")))
+
+def _piece_entropy(run: Column, window: int) -> Column:
+    """Two steps per character: the one that the window leaves behind, then the one that enters."""
+    terms = F.array(*[F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 1)])
 
     def step(state: Column, i: Column) -> Column:
-        full = i > window
-        before = F.substring(run, F.greatest(i - window, F.lit(1)), F.least(i - 1, F.lit(window)))
-        leaves, enters = F.substring(before, F.lit(1), F.lit(1)), F.substring(run, i, F.lit(1))
-        kept = F.when(full, F.substring(before, F.lit(2), F.lit(window))).otherwise(before)
-        n_out, n_in = count(before, leaves), count(kept, enters)
-        total = (state["total"] + F.when(full, term(n_out - 1) - term(n_out)).otherwise(0.0)
-                 + term(n_in + 1) - term(n_in))
-        bits = F.when(i >= window, math.log2(window) - total / window).otherwise(0.0)
-        return F.struct(total.alias("total"), F.greatest(state["best"], bits).alias("best"))
+        enters = i % 2 == 1
+        at = F.shiftright(i, 1) + 1 - F.when(enters, 0).otherwise(window)
+
+        def counted(code: Column, n: Column) -> Column:
+            after = n + F.when(enters, 1).otherwise(-1)
+            total = state["total"] + F.get(terms, after) - F.get(terms, n)
+            bits = F.when(enters & (at >= window), math.log2(window) - total / window).otherwise(0.0)
+            return F.struct(F.overlay(state["counts"], F.char(after + 48), code, F.lit(1)).alias("counts"),
+                            total.alias("total"), F.greatest(state["best"], bits).alias("best"))
 
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.char_length(run)), start, step, lambda s: s["best"])
+        # The counts are a text with one character for each ASCII code.
+        moved = _given(F.ascii(F.substring(run, at, F.lit(1))) + 1, lambda code: _given(
+            F.ascii(F.substring(state["counts"], code, F.lit(1))) - 48, lambda n: counted(code, n)))
+        return F.when(at >= 1, moved).otherwise(state)
+
+    start = F.struct(F.lit("0" * 128).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
+    return F.aggregate(F.sequence(F.lit(0), 2 * F.char_length(run) - 1), start, step, lambda s: s["best"])
 
 
 def _suspicious(run: Column) -> Column:
-    """Whether a run, or what is no plain name in a path, looks like a secret."""
-    parts = F.when(run.rlike(PATH), F.split(run, PLAIN_SEGMENT, -1)).otherwise(F.array(run))
-    return F.exists(F.transform(parts, lambda p: F.when(run.rlike(PATH), F.btrim(p, F.lit("/"))).otherwise(p)), _random)
+    """Whether a value in a run, or what is no plain name in a path, looks like a secret."""
+    def plain(segment: Column) -> Column:
+        return F.forall(F.split(segment, "[_-]+"), lambda word: word.rlike(NAME))
+
+    def parts(value: Column) -> Column:
+        marked = F.transform(F.split(value, "/"), lambda s: F.when(plain(s), "\n").otherwise(s))
+        return F.when(value.rlike(PATH), F.split(F.array_join(marked, "/"), "\n")).otherwise(F.array(value))
+
+    return F.exists(F.flatten(F.transform(F.split(run, ASSIGNED), parts)), lambda p: _random(F.btrim(p, F.lit("/"))))
+
+
+def _outside(run: Column, base: Column) -> Column:
+    """What is left of a run between the base spans; they are in order of start."""
+    cuts = F.filter(base, lambda b: (b["start"] < run["end"]) & (run["start"] < b["end"]))
+
+    def between(i: Column) -> Column:
+        start = F.coalesce(F.array_max(F.transform(F.slice(cuts, F.lit(1), i), lambda b: b["end"])), run["start"])
+        end = F.coalesce(F.get(cuts, i)["start"], run["end"])
+        return F.struct(start.alias("start"), run["rank"].alias("rank"), end.alias("end"), run["kind"].alias("kind"),
+                        (end - start).alias("size"),
+                        F.substring(run["match"], start - run["start"] + 1, F.greatest(end - start, F.lit(0))).alias("match"))
+
+    return F.when(F.size(cuts) == 0, F.array(run)).otherwise(F.transform(F.sequence(F.lit(0), F.size(cuts)), between))
 
 
 def _random(run: Column) -> Column:
     """A run whose entropy is too high for its character class and that no rule allows."""
     mixed = run.rlike("[0-9]") & run.rlike("[A-Za-z]")
-    bits = (F.when(run.rlike("^[0-9a-fA-F]+$"), F.lit(HEX_BITS))
-            .when(run.rlike("^([0-9a-z]+|[0-9A-Z]+)$"), F.lit(ONE_CASE_BITS)).otherwise(F.lit(MIXED_BITS)))
-    return F.when(mixed & ~run.rlike(ALLOWED), window_entropy(run) >= bits).otherwise(False)
+    parts = F.split(run, PLACEHOLDER, -1)
+
+    def outside_placeholders(part: Column, i: Column) -> Column:
+        first = F.when(i == 0, 0).otherwise(PLACEHOLDER_REACH)
+        last = F.char_length(part) - F.when(i == F.size(parts) - 1, 0).otherwise(PLACEHOLDER_REACH)
+        return F.substring(part, first + 1, F.greatest(last - first, F.lit(0)))
+
+    def high(bits: float) -> Column:
+        # The search ends with the first window that is random enough.
+        return F.exists(F.transform(parts, outside_placeholders), lambda part: F.exists(
+            _pieces(part, WINDOW), lambda piece: _piece_entropy(piece, WINDOW) >= bits))
+
+    random = (F.when(run.rlike("^[0-9a-fA-F]+$"), high(HEX_BITS))
+              .when(run.rlike("^([0-9a-z]+|[0-9A-Z]+)$"), high(ONE_CASE_BITS)).otherwise(high(MIXED_BITS)))
+    return F.when(mixed & ~run.rlike(ALLOWED), random).otherwise(False)
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Add ``secret_spans`` to every row: ``array<struct<start, rank, end, kind, size, match>>``.
 
     Positions count code points, ends are exclusive, spans are in order of start.  Kinds are
-    the keys of ``PATTERNS`` and ``entropy``; entropy spans never overlap the others.  Null
+    the keys of ``PATTERNS`` and ``entropy``; entropy spans never overlap the others.  A run of
+    any length is judged whole, in time that grows with its length.  Null
     and empty texts give an empty array; every other column is passed on as it is.  The new
     column gets a longer name if the table already has one called ``secret_spans``.
     """
@@ -118,8 +175,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     base = F.array_sort(F.concat(*[each[k] for k in PATTERNS]))
     out = out.withColumns({work["secret_found_assign"]: base, work["secret_found_entropy"]: each["entropy"]})
     base = F.col(work["secret_found_assign"])
-    extra = F.filter(F.col(work["secret_found_entropy"]), lambda e: ~F.exists(
-        base, lambda b: (b["start"] < e["end"]) & (e["start"] < b["end"])) & _suspicious(e["match"]))
+    runs = F.flatten(F.transform(F.col(work["secret_found_entropy"]), lambda run: _outside(run, base)))
+    extra = F.filter(runs, lambda run: F.when(run["size"] >= WINDOW, _suspicious(run["match"])).otherwise(False))
     return out.withColumn(spans, F.array_sort(F.concat(base, extra))).select(
         *[F.col(f"`{c}`") for c in docs.columns], spans)
 
