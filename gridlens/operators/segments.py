@@ -39,16 +39,15 @@ def date_axis(facts: DataFrame) -> DataFrame:
 def load_profiles(facts: DataFrame, axis: DataFrame, value: str = "pap_r") -> DataFrame:
     """One profile per customer: element i = sum of non-NULL ``value`` on axis day i, else 0.
 
-    Facts are summed per customer and day (partial aggregation absorbs customers with
-    many rows per day), then pivoted on the day index with the axis as explicit pivot
-    values, so each customer's row is built from at most one value per day.  Facts on
+    The pivot has the axis as explicit values.  It sums per customer and day first, partly
+    before the shuffle, which absorbs customers with many rows per day, and then builds each
+    customer's row from at most one value per day.  Facts on
     other dates count for nothing, but their customers have a profile all the same.
     The axis has one row per calendar day, which bounds what is broadcast.
     """
     n = axis.count()
-    daily = (facts.groupBy("yc_id", "data_date").agg(F.sum(value).alias("v"))
-             .join(F.broadcast(axis), "data_date", "left"))
-    wide = daily.groupBy("yc_id").pivot("day_index", list(range(n))).agg(F.first("v"))
+    dated = facts.select("yc_id", "data_date", value).join(F.broadcast(axis), "data_date", "left")
+    wide = dated.groupBy("yc_id").pivot("day_index", list(range(n))).agg(F.sum(value))
     cells = [F.coalesce(F.col(f"`{i}`"), F.lit(0.0)) for i in range(n)]
     return wide.select("yc_id", F.array(*cells).alias("profile"))
 

@@ -51,7 +51,7 @@ def daily_facts_path(spark: SparkSession, source_dir: str) -> str:
     """
     def build(path: str) -> None:
         load_user_daily(spark, spark.read.schema(USER_DAILY_RAW).parquet(f"{source_dir}/user_daily.parquet"), path)
-    return materialize(spark, f"user_daily_facts/{source_version(spark, source_dir)}", build, keep=True)
+    return materialize(spark, f"user_daily_facts/{source_version(spark, source_dir, 'user_daily')}", build, keep=True)
 
 
 def loaded_daily_facts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def enrich_users(spark: SparkSession, users: DataFrame, raw_daily: DataFrame,
 
 def enriched_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer table after the migration, built once per application."""
-    tag = source_version(spark, source_dir)
+    tag = source_version(spark, source_dir, "user_data", "user_daily", "user_cluster")
 
     def build(path: str) -> None:
         # The fact table this application already loaded is the migration's target: its
@@ -196,7 +196,7 @@ def enriched_map_points(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def user_search_page(spark: SparkSession, source_dir: str) -> DataFrame:
     """Page 2 of customers whose account or meter number contains '8'."""
-    path = materialize(spark, f"sorted_users/{source_version(spark, source_dir)}",
+    path = materialize(spark, f"sorted_users/{source_version(spark, source_dir, 'user_data')}",
                        lambda path: ops.write_sorted_users(_users(spark, source_dir), path))
     return ops.search_sorted_page(read_table(spark, path), SEARCH_KEYWORD, SEARCH_PAGE, SEARCH_PAGE_SIZE)
 

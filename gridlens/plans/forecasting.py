@@ -212,7 +212,7 @@ def train_forests(series: DataFrame, out: str) -> None:
 def forest_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Saved forest models of ``source_dir``'s series, trained once and kept for later applications."""
     series = read_series(spark, source_dir)
-    path = materialize(spark, f"forest_models/{source_version(spark, source_dir)}", lambda p: train_forests(series, p),
+    path = materialize(spark, f"forest_models/{source_version(spark, source_dir, 'industry_series')}", lambda p: train_forests(series, p),
                        keep=True)
     return read_table(spark, path)
 
@@ -342,7 +342,7 @@ def _serve(spark: SparkSession, source_dir: str, kind: str, horizon: int = S.HOR
             *KEY, "data_date", F.lit("actual").alias("kind"), F.lit(None).cast("int").alias("step"),
             F.col("value").cast("double").alias("value"))
         write_table(_forecasts(known, models, kind, n, horizon).unionByName(history), path)
-    return read_table(spark, materialize(spark, f"{kind}_service/{source_version(spark, source_dir)}", build))
+    return read_table(spark, materialize(spark, f"{kind}_service/{source_version(spark, source_dir, 'industry_series')}", build))
 
 
 def industry_forecast_rf(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -442,7 +442,7 @@ def train_lstms(series: DataFrame, out: str, units: int = LSTM_UNITS, epochs: in
 def lstm_models(spark: SparkSession, source_dir: str) -> DataFrame:
     """Saved LSTM weights of ``source_dir``'s series, trained once and kept for later applications."""
     series = read_series(spark, source_dir)
-    path = materialize(spark, f"lstm_models/{source_version(spark, source_dir)}", lambda p: train_lstms(series, p),
+    path = materialize(spark, f"lstm_models/{source_version(spark, source_dir, 'industry_series')}", lambda p: train_lstms(series, p),
                        keep=True)
     return read_table(spark, path)
 
@@ -568,7 +568,7 @@ def saved_forecaster_backtest(spark: SparkSession, source_dir: str) -> DataFrame
     """
     series = read_series(spark, source_dir)
     past = series.filter(F.col("data_date") <= F.lit(BACKTEST_END))
-    run = materialize(spark, f"forecasters/{BACKTEST_END}/{source_version(spark, source_dir)}",
+    run = materialize(spark, f"forecasters/{BACKTEST_END}/{source_version(spark, source_dir, 'industry_series')}",
                       lambda path: save_forecasters(past, path), keep=True)
     actual = S.served_history(series).withColumnRenamed("value", "actual")
     return (forecast_with_saved(past, run).join(actual, [*KEY, "data_date"], "left")
@@ -589,7 +589,7 @@ def sub_industry_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     # The industry may be NULL, which would match nothing as part of a series key.
     series = totals.select(F.coalesce(F.concat(F.lit("="), "level1"), F.lit("")).alias("area_code"),
                            F.col("trade_code").alias("level1"), "data_date", "total_power")
-    run = materialize(spark, f"sub_industry_forests/{source_version(spark, source_dir)}",
+    run = materialize(spark, f"sub_industry_forests/{source_version(spark, source_dir, 'meter_readings_wide')}",
                       lambda path: train_forests(series, path), keep=True)
     n = series_partitions(series)
     out = _forecasts(_eligible_history(series, n), read_table(spark, run), "rf", n, S.HORIZON)

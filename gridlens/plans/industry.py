@@ -41,10 +41,13 @@ def import_wide_csv(spark: SparkSession, csv_path: str, table_path: str) -> Data
     """Import an uploaded wide daily-usage CSV (headered, UTF-8) into the fact table.
 
     Day cells that are not numbers are rejected: they give no fact, are counted in the
-    report and are kept in ``table_path + '_rejects'``.  Returns the import report.
+    report and are kept in ``table_path + '_rejects'``.  The file is parsed once, into
+    ``table_path + '_upload'``.  Returns the import report.
     """
     wide = read_wide_csv(spark, csv_path)
     days = require_day_columns(wide)
+    write_table(wide, table_path + "_upload")
+    wide = read_table(spark, table_path + "_upload", wide.schema)
     facts, rejects = validate_text_usage(wide, days)
     write_table(rejects, table_path + "_rejects")
     errors = read_table(spark, table_path + "_rejects").count()
@@ -83,7 +86,7 @@ def imported_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact table imported from ``source_dir``'s upload, built once per application."""
     def build(path: str) -> None:
         import_wide_usage(spark, read_wide(spark, f"{source_dir}/{USAGE}"), path)
-    path = materialize(spark, f"industry_daily/{source_version(spark, source_dir)}", build)
+    path = materialize(spark, f"industry_daily/{source_version(spark, source_dir, 'meter_usage_wide')}", build)
     return read_table(spark, path, INDUSTRY_DAILY)
 
 

@@ -84,7 +84,7 @@ def meter_arrays(spark: SparkSession, source_dir: str) -> tuple[DataFrame, list[
     usage and the outage runs are all derived from it without another deduplication.
     """
     readings = f"{source_dir}/{READINGS}"
-    path = materialize(spark, f"meter_arrays/{source_version(spark, source_dir)}",
+    path = materialize(spark, f"meter_arrays/{source_version(spark, source_dir, 'meter_readings_wide')}",
                        lambda path: write_meter_arrays(spark, readings, path, path + "_quarantine"))
     return read_table(spark, path), require_day_columns(read_wide(spark, readings))
 
@@ -98,7 +98,7 @@ def usage_facts_path(spark: SparkSession, source_dir: str) -> str:
         arrays, days = meter_arrays(spark, source_dir)
         write_table(explode_usage(arrays, days, METER_KEY + ["level1", "trade_code"]), path, sort_by=["level1", "data_date"])
 
-    return materialize(spark, f"meter_daily_usage/{source_version(spark, source_dir)}", build)
+    return materialize(spark, f"meter_daily_usage/{source_version(spark, source_dir, 'meter_readings_wide')}", build)
 
 
 def _totals(spark: SparkSession, source_dir: str, name: str, group: list[str], repair: bool) -> DataFrame:

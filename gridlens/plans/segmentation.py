@@ -92,7 +92,7 @@ def segment_new_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     facts = loaded_daily_facts(spark, source_dir)
     users = spark.read.parquet(f"{source_dir}/user_data.parquet").select("yc_id")
-    run = materialize(spark, f"known_segments/{source_version(spark, source_dir)}",
+    run = materialize(spark, f"known_segments/{source_version(spark, source_dir, 'user_data', 'user_daily')}",
                       lambda path: segment_customers(spark, facts.join(users, "yc_id", "left_semi"), path), keep=True)
     new = place_customers(spark, facts.join(users, "yc_id", "left_anti"), run)
     return (read_table(spark, f"{run}/assignments").withColumn("is_new", F.lit(False))
@@ -101,20 +101,20 @@ def segment_new_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _profiles_dir(spark: SparkSession, source_dir: str) -> str:
     facts = loaded_daily_facts(spark, source_dir)
-    return materialize(spark, f"load_profiles/{source_version(spark, source_dir)}",
+    return materialize(spark, f"load_profiles/{source_version(spark, source_dir, 'user_daily')}",
                        lambda path: write_profiles(spark, facts, path))
 
 
 def _scaled_dir(spark: SparkSession, source_dir: str) -> str:
     profiles = _profiles_dir(spark, source_dir)
-    return materialize(spark, f"scaled_profiles/{source_version(spark, source_dir)}",
+    return materialize(spark, f"scaled_profiles/{source_version(spark, source_dir, 'user_daily')}",
                        lambda path: write_scaled(spark, profiles, path))
 
 
 def segmentation_run(spark: SparkSession, source_dir: str) -> str:
     """Folder of the segmentation run over ``source_dir``'s daily facts (built once)."""
     profiles, scaled = _profiles_dir(spark, source_dir), _scaled_dir(spark, source_dir)
-    return materialize(spark, f"segmentation/{source_version(spark, source_dir)}",
+    return materialize(spark, f"segmentation/{source_version(spark, source_dir, 'user_daily')}",
                        lambda path: write_segments(spark, profiles, scaled, path))
 
 

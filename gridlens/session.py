@@ -116,15 +116,17 @@ def source_tag(path: str) -> str:
     return hashlib.sha1(os.path.abspath(path).encode("utf-8")).hexdigest()[:12]
 
 
-def source_version(spark: SparkSession, path: str) -> str:
-    """A tag of an input folder and of its files' names, sizes and times.
+def source_version(spark: SparkSession, source_dir: str, *tables: str) -> str:
+    """A tag of an input folder and of the named tables' files: their names, sizes and times.
 
-    Tables derived from the folder are keyed by it, so that a new upload is never answered
-    from the tables of the one before.  Spark lists the files without reading them.
+    What is derived from the tables is keyed by it, so that a new upload is never answered
+    from the results of the one before, and other tables may change without any effect.
+    Spark lists the files without reading them.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    paths = [f"{source_dir}/{name}.parquet" for name in tables]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     state = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
-    return f"{source_tag(path)}-{state & (1 << 64) - 1:016x}"
+    return f"{source_tag(source_dir)}-{state & (1 << 64) - 1:016x}"
 
 
 def read_parquet_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:

@@ -9,9 +9,6 @@ number in the file.
 
 from __future__ import annotations
 
-import csv
-import io
-
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from gridlens.functions.numbers import nan_to_null
@@ -48,9 +45,8 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
-    """The column names of the CSV files at ``path``, from the first record of the first file."""
-    first = csv_records(spark, path).filter("row_no = 1").orderBy("file").first()
-    return next(csv.reader(io.StringIO(first["record"].lstrip("﻿"), newline=""))) if first else []
+    """The column names of the CSV files at ``path``; Spark reads them from the start of one file."""
+    return spark.read.options(**_FORMAT).option("header", True).option("multiLine", True).csv(path).columns
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, row_no: str | None = None) -> DataFrame:
@@ -62,19 +58,19 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, row_no: str |
     the record's row in its file, where the first one after the header is row 2.
     """
     names = csv_header(spark, path)
-    fields = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names))])
-    parsed = F.from_csv("record", ", ".join(f"{f.name} string" for f in fields) or "c0 string", _FORMAT | {"multiLine": "true"})
+    cells = ", ".join(f"c{i} string" for i in range(len(names))) or "c0 string"
+    parsed = F.from_csv("record", cells, _FORMAT | {"multiLine": "true"})
     cols = []
     for f in schema.fields:
         if f.name in names:
-            cell = F.col(f"cells.c{names.index(f.name)}")
-            cell = F.when(cell != "", cell)
+            cell = F.expr(f"nullif(c{names.index(f.name)}, '')")
             cols.append((cell if isinstance(f.dataType, T.StringType) else cell.try_cast(f.dataType)).alias(f.name))
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     if row_no:
         cols.append(F.col("row_no").alias(row_no))
-    return csv_records(spark, path).filter("row_no > 1").select("row_no", parsed.alias("cells")).select(*cols)
+    # As a table of one row each, records are parsed once and not again for every column.
+    return csv_records(spark, path).filter("row_no > 1").select("row_no", F.inline(F.array(parsed))).select(*cols)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
