@@ -84,9 +84,13 @@ def with_neighbours(features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LineField:
-    """Weights of the label *good* per feature, and of each pair of neighbouring labels."""
+    """Weights of the label *good* per feature, and of each pair of neighbouring labels.
+
+    ``blank`` is the score of a text without lines.
+    """
     weights: np.ndarray
     moves: np.ndarray
+    blank: float = 0.5
 
     def marginals(self, features: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Probability that each line is good, and the expected count of each label pair."""
@@ -119,7 +123,8 @@ class LineField:
         total = np.concatenate([[0], np.cumsum(good * lengths)])
         size = np.concatenate([[0], np.cumsum(lengths)])
         size = size[bounds[1:]] - size[bounds[:-1]]
-        return np.clip((total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(size, 1), 0, 1)
+        scores = np.clip((total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(size, 1), 0, 1)
+        return np.where(size > 0, scores, self.blank)
 
 
 def fit_field(chains: list[tuple[np.ndarray, int]], steps: int = 250, rate: float = 0.05,
@@ -163,27 +168,34 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS)
     """Fit on at most ``max_docs`` labelled documents, picked by a hash of their id.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1); rows with a null in either are passed
-    over, and of several labels for one id the lowest counts.  Without any labelled text the
-    field knows nothing and gives every line one half.
+    over, and of several labels for one id the lowest counts.  Texts without lines are scored by
+    the share of good ones among them, counted together with one text of average quality.
+    Without any labelled text the field knows nothing and gives every text one half.
     """
     ship_package(docs.sparkSession)
     picked = (labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id")
               .agg(F.min("quality").cast("int").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs))
     rows = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "quality")
-            .mapInArrow(_describe, "quality int, width int, lines binary, n_lines long").where("n_lines > 0").collect())
+            .mapInArrow(_describe, "quality int, width int, lines binary, n_lines long").collect())
+    quality = [r["quality"] for r in rows]
+    blank = [r["quality"] for r in rows if not r["n_lines"]]
+    blank_score = (sum(blank) + (sum(quality) / len(quality) if quality else 0.5)) / (len(blank) + 1)
     chains = [(np.unpackbits(np.frombuffer(r["lines"], np.uint8))[:r["n_lines"] * r["width"]]
-               .reshape(r["n_lines"], r["width"]), r["quality"]) for r in sorted(rows)]
+               .reshape(r["n_lines"], r["width"]), r["quality"]) for r in sorted(rows) if r["n_lines"]]
     if not chains:
         width = line_table(np.zeros(0, np.uint8), np.zeros(1, np.int64))[0].shape[1]
-        return LineField(np.zeros(3 * width + 1), np.zeros((2, 2)))
-    return fit_field(chains)
+        return LineField(np.zeros(3 * width + 1), np.zeros((2, 2)), blank_score)
+    field = fit_field(chains)
+    field.blank = blank_score
+    return field
 
 
 def score_quality(docs: DataFrame, field: LineField) -> DataFrame:
     """Add ``quality_score``, 0 to 1, to every row; all other columns are passed on.
 
-    Null, empty and blank texts score 0.  The column gets a longer name if it is taken.
+    Null, empty and blank texts all have the score that the field learned for texts without
+    lines.  The column gets a longer name if it is taken.
     """
     spark = docs.sparkSession
     ship_package(spark)
