@@ -121,3 +121,20 @@ def test_csv_upload_imports_like_the_parquet_upload(spark, data_root, tmp_path):
     assert len(got) == len(want)
     for x, y in zip(got, want):
         assert x[:4] == y[:4] and abs(x[4] - y[4]) <= 1e-9 * max(1.0, abs(y[4]))
+
+
+def test_alignment_by_sub_industry_within_dates(spark):
+    days = [dt.date(2020, 5, d) for d in (1, 2, 3, 4)]
+    facts = spark.createDataFrame([(f"L{i % 2}", "t1", str(i), d, 1.0 + i) for i, d in enumerate(days)] + [("L0", "t2", "9", days[1], 5.0)],
+                                  "level1 string, trade_code string, yc_id string, data_date date, daily_usage double")
+    rows = serving.align_industries(facts, ["t2", "t1"], 2, days[1], days[2]).collect()
+    assert {(r.name, r.data_date, r.value) for r in rows} == {
+        ("t1", days[1], 2.0), ("t1", days[2], 3.0), ("t2", days[1], 5.0), ("t2", days[2], 0.0)}
+
+
+def test_drilldown_keeps_codes_that_differ_in_case_apart(spark):
+    day = dt.date(2020, 5, 1)
+    facts = spark.createDataFrame([("A", "A1", "1", day, 1.0), ("A", "a1", "2", day, 10.0), ("B", "a1", "3", day, 100.0)],
+                                  "level1 string, trade_code string, yc_id string, data_date date, daily_usage double")
+    got = {r.trade_code: r.value for r in serving.sub_industry_drilldown(facts, "A").collect()}
+    assert got == {"A1": 1.0, "a1": 110.0}

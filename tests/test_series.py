@@ -66,3 +66,22 @@ def test_serving_features_match_spark_features(spark):
         got = forecasting._feature_rows(dates, vals, i)
         want = [r[f] for f in S.FEATURES]
         assert np.allclose(got, want)
+
+
+def test_series_without_training_features_keeps_its_rows(spark):
+    # Eight dates: the only day with all features is a test day, so there is nothing to scale by.
+    rows = forecasting.standardized(_series(spark, [float(v) for v in range(1, 9)])).collect()
+    assert len(rows) == 1 and rows[0].split == "test" and rows[0].target == 8.0
+    assert all(rows[0][f] is None for f in S.FEATURES)
+
+
+def test_short_and_all_zero_series_in_the_forecast_services(spark, tmp_path):
+    short, zero = _series(spark, [5.0 + i % 7 for i in range(60)], name="short"), _series(spark, [0.0] * 200, name="zero")
+    short.union(zero).write.parquet(f"{tmp_path}/industry_series.parquet")
+    counts = {}
+    for kind in ("rf", "lstm"):
+        for r in getattr(forecasting, f"industry_forecast_{kind}")(spark, str(tmp_path)).collect():
+            counts[kind, r.level1, r.kind] = counts.get((kind, r.level1, r.kind), 0) + 1
+    # 60 dates are too few for an LSTM, and zeros are gaps, so that an all-zero series has nothing to learn from.
+    assert counts == {("rf", "short", "actual"): 60, ("rf", "short", "fitted"): 53, ("rf", "short", "forecast"): 30,
+                      ("rf", "zero", "actual"): 200, ("lstm", "short", "actual"): 60, ("lstm", "zero", "actual"): 200}
