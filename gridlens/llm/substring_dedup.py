@@ -11,19 +11,23 @@ offsets.  Neighbouring windows with one anchor form a run.
   merge sort.  Two suffixes are compared by their common extension, which a binary search
   over prefix polynomial hashes finds in a logarithmic number of steps; neighbours that
   agree on ``LENGTH`` bytes are then checked byte by byte.
-* Where an anchor has very many different runs, as in a passage that many texts quote, each
-  window is hashed instead and the hashes are counted, so no task has to hold all these runs.
+* An anchor with very many different runs, as in a passage that many texts quote, is first dealt
+  to narrower buckets: by a range of offsets and by the bytes that all windows of that range have
+  in common.  Stretches that are equal byte for byte are settled there at once, those with
+  nothing like them are dropped, and a bucket that is still large is dealt again by ranges a
+  quarter as long, down to single windows.  So no task has to hold all runs of a passage.
 
 Texts that are equal as a whole are repeated as a whole and enter the search only once.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from gridlens.llm.sorted_groups import whole_groups
 from gridlens.llm.tables import free_names, whole_text, wider_schema, written
@@ -32,8 +36,10 @@ from gridlens.session import ship_package
 
 LENGTH = 200
 GRAM = 32
-# The windows of anchors with more runs than this are counted by hash.
+# Cells with more different runs than this are dealt to narrower ones before they are sorted.
 HOT_RUNS = 256
+# Anchor offsets that share a cell after the first such deal.
+WIDEST = 64
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -186,10 +192,10 @@ def _runs(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys[low + text]), pa.array(start), pa.array(windows.astype(np.int32)),
                      pa.array(lead.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64))],
-                    names=["text_key", "start", "windows", "lead", "anchor", "whole"])
+                    names=["text_key", "start", "windows", "lead", "cell", "whole"])
 
     return docs.select("text_key", "text").where(F.octet_length("text") >= LENGTH).mapInArrow(
-        find, "text_key long, start long, windows int, lead int, anchor long, whole long")
+        find, "text_key long, start long, windows int, lead int, cell long, whole long")
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,44 +232,71 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(begin + step[hit[last]] - step[hit[first]] + LENGTH)], names=["text_key", "low", "high"])
 
 
+PIECE = "cell long, text_key long, start long, windows int, lead int, bytes binary"
+
+
+def _piece_batch(pieces: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
+    columns = zip(*pieces) if pieces else [()] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)],
+                                      names=["cell", "text_key", "start", "windows", "lead", "bytes"])
+
+
 def _cut_out(key: str):
-    """A function for the bytes of the wanted runs."""
+    """A function for the bytes of the wanted runs; of equal texts in one task only the first is cut."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            out: dict[str, list] = {name: [] for name in ("cell", "text_key", "start", "windows", "lead", "bytes")}
-            size = 0
-            for name, text, runs in zip(*(batch.column(c).to_pylist() for c in (key, "text", "found_runs"))):
-                data = text.encode("utf-8")
-                for run in runs:
+            pieces, size = [], 0
+            for name, text, runs in zip(*(batch.column(c) for c in (key, "text", "found_runs"))):
+                name = name.as_py()
+                if name in seen:
+                    continue
+                seen.add(name)
+                data = text.as_py().encode("utf-8")
+                for run in runs.as_py():
                     part = data[run["start"]:run["start"] + run["windows"] - 1 + LENGTH]
-                    for column, value in zip(out.values(), (run["anchor"], name, run["start"], run["windows"], run["lead"], part)):
-                        column.append(value)
+                    pieces.append((run["cell"], name, run["start"], run["windows"], run["lead"], part))
                     size += len(part)
-                if size > 16 << 20:
-                    yield _cut_batch(out)
-                    out, size = {name: [] for name in out}, 0
-            yield _cut_batch(out)
+                    if size > 16 << 20:
+                        yield _piece_batch(pieces)
+                        pieces, size = [], 0
+            yield _piece_batch(pieces)
     return cut
 
 
-def _hash_windows(key: str):
-    """A function for the hashes of all windows of the wanted runs."""
-    def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _deal(width: int):
+    """A function that deals the windows of pieces to cells of ``width`` anchor offsets and equal common bytes."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, text, runs in zip(*(batch.column(c) for c in (key, "text", "found_runs"))):
-                prefix, runs = prefix_hashes(np.frombuffer(text.as_py().encode("utf-8"), np.uint8)), runs.as_py()
-                at = np.concatenate([np.arange(r["start"], r["start"] + r["windows"]) for r in runs])
-                anchor = np.repeat([r["anchor"] for r in runs], [r["windows"] for r in runs])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), name.as_py())), pa.array(at), pa.array(anchor),
-                     pa.array(mix(span_hashes(prefix, at, at + LENGTH)).view(np.int64))],
-                    names=["text_key", "low", "anchor", "window"])
-    return hashes
-
-
-def _cut_batch(out: dict[str, list]) -> pa.RecordBatch:
-    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
-    return pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(out.values(), kinds)], names=list(out))
+            pieces = []
+            for piece in batch.to_pylist():
+                data, lead, end = piece["bytes"], piece["lead"], piece["lead"] - piece["windows"] + 1
+                for low in range(end // width * width, lead + 1, width):
+                    high = min(low + width - 1, LENGTH - GRAM)
+                    # All windows with their anchor at an offset from low to high hold these bytes.
+                    common = data[lead - low:lead - high + LENGTH]
+                    cell = hashlib.blake2b(common, digest_size=8, salt=low.to_bytes(2, "little")).digest()
+                    first, last = min(high, lead), max(low, end)
+                    skip, windows = lead - first, first - last + 1
+                    pieces.append((int.from_bytes(cell, "little", signed=True), piece["text_key"], piece["start"] + skip,
+                                   windows, first, data[skip:skip + windows - 1 + LENGTH]))
+            yield _piece_batch(pieces)
+    return deal
+
+
+def _kinds(pieces: DataFrame, content: str) -> tuple[DataFrame, DataFrame]:
+    """The stretches of pieces that equal another one, and one piece of each kind in cells with several ``kinds``.
+
+    Pieces of a cell are of one kind when ``content`` and their place around the anchor are equal.
+    """
+    alike = ["cell", "lead", "windows", content]
+    kinds = written(pieces.groupBy(alike).agg(
+        F.count("*").alias("same"), F.min(F.struct("text_key", "start")).alias("one")), "kinds")
+    repeated = pieces.join(kinds.where("same > 1"), alike, "left_semi").select(
+        "text_key", F.col("start").alias("low"), (F.col("start") + F.col("windows") - 1 + LENGTH).alias("high"))
+    several = kinds.groupBy("cell").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    return repeated, kinds.join(several, "cell").select(*alike, "kinds", "one.text_key", "one.start")
 
 
 def repeated_stretches(docs: DataFrame, key: str) -> DataFrame:
@@ -271,32 +304,30 @@ def repeated_stretches(docs: DataFrame, key: str) -> DataFrame:
 
     ``key`` is the column of ``docs`` with the hash of the text.
     """
-    anchor, whole = Window.partitionBy("anchor"), Window.partitionBy("anchor", "whole", "lead", "windows")
-    runs = _runs(docs.select(F.col(key).alias("text_key"), "text")).repartition("anchor").withColumns({
-        "same": F.count("*").over(whole), "number": F.row_number().over(whole.orderBy("text_key", "start"))})
-    runs = runs.withColumn("kinds", F.sum(F.when(F.col("number") == 1, 1)).over(anchor))
-    runs = written(runs.where("same > 1 or kinds > 1"), "runs")
-    repeated = runs.where("same > 1").select("text_key", F.col("start").alias("low"),
-                                             (F.col("start") + F.col("windows") - 1 + LENGTH).alias("high"))
-    wanted = runs.where("kinds > 1 and number = 1")
-
-    def with_runs(chosen: DataFrame) -> DataFrame:
-        # The whole rows go to this join, so that its shuffle of the texts serves the last join too.
-        listed = chosen.groupBy("text_key").agg(F.collect_list(F.struct("start", "windows", "lead", "anchor")))
-        return docs.join(listed.toDF(key, "found_runs"), key)
-
-    cut = with_runs(wanted.where(F.col("kinds") <= HOT_RUNS)).mapInArrow(
-        _cut_out(key), "cell long, text_key long, start long, windows int, lead int, bytes binary")
-    compared = cut.repartition("cell").sortWithinPartitions("cell").mapInArrow(
-        _compare, "text_key long, low long, high long")
-    windows = written(with_runs(wanted.where(F.col("kinds") > HOT_RUNS)).mapInArrow(
-        _hash_windows(key), "text_key long, low long, anchor long, window long"), "windows")
-    # One place may be listed twice when its text stands in the table twice, so places are told apart.
-    place = F.xxhash64("text_key", "low")
-    several = windows.groupBy("anchor", "window").agg(F.min(place).alias("one"), F.max(place).alias("other")).where("one < other")
-    counted = windows.join(several, ["anchor", "window"], "left_semi").select(
-        "text_key", "low", (F.col("low") + LENGTH).alias("high"))
-    return repeated.union(compared).union(counted)
+    runs = written(_runs(docs.select(F.col(key).alias("text_key"), "text")), "runs")
+    shared = runs.groupBy("cell").count().where("count > 1")
+    found, wanted = _kinds(written(runs.join(shared, "cell", "left_semi"), "shared-runs"), "whole")
+    crowded = F.col("kinds") > HOT_RUNS
+
+    def cut(chosen: DataFrame) -> DataFrame:
+        # Written first, so that Spark knows the size of the list when it plans the join.  The whole rows go
+        # to this join, so that a shuffle of the texts serves the last join too.
+        listed = written(chosen.groupBy("text_key").agg(F.collect_list(F.struct("start", "windows", "lead", "cell"))),
+                         "listed-runs")
+        return docs.join(listed.toDF(key, "found_runs"), key).mapInArrow(_cut_out(key), PIECE)
+
+    def compared(pieces: DataFrame) -> DataFrame:
+        return (pieces.select("cell", "text_key", "start", "windows", "lead", "bytes").repartition("cell")
+                .sortWithinPartitions("cell").mapInArrow(_compare, "text_key long, low long, high long"))
+
+    found = found.union(compared(cut(wanted.where(~crowded))))
+    rest, width = wanted.where(crowded), WIDEST
+    while not rest.isEmpty():
+        pieces = cut(rest) if width == WIDEST else rest.select("cell", "text_key", "start", "windows", "lead", "bytes")
+        repeated, wanted = _kinds(written(pieces.mapInArrow(_deal(width), PIECE), "pieces"), "bytes")
+        found = found.union(repeated).union(compared(wanted.where(~crowded)))
+        rest, width = wanted.where(crowded), width // 4
+    return found
 
 
 def remove_repeated_strings(docs: DataFrame) -> DataFrame:
