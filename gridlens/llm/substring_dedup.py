@@ -40,6 +40,8 @@ GRAM = 32
 HOT_RUNS = 256
 # Anchor offsets that share a cell after the first such deal.
 WIDEST = 64
+# Bytes searched and sorted at once; the arrays of one step take up to a hundred times as much memory.
+SEARCH_BYTES, SORT_BYTES = 1 << 20, 2 << 20
 
 
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -187,7 +189,7 @@ def _runs(docs: DataFrame) -> DataFrame:
                 fresh[i] = key not in seen
                 seen.add(key)
             keys = keys[fresh]
-            for low, _, data, offsets in blocks(batch.column("text").filter(pa.array(fresh))):
+            for low, _, data, offsets in blocks(batch.column("text").filter(pa.array(fresh)), SEARCH_BYTES):
                 text, start, windows, lead, anchor, whole = window_runs(data, offsets)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys[low + text]), pa.array(start), pa.array(windows.astype(np.int32)),
@@ -208,7 +210,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while low < len(keys):
             # Whole cells, up to a bounded number of bytes, are sorted together.
             size = np.cumsum([len(p) for p in parts[low:]])
-            high = low + max(1, int(np.searchsorted(size, 8 << 20)))
+            high = low + max(1, int(np.searchsorted(size, SORT_BYTES)))
             high = int(bounds[np.searchsorted(bounds, min(high, len(keys)), "left")])
             # One place may be listed twice when its text stands in the table twice.
             _, rows = np.unique(np.stack([cell[low:high], keys[low:high], starts[low:high]]), axis=1, return_index=True)
@@ -305,26 +307,31 @@ def repeated_stretches(docs: DataFrame, key: str) -> DataFrame:
     ``key`` is the column of ``docs`` with the hash of the text.
     """
     runs = written(_runs(docs.select(F.col(key).alias("text_key"), "text")), "runs")
-    shared = runs.groupBy("cell").count().where("count > 1")
-    found, wanted = _kinds(written(runs.join(shared, "cell", "left_semi"), "shared-runs"), "whole")
+    # A written list lets Spark split a frequent cell in the join, which it can't where the list is counted beside it.
+    shared = written(runs.groupBy("cell").count().where("count > 1").select("cell"), "shared-cells")
+    found, wanted = _kinds(written(runs.join(shared.hint("merge"), "cell", "left_semi"), "shared-runs"), "whole")
     crowded = F.col("kinds") > HOT_RUNS
 
-    def cut(chosen: DataFrame) -> DataFrame:
-        # Written first, so that Spark knows the size of the list when it plans the join.  The whole rows go
-        # to this join, so that a shuffle of the texts serves the last join too.
-        listed = written(chosen.groupBy("text_key").agg(F.collect_list(F.struct("start", "windows", "lead", "cell"))),
-                         "listed-runs")
-        return docs.join(listed.toDF(key, "found_runs"), key).mapInArrow(_cut_out(key), PIECE)
+    def listed(chosen: DataFrame) -> DataFrame:
+        # Written first, so that Spark knows its size when it plans the join.
+        return written(chosen.groupBy("text_key").agg(F.collect_list(F.struct("start", "windows", "lead", "cell")))
+                       .toDF(key, "found_runs"), "listed-runs")
 
     def compared(pieces: DataFrame) -> DataFrame:
         return (pieces.select("cell", "text_key", "start", "windows", "lead", "bytes").repartition("cell")
                 .sortWithinPartitions("cell").mapInArrow(_compare, "text_key long, low long, high long"))
 
-    found = found.union(compared(cut(wanted.where(~crowded))))
+    # Whole rows are shuffled for this join, which serves the last join of the texts too.
+    cut_out = _cut_out(key)
+    found = found.union(compared(docs.join(listed(wanted.where(~crowded)).hint("merge"), key).mapInArrow(cut_out, PIECE)))
     rest, width = wanted.where(crowded), WIDEST
     while not rest.isEmpty():
-        pieces = cut(rest) if width == WIDEST else rest.select("cell", "text_key", "start", "windows", "lead", "bytes")
-        repeated, wanted = _kinds(written(pieces.mapInArrow(_deal(width), PIECE), "pieces"), "bytes")
+        deal = _deal(width)
+        if width == WIDEST:
+            pieces = docs.join(listed(rest), key).mapInArrow(lambda batches, deal=deal: deal(cut_out(batches)), PIECE)
+        else:
+            pieces = rest.select("cell", "text_key", "start", "windows", "lead", "bytes").mapInArrow(deal, PIECE)
+        repeated, wanted = _kinds(written(pieces, "pieces"), "bytes")
         found = found.union(repeated).union(compared(wanted.where(~crowded)))
         rest, width = wanted.where(crowded), width // 4
     return found
@@ -347,7 +354,7 @@ def remove_repeated_strings(docs: DataFrame) -> DataFrame:
               .select(key, F.lit(0).cast("long").alias("low"), F.lit(None).cast("long").alias("high")))
     found = (repeated_stretches(keyed, key).union(copies).groupBy("text_key")
              .agg(F.array_sort(F.collect_list(F.struct("low", "high"))).alias(ranges)))
-    joined = keyed.join(found.withColumnRenamed("text_key", key), key, "left")
+    joined = keyed.join(found.withColumnRenamed("text_key", key).hint("merge"), key, "left")
     width = len(docs.columns)
     span = T.ArrayType(T.StructType([T.StructField("low", T.LongType()), T.StructField("high", T.LongType())]))
     arrow_span = pa.list_(pa.struct([("low", pa.int64()), ("high", pa.int64())]))
