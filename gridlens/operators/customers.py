@@ -335,3 +335,30 @@ def upsert_report(users: DataFrame, normalized: DataFrame) -> DataFrame:
         "total", (F.col("total") - F.col("error_count")).alias("success_count"), "error_count",
         inserted.alias("inserted"), updated.alias("updated"),
         first.select("first_errors").scalar().alias("first_errors"))
+
+
+# ---------------------------------------------------------------- map tiles
+
+FIRST_ZOOM, LAST_ZOOM = 3, 18
+
+
+def map_tiles(users: DataFrame) -> DataFrame:
+    """Customers, their total consumption and mean place per web map tile, zoom level and segment.
+
+    Customers are summed once, per tile of the deepest level; each level above adds up those tiles.
+    Customers without a place on the map (latitudes within 85 degrees) are left out.
+    """
+    lng, lat = F.col("userpoint_x"), F.radians("userpoint_y")
+    width = 1 << LAST_ZOOM
+    x = F.floor((lng + 180) / 360 * width)
+    y = F.floor((1 - F.log(F.tan(lat) + 1 / F.cos(lat)) / F.pi()) / 2 * width)
+    deepest = (users.where((lng >= -180) & (lng < 180) & F.col("userpoint_y").between(-85, 85))
+               .groupBy(x.cast("int").alias("x"), y.cast("int").alias("y"), "cluster_type")
+               .agg(F.count("*").alias("customers"), F.sum(F.coalesce("total_value", F.lit(0.0))).alias("value"),
+                    F.sum("userpoint_x").alias("lng"), F.sum("userpoint_y").alias("lat")))
+    levels = deepest.withColumn("zoom", F.explode(F.sequence(F.lit(FIRST_ZOOM), F.lit(LAST_ZOOM))))
+    above = F.expr(f"cast(power(2, {LAST_ZOOM} - zoom) as int)")
+    return (levels.groupBy("zoom", F.floor(F.col("x") / above).cast("int").alias("x"),
+                           F.floor(F.col("y") / above).cast("int").alias("y"), "cluster_type")
+            .agg(F.sum("customers").alias("customers"), F.sum("value").alias("value"),
+                 (F.sum("lng") / F.sum("customers")).alias("lng"), (F.sum("lat") / F.sum("customers")).alias("lat")))

@@ -169,6 +169,14 @@ def cluster_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.segment_stats(_users(spark, source_dir))
 
 
+def map_tile_pyramid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All customers summed per map tile and zoom level, written with one folder per level."""
+    out = run_folder(spark, "map_tile_pyramid", source_tag(source_dir))
+    tiles = ops.map_tiles(enriched_users(spark, source_dir))
+    tiles.write.mode("overwrite").partitionBy("zoom").parquet(out)
+    return spark.read.schema(tiles.schema).parquet(out).select(tiles.columns)
+
+
 # Map viewport and segment of the filtered map view.
 MAP_SEGMENT = 0
 MAP_BOX = (121.5, 121.8, 31.0, 31.2)

@@ -1,4 +1,5 @@
 import datetime as dt
+import math
 import os
 
 import pytest
@@ -110,3 +111,22 @@ def test_pages_of_the_sorted_table_equal_those_of_a_full_sort(spark, tmp_path, c
         assert got == ops.search_page(users, keyword, page, size).collect()
     ops.search_sorted_page(table, None, 100, 10).explain("formatted")
     assert "PartitionFilters: [isnotnull(part" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_map_tiles_match_a_plain_count(spark, data_root, folder):
+    src = os.path.join(data_root, folder)
+    want = {}
+    for r in customers.user_enrichment(spark, src).collect():
+        lng, lat = r["userpoint_x"], r["userpoint_y"]
+        if lng is None or lat is None or not (-180 <= lng < 180 and -85 <= lat <= 85):
+            continue
+        down = (1 - math.log(math.tan(math.radians(lat)) + 1 / math.cos(math.radians(lat))) / math.pi) / 2
+        for zoom in range(3, 19):
+            tile = (zoom, math.floor((lng + 180) / 360 * 2 ** zoom), math.floor(down * 2 ** zoom), r["cluster_type"])
+            want.setdefault(tile, []).append((r["total_value"] or 0.0, lng, lat))
+    got = {tuple(r)[:4]: tuple(r)[4:] for r in customers.map_tile_pyramid(spark, src).collect()}
+    assert got.keys() == want.keys() and want
+    for tile, rows in want.items():
+        value, lng, lat = map(sum, zip(*rows))
+        assert got[tile] == pytest.approx((len(rows), value, lng / len(rows), lat / len(rows)))
