@@ -4,7 +4,7 @@ import os
 import numpy as np
 import pytest
 
-from gridlens.ml import lstm
+from gridlens.ml import forest as forest_module, lstm
 from gridlens.ml.forest import fit_forest
 from gridlens.operators import series as S
 from gridlens.plans import forecasting, meter_etl
@@ -37,6 +37,41 @@ def test_forest_beats_mean_on_weekly_pattern():
     assert err < base / 10
 
 
+def _plain_tree(x, y, depth=0):
+    """A regression tree's prediction function, grown one node at a time."""
+    best = None
+    if depth < 10 and len(y) >= 5:
+        for f in range(x.shape[1]):
+            for cut in np.unique(x[:, f])[:-1]:
+                left = x[:, f] <= cut
+                error = sum(((part - part.mean()) ** 2).sum() for part in (y[left], y[~left]))
+                if best is None or error < best[0] - 1e-9:
+                    best = error, f, (cut + x[~left, f].min()) / 2
+    if best is None or best[0] >= ((y - y.mean()) ** 2).sum() - 1e-9:
+        return lambda q: y.mean()
+    _, f, cut = best
+    low, high = (_plain_tree(x[side], y[side], depth + 1) for side in (x[:, f] <= cut, x[:, f] > cut))
+    return lambda q: low(q) if q[f] <= cut else high(q)
+
+
+def test_trees_grown_together_equal_trees_grown_node_by_node(monkeypatch):
+    rng = np.random.RandomState(8)
+    x, y = rng.uniform(size=(60, 1)), rng.uniform(size=60)
+    searches = []
+    search = forest_module._best_splits
+    monkeypatch.setattr(forest_module, "_best_splits", lambda xs, *rest: searches.append(xs.shape) or search(xs, *rest))
+    got = forest_module.fit_forest(x, y, n_trees=40)
+    draws = np.random.RandomState(42)
+    trees = [_plain_tree(x[rows], y[rows]) for rows in (draws.randint(0, 60, 60) for _ in range(40))]
+    queries = rng.uniform(size=(50, 1))
+    assert np.allclose(got.predict(queries), [np.mean([t(q) for t in trees]) for q in queries])
+    # One search per node size, not one per node: hundreds of nodes, at most 56 sizes that can be split.
+    assert len(searches) <= 56 < np.count_nonzero(got.feature >= 0)
+    # Grown a few trees at a time, the forest is the same.
+    monkeypatch.setattr(forest_module, "GROWN_AT_ONCE", 200)
+    assert np.array_equal(forest_module.fit_forest(x, y, n_trees=40).predict(queries), got.predict(queries))
+
+
 def test_lstm_gradients_match_finite_differences():
     rng = np.random.RandomState(0)
     params = lstm.init_params(units=3, rng=rng)
