@@ -163,6 +163,18 @@ def test_training_series_side_by_side_equals_training_each_alone():
         assert all(np.allclose(alone[k], params[k], rtol=1e-6, atol=1e-7) for k in alone)
 
 
+def test_no_training_work_for_series_whose_batches_are_used_up(monkeypatch):
+    rng = np.random.RandomState(3)
+    xs = [rng.uniform(size=(n, 6)) for n in (9, 40, 23)]
+    models = []
+    gradients = lstm._Network.gradients
+    monkeypatch.setattr(lstm._Network, "gradients",
+                        lambda net, weights, n, *rest: models.append(n) or gradients(net, weights, n, *rest))
+    lstm.fit_many(xs, [x[:, 0] for x in xs], [1, 2, 3], units=4, epochs=1, batch=4)
+    # 8, 36 and 20 samples are trained on: 2, 9 and 5 batches.
+    assert models == [3, 3, 2, 2, 2, 1, 1, 1, 1]
+
+
 def test_partition_walk_keeps_each_series_whole_across_batches():
     import pandas as pd
 
