@@ -30,6 +30,10 @@ from gridlens.functions.numbers import nan_to_null
 from gridlens.schema import METER_KEY, day_of_column
 
 
+# Cells (rows times days) worked on at once, so that a Python worker needs the same memory for any batch.
+CELLS_AT_ONCE = 1 << 18
+
+
 def distinct_row_copies(wide: DataFrame) -> DataFrame:
     """One row per distinct row of ``wide`` with ``copies`` = how often it occurs.
 
@@ -80,9 +84,10 @@ def split_conflicting_meters(wide: DataFrame, key: list[str] = METER_KEY,
 def _usage_batches(day_cols: list[str], carry: list[str]):
     n = len(day_cols)
     positions = np.arange(n)
+    at_once = max(1, CELLS_AT_ONCE // n)
 
     def run(batches):
-        for batch in batches:
+        for batch in (b.slice(at, at_once) for b in batches for at in range(0, b.num_rows, at_once)):
             rows = batch.num_rows
             names = batch.schema.names
             m = np.empty((rows, n), dtype="float64")
@@ -119,12 +124,12 @@ def usage_arrays(meters: DataFrame, day_cols: list[str], carry: list[str]) -> Da
     return meters.select(*carry, *day_cols).mapInArrow(_usage_batches(day_cols, carry), schema)
 
 
-def _missing_runs(carry: list[str]):
+def _missing_runs(carry: list[str], days: int):
+    at_once = max(1, CELLS_AT_ONCE // days)
+
     def run(batches):
-        for batch in batches:
+        for batch in (b.slice(at, at_once) for b in batches for at in range(0, b.num_rows, at_once)):
             readings, usage = (batch.column(c) for c in ("readings", "usage"))
-            if not batch.num_rows:
-                continue
             values = readings.flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
             used = usage.flatten().to_numpy().reshape(values.shape)
             missing = np.isnan(values) | (values == 0.0)
@@ -151,7 +156,7 @@ def outage_runs(arrays: DataFrame, day_cols: list[str], carry: list[str]) -> Dat
     schema = T.StructType([*(arrays.schema[c] for c in carry), T.StructField("first", T.IntegerType()),
                            T.StructField("last", T.IntegerType()), T.StructField("catch_up", T.DoubleType())])
     dates = [day_of_column(c) for c in day_cols]
-    runs = arrays.select(*carry, "readings", "usage").mapInArrow(_missing_runs(carry), schema)
+    runs = arrays.select(*carry, "readings", "usage").mapInArrow(_missing_runs(carry, len(day_cols)), schema)
     return runs.select(*carry, _date_at(dates, F.col("first")).alias("first_date"), _date_at(dates, F.col("last")).alias("last_date"),
                        (F.col("last") - F.col("first") + 1).alias("days"), "catch_up")
 

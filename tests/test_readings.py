@@ -1,10 +1,11 @@
 import datetime as dt
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gridlens.operators.readings import (explode_usage, outage_runs, repair_outage_days,
+from gridlens.operators.readings import (CELLS_AT_ONCE, _usage_batches, explode_usage, outage_runs, repair_outage_days,
                                          split_conflicting_meters, usage_arrays, usage_totals)
 from gridlens.plans import meter_etl, reference_sql
 from gridlens.schema import day_column_name
@@ -122,3 +123,13 @@ def test_outage_runs_worked_cases(spark):
     got = sorted((r.yc_id, r.first_date.day, r.last_date.day, r.days, r.catch_up) for r in runs.collect())
     assert got == [("1", 2, 3, 2, 30.0), ("1", 5, 5, 1, 5.0), ("2", 1, 3, 3, 70.0), ("2", 6, 6, 1, None), ("3", 1, 6, 6, None)]
     assert "Exchange" not in runs._jdf.queryExecution().executedPlan().toString()
+
+
+def test_usage_is_worked_out_in_pieces_of_bounded_size():
+    rows = 3 * CELLS_AT_ONCE // len(DAYS)
+    batch = pa.RecordBatch.from_pydict({"yc_id": [str(i) for i in range(rows)]} | {d: [float(i + 1)] * rows for i, d in enumerate(DAYS)})
+    pieces = list(_usage_batches(DAYS, ["yc_id"])(iter([batch])))
+    assert max(p.num_rows for p in pieces) * len(DAYS) <= CELLS_AT_ONCE
+    joined = pa.Table.from_batches(pieces)
+    assert joined["yc_id"].to_pylist() == batch.column("yc_id").to_pylist()
+    assert joined["usage"].to_pylist() == [[0.0] + [1.0] * 5] * rows
