@@ -9,39 +9,70 @@ number in the file.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from gridlens.functions.numbers import nan_to_null
+from gridlens.session import ship_package
 
 _FORMAT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
+def _count_quotes(batches):
+    """Number each block's lines and keep its running counts; a task reads a block's lines in order."""
+    at, line, quotes, odd_lines = None, 0, 0, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        files = pc.dictionary_encode(batch.column("file"))
+        file, block, own = files.indices.to_numpy(), batch.column("block").to_numpy(), batch.column("quotes").to_numpy()
+        cuts = np.flatnonzero((file[1:] != file[:-1]) | (block[1:] != block[:-1])) + 1
+        for lo, hi in zip([0, *cuts], [*cuts, len(own)]):
+            if at != (here := (files[lo].as_py(), block[lo])):
+                at, line, quotes, odd_lines = here, 0, 0, 0
+            after = quotes + np.cumsum(own[lo:hi], dtype="int64")
+            odd = (after - own[lo:hi]) % 2 == 1
+            lines, odds = line + np.arange(1, hi - lo + 1), odd_lines + np.cumsum(odd)
+            line, quotes, odd_lines = int(lines[-1]), int(after[-1]), int(odds[-1])
+            piece = batch.slice(lo, hi - lo)
+            yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(lines), pa.array(odd), pa.array(odds)],
+                                             names=[*batch.schema.names, "line", "odd", "odd_lines"])
+
+
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """``file, row_no, record`` of the CSV files at ``path``; the header is row 1 of its file.
 
     A record is its text without the line end.  Empty lines count as rows and are left out.
+    Only records with line breaks are put together in a shuffle; the others are passed on as read.
     """
+    ship_package(spark)
     lines = (spark.read.option("lineSep", "\n").text(path)
              .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-                     F.monotonically_increasing_id().alias("line"), "value",
-                     F.regexp_count("value", F.lit('"')).alias("quotes")))
-    in_block = Window.partitionBy("file", "block").orderBy("line")
-    earlier_lines = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    # Whether a line would go on with a record if its block started outside of one.
-    lines = lines.withColumn("odd", F.coalesce(F.sum("quotes").over(earlier_lines), F.lit(0)) % 2 == 1)
+                     F.regexp_count("value", F.lit('"')).cast("long").alias("quotes"), "value"))
+    counted = "line long, odd boolean, odd_lines long"
+
+    def count(df: DataFrame, columns: str) -> DataFrame:
+        # ``odd``: whether a line would go on with a record if its block started outside of one.
+        return df.mapInArrow(_count_quotes, f"{columns}, {counted}")
+
     earlier_blocks = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (lines.groupBy("file", "block")
-              .agg(F.sum("quotes").alias("quotes"), F.count_if("odd").alias("odd_lines"), F.count_if(~F.col("odd")).alias("even_lines"))
+    blocks = (count(lines.drop("value"), "file string, block long, quotes long").groupBy("file", "block")
+              .agg(F.sum("quotes").alias("quotes"), F.max("odd_lines").alias("odd_lines"), F.max("line").alias("lines"))
               .withColumn("inside", F.coalesce(F.sum("quotes").over(earlier_blocks), F.lit(0)) % 2 == 1)
-              .withColumn("rows", F.when(F.col("inside"), F.col("odd_lines")).otherwise(F.col("even_lines")))
+              .withColumn("rows", F.when(F.col("inside"), F.col("odd_lines")).otherwise(F.col("lines") - F.col("odd_lines")))
               .select("file", "block", "inside", F.coalesce(F.sum("rows").over(earlier_blocks), F.lit(0)).alias("rows_before")))
-    starts = F.col("odd") == F.col("inside")
-    numbered = (lines.join(blocks, ["file", "block"])
-                .withColumn("row_no", F.col("rows_before") + F.count_if(starts).over(in_block)))
+    started = F.when(F.col("inside"), F.col("odd_lines")).otherwise(F.col("line") - F.col("odd_lines"))
+    # One row per block, so the broadcast is small.
+    numbered = (count(lines, "file string, block long, quotes long, value string").join(F.broadcast(blocks), ["file", "block"])
+                .withColumn("row_no", F.col("rows_before") + started))
+    whole = (F.col("odd") == F.col("inside")) & (F.col("quotes") % 2 == 0)
     parts = F.sort_array(F.collect_list(F.struct("block", "line", "value")))
-    text = F.array_join(F.transform(parts, lambda p: p["value"]), "\n")
-    return (numbered.groupBy("file", "row_no").agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
-            .filter(F.col("record") != ""))
+    joined = (numbered.filter(~whole).groupBy("file", "row_no")
+              .agg(F.array_join(F.transform(parts, lambda p: p["value"]), "\n").alias("value")))
+    return (numbered.filter(whole).select("file", "row_no", "value").unionByName(joined)
+            .select("file", "row_no", F.regexp_replace("value", r"\r\z", "").alias("record")).filter(F.col("record") != ""))
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:

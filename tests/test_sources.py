@@ -87,3 +87,19 @@ def test_csv_files_keep_any_text_and_number_their_records(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
         spark.conf.unset("spark.sql.files.openCostInBytes")
     assert sorted(tuple(g)[:4] for g in got) == want and all(g["at"] == g["n"] + 2 for g in got)
+
+
+def test_csv_lines_that_are_whole_records_are_not_shuffled(spark, tmp_path):
+    # Made-up fields: some hold line breaks, and small blocks cut the file within records.
+    texts = [f"a{i}\n\"b\"\n" if i % 7 == 0 else f"row {i}, \"x\"" for i in range(400)]
+    write_csv(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, t string").coalesce(1), str(tmp_path / "f"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        records = csv_records(spark, str(tmp_path / "f"))
+        plan = records._jdf.queryExecution().optimizedPlan().toString()
+        got = read_csv(spark, str(tmp_path / "f"), T.StructType.fromDDL("n int, t string"), row_no="row")
+        assert sorted(map(tuple, got.collect())) == [(i, t, i + 2) for i, t in enumerate(texts)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert "[line#" not in plan, "a window sorts all lines"
