@@ -72,6 +72,19 @@ def test_trees_grown_together_equal_trees_grown_node_by_node(monkeypatch):
     assert np.array_equal(forest_module.fit_forest(x, y, n_trees=40).predict(queries), got.predict(queries))
 
 
+def test_nodes_split_a_few_at_a_time_give_the_same_forest(monkeypatch):
+    rng = np.random.RandomState(8)
+    x, y = rng.uniform(size=(60, 3)), rng.uniform(size=60)
+    whole = fit_forest(x, y, n_trees=40)
+    cells = []
+    search = forest_module._best_splits
+    monkeypatch.setattr(forest_module, "_best_splits", lambda xs, *rest: cells.append(xs.size) or search(xs, *rest))
+    monkeypatch.setattr(forest_module, "SPLIT_AT_ONCE", 400)
+    parts = fit_forest(x, y, n_trees=40)
+    assert max(cells) <= 400
+    assert all(np.array_equal(getattr(whole, k), getattr(parts, k)) for k in ("feature", "threshold", "left", "right", "value"))
+
+
 def test_lstm_gradients_match_finite_differences():
     rng = np.random.RandomState(0)
     params = lstm.init_params(units=3, rng=rng)
