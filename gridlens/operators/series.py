@@ -109,14 +109,16 @@ def train_scaler(split_features: DataFrame, key: list[str] = SERIES_KEY) -> Data
                       F.array(*[F.lit(f) for f in FEATURES]).alias("features"))
 
 
-def standardize(split_features: DataFrame, scaler: DataFrame, key: list[str] = SERIES_KEY) -> DataFrame:
+def standardize(split_features: DataFrame, scaler: DataFrame, key: list[str] = SERIES_KEY,
+                carry: tuple[str, ...] = ()) -> DataFrame:
     """Z-score the ten features with the series' training scaler; ``target`` unchanged.
 
     Every feature row stays; a series without training rows has no scaler and gets NULLs.
+    ``carry`` columns of the scaler are passed through.
     """
     joined = split_features.join(scaler, key, "left")
     cols = [((F.col(f) - F.col("mean")[i]) / F.col("scale")[i]).alias(f) for i, f in enumerate(FEATURES)]
-    return joined.select(*key, "data_date", "split", *cols, "target")
+    return joined.select(*key, "data_date", "split", *cols, "target", *carry)
 
 
 def minmax_scale(cleaned: DataFrame, value: str = "value", key: list[str] = SERIES_KEY) -> DataFrame:

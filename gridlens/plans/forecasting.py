@@ -174,7 +174,8 @@ def latest_sequence_windows(spark: SparkSession, source_dir: str) -> DataFrame:
 FOREST_MODEL_SCHEMA = (
     "area_code string, level1 string, n_train bigint, n_test bigint, mse double, mae double, "
     "node_feature array<int>, node_threshold array<double>, node_left array<int>, "
-    "node_right array<int>, node_value array<double>, tree_roots array<int>, importances array<double>")
+    "node_right array<int>, node_value array<double>, tree_roots array<int>, importances array<double>, "
+    "mean array<double>, scale array<double>")
 
 
 def _train_forest(key, pdf):
@@ -189,24 +190,31 @@ def _train_forest(key, pdf):
         "mse": float(np.mean(err * err)), "mae": float(np.mean(np.abs(err))),
         "node_feature": forest.feature, "node_threshold": forest.threshold, "node_left": forest.left,
         "node_right": forest.right, "node_value": forest.value, "tree_roots": forest.roots,
-        "importances": forest.importances}])
+        "importances": forest.importances, "mean": pdf["mean"].iloc[0], "scale": pdf["scale"].iloc[0]}])
 
 
 FOREST_MODEL_SCHEMA_COLUMNS = [c.split()[0] for c in FOREST_MODEL_SCHEMA.split(", ")]
 
 
-def train_forests(series: DataFrame, out: str) -> None:
-    """Fit one forest per series on its standardised training rows and save the models.
+def fitted_forests(series: DataFrame) -> DataFrame:
+    """One forest per series, fitted on its standardised training rows.
 
-    Each saved row holds the forest, the training scaler (``mean``, ``scale``) and the
-    feature order, with the hold-out counts and errors.
+    Each row holds the forest, the training scaler (``mean``, ``scale``) and the
+    feature order, with the hold-out counts and errors.  The scaler goes through the fit
+    with the rows: a forest is many times larger than its series, so joining the scaler
+    afterwards could shuffle every forest.
     """
     feats = split_features(series)
-    scaler = S.train_scaler(feats)
-    std = S.standardize(feats, scaler)
+    # A series without training rows has no scaler and gets no forest.
+    std = S.standardize(feats, S.train_scaler(feats), carry=("mean", "scale")).filter(F.col("mean").isNotNull())
     models = balanced_by_series(std, series_partitions(series)).groupBy(*KEY).applyInPandas(
         _train_forest, FOREST_MODEL_SCHEMA)
-    write_table(models.join(scaler, KEY), out)
+    return models.withColumn("features", F.array(*[F.lit(f) for f in S.FEATURES]))
+
+
+def train_forests(series: DataFrame, out: str) -> None:
+    """Fit one forest per series and save the models."""
+    write_table(fitted_forests(series), out)
 
 
 def forest_models(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -40,6 +40,20 @@ def test_forecasting_windows_reuse_the_series_partitioning(spark, data_root):
     assert not series_only.search(plan)
 
 
+def test_fitted_forests_are_not_shuffled(spark, data_root):
+    series = forecasting.read_series(spark, os.path.join(data_root, "sf0.001"))
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    # As for scalers too large to broadcast.
+    spark.conf.set(key, "-1")
+    try:
+        plan = _plan(forecasting.fitted_forests(series))
+    finally:
+        spark.conf.set(key, before)
+    after_fit, fit, _ = plan.partition("FlatMapGroupsInPandas")
+    assert fit and "Exchange" not in after_fit and "Join" not in after_fit
+
+
 def test_per_meter_usage_needs_no_shuffle_by_meter(spark, data_root):
     wide = read_wide(spark, os.path.join(data_root, "sf0.01", meter_etl.READINGS))
     days = day_columns(wide.columns)
