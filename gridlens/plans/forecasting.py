@@ -174,15 +174,16 @@ def latest_sequence_windows(spark: SparkSession, source_dir: str) -> DataFrame:
 FOREST_MODEL_SCHEMA = (
     "area_code string, level1 string, n_train bigint, n_test bigint, mse double, mae double, "
     "node_feature array<int>, node_threshold array<double>, node_left array<int>, "
-    "node_right array<int>, node_value array<double>, tree_roots array<int>, importances array<double>, "
-    "mean array<double>, scale array<double>")
+    "node_right array<int>, node_value array<double>, tree_roots array<int>, importances array<double>")
+# A fitted forest with its training scaler.
+FITTED_FOREST_SCHEMA = FOREST_MODEL_SCHEMA + ", mean array<double>, scale array<double>"
 
 
 def _train_forest(key, pdf):
     pdf = pdf.sort_values("data_date")
     train, test = pdf[pdf["split"] == "train"], pdf[pdf["split"] == "test"]
     if train.empty or test.empty:
-        return pd.DataFrame(columns=FOREST_MODEL_SCHEMA_COLUMNS)
+        return pd.DataFrame(columns=FITTED_FOREST_COLUMNS)
     forest = fit_forest(train[S.FEATURES].to_numpy(), train["target"].to_numpy())
     err = forest.predict(test[S.FEATURES].to_numpy()) - test["target"].to_numpy()
     return pd.DataFrame([{
@@ -193,7 +194,7 @@ def _train_forest(key, pdf):
         "importances": forest.importances, "mean": pdf["mean"].iloc[0], "scale": pdf["scale"].iloc[0]}])
 
 
-FOREST_MODEL_SCHEMA_COLUMNS = [c.split()[0] for c in FOREST_MODEL_SCHEMA.split(", ")]
+FITTED_FOREST_COLUMNS = [c.split()[0] for c in FITTED_FOREST_SCHEMA.split(", ")]
 
 
 def fitted_forests(series: DataFrame) -> DataFrame:
@@ -208,7 +209,7 @@ def fitted_forests(series: DataFrame) -> DataFrame:
     # A series without training rows has no scaler and gets no forest.
     std = S.standardize(feats, S.train_scaler(feats), carry=("mean", "scale")).filter(F.col("mean").isNotNull())
     models = balanced_by_series(std, series_partitions(series)).groupBy(*KEY).applyInPandas(
-        _train_forest, FOREST_MODEL_SCHEMA)
+        _train_forest, FITTED_FOREST_SCHEMA)
     return models.withColumn("features", F.array(*[F.lit(f) for f in S.FEATURES]))
 
 
