@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from gridlens.llm.components import connected_components
 from gridlens.llm.sorted_groups import whole_groups
-from gridlens.llm.tables import free_names, whole_text, written
+from gridlens.llm.tables import free_names, possibly_listed, whole_text, written
 from gridlens.llm.text_blocks import blocks, mix, word_hashes, word_spans
 from gridlens.session import ship_package
 
@@ -240,6 +240,7 @@ def _verified(docs: DataFrame, described: DataFrame, pairs: DataFrame) -> DataFr
     chosen = written(described.join(classes, "class").groupBy("class").agg(F.min(F.struct("text_key", "doc_id")).alias("one"))
                      .select("class", F.col("one.text_key").alias("text_key"), F.col("one.doc_id").alias("chosen_id")), "chosen-texts")
     keyed = docs.select("doc_id", "text", F.xxhash64(whole_text()).alias("text_key"))
+    keyed = possibly_listed(keyed, "text_key", chosen)
     texts = (keyed.join(chosen, (keyed["text_key"] == chosen["text_key"]) & F.col("doc_id").eqNullSafe(F.col("chosen_id")))
              .groupBy("class").agg(F.first("text").alias("text")))
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")

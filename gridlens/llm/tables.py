@@ -38,6 +38,29 @@ def wider_schema(df: DataFrame, **types: T.DataType) -> T.StructType:
     return T.StructType([*df.schema.fields, *(T.StructField(name, kind) for name, kind in types.items())])
 
 
+# Bits that the hashes of a list share when it is sent to every task.
+LIST_BITS = 1 << 25
+
+
+def possibly_listed(df: DataFrame, column: str, listed: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose hash in ``column`` may be in the same column of ``listed``.
+
+    No listed row is lost; a few others pass.  Before a join that drops most of the texts, this
+    saves shuffling them: whatever the length of the list, each task gets ``LIST_BITS`` bits.
+    """
+    bits, place = free_names(df, "bits", "place")
+
+    def split(rows: DataFrame) -> tuple[Column, Column]:
+        slot = F.pmod(rows[column], F.lit(LIST_BITS))
+        return F.shiftright(slot, 6), slot.bitwiseAND(F.lit(63)).cast("int")
+
+    word, bit = split(listed)
+    marks = listed.groupBy(word.alias(place)).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias(bits))
+    word, bit = split(df)
+    return df.join(F.broadcast(marks), (word == marks[place]) & (F.getbit(marks[bits], bit) == 1), "left_semi")
+
+
 def whole_text(column: str = "text") -> Column:
     """The text, with null read as empty."""
     return F.coalesce(F.col(column), F.lit(""))
