@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from gridlens.llm.sorted_groups import whole_groups
-from gridlens.llm.tables import free_names, whole_text, wider_schema, written
+from gridlens.llm.tables import free_names, possibly_listed, whole_text, wider_schema, written
 from gridlens.llm.text_blocks import blocks, mix, powers, prefix_hashes, span_hashes
 from gridlens.session import ship_package
 
@@ -328,7 +328,8 @@ def repeated_stretches(docs: DataFrame, key: str) -> DataFrame:
     while not rest.isEmpty():
         deal = _deal(width)
         if width == WIDEST:
-            pieces = docs.join(listed(rest), key).mapInArrow(lambda batches, deal=deal: deal(cut_out(batches)), PIECE)
+            crowds = listed(rest)
+            pieces = possibly_listed(docs, key, crowds).join(crowds, key).mapInArrow(lambda batches, deal=deal: deal(cut_out(batches)), PIECE)
         else:
             pieces = rest.select("cell", "text_key", "start", "windows", "lead", "bytes").mapInArrow(deal, PIECE)
         repeated, wanted = _kinds(written(pieces, "pieces"), "bytes")
